@@ -1,8 +1,8 @@
 """Typed views of chat request and response JSON, parsed once per row.
 
-``from_json`` returns null for text that does not parse (PERMISSIVE mode), so a
-truncated payload becomes a null struct rather than a failed task. Catalyst prunes
-the schema to the fields a query uses.
+A payload is first checked with ``try_parse_json``; only text that parses as JSON is
+handed to ``from_json``, so a truncated payload becomes a null struct rather than a
+failed task or a half-read record. Catalyst prunes the schema to the fields a query uses.
 """
 
 from __future__ import annotations
@@ -18,29 +18,47 @@ REQUEST_SCHEMA = (
 #: A chat completion: choices with a message (text and/or tool calls), finish reason and usage.
 RESPONSE_SCHEMA = (
     "struct<choices:array<struct<index:int,finish_reason:string,message:struct<role:string,content:string,"
-    "tool_calls:array<struct<id:string,type:string,function:struct<name:string,arguments:string>>>>>>,"
+    "reasoning_content:string,tool_calls:array<struct<id:string,type:string,"
+    "function:struct<name:string,arguments:string>>>>>>,"
     "usage:struct<prompt_tokens:int,completion_tokens:int,total_tokens:int>,"
     "error:struct<message:string,type:string,code:string>>"
 )
 
 
-def parse_request(col: str | Column) -> Column:
-    """Parse a chat request string; null when it does not parse."""
-    return F.from_json(col, REQUEST_SCHEMA, {"mode": "PERMISSIVE"})
+def _c(col: str | Column) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def parse_response(col: str | Column) -> Column:
-    """Parse a chat response string; null when it does not parse."""
-    return F.from_json(col, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
+def is_json(col: str | Column) -> Column:
+    """True when the string is non-null and parses as JSON (any value, ``null`` included)."""
+    c = _c(col)
+    return c.isNotNull() & F.try_parse_json(c).isNotNull()
 
 
-def is_json(col: str | Column) -> Column:
-    """True when the string is valid JSON (any value), false for bad text, null for null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.try_parse_json(c).isNotNull() | (F.trim(c) == "null"))
+def has_message_array(col: str | Column) -> Column:
+    """True when the string is a JSON object whose ``messages`` field is an array."""
+    v = F.try_parse_json(_c(col))
+    return F.coalesce(F.try_variant_get(v, "$.messages", "array<variant>").isNotNull(), F.lit(False))
+
+
+def parse_request(col: str | Column) -> Column:
+    """Parse a chat request string; null when it is not valid JSON."""
+    c = _c(col)
+    return F.when(is_json(c), F.from_json(c, REQUEST_SCHEMA))
+
+
+def parse_response(col: str | Column) -> Column:
+    """Parse a chat response string; null when it is not valid JSON."""
+    c = _c(col)
+    return F.when(is_json(c), F.from_json(c, RESPONSE_SCHEMA))
 
 
 def last_user_content(messages: Column) -> Column:
     """Content of the last message whose role is ``user``; null if there is none."""
     users = F.filter(messages, lambda m: m["role"] == "user")
     return F.try_element_at(users, F.lit(-1))["content"]
+
+
+def first_message(response: Column) -> Column:
+    """The message of the first choice of a parsed response."""
+    return F.try_element_at(response["choices"], F.lit(1))["message"]

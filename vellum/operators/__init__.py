@@ -1 +1 @@
-"""Table operators, one module per subject."""
+"""Table operators: plain functions from DataFrames to DataFrames, one module per subject."""
