@@ -47,12 +47,12 @@ def _norm(v, places):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x, places)) for k, x in v.asDict().items())
     if isinstance(v, dict):
         return tuple((k, _norm(x, places)) for k, x in v.items())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, places)) for k, x in v.asDict().items())
     return v
 
 
@@ -79,4 +79,7 @@ def assert_same(spark_df, con, sql, places=6):
     drows.sort(key=key)
     assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} vs sql {len(drows)}"
     for a, b in zip(srows, drows):
-        assert a == b, f"first differing row:\n spark {a}\n sql   {b}"
+        if a != b:
+            diffs = [(c, x, y) for c, x, y in zip(scols, a, b) if x != y]
+            raise AssertionError(f"first differing row, key {a[0]!r}: " + "; ".join(
+                f"{c}: spark {str(x)[:300]} / sql {str(y)[:300]}" for c, x, y in diffs))

@@ -264,12 +264,13 @@ def pair_runs(assessments: DataFrame, run_v1: str, run_v2: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- monitoring
 
-def sample_for_scoring(traces: DataFrame, scorers: Sequence[str] = QUALITY_SCORERS,
-                       rates: Mapping[str, float] | None = None, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """Repeatable per-scorer samples of traces: MD5 of 'scorer:trace_id' against the scorer's rate."""
-    rates = dict(SAMPLE_RATES if rates is None else rates)
-    ids = distinct_traces(traces.select("trace_id"))
-    pairs = ids.select("trace_id", F.explode(F.array(*[F.lit(s) for s in scorers])).alias("scorer"))
+def sample_pairs(df: DataFrame, scorers: Sequence[str], rates: Mapping[str, float],
+                 default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Rows of ``df`` paired with each scorer that samples them: MD5 of 'scorer:trace_id' against its rate.
+
+    Row-local (no shuffle), so it also runs on a stream.
+    """
+    pairs = df.withColumn("scorer", F.explode(F.array(*[F.lit(s) for s in scorers])))
     rate = F.lit(default_rate)
     for s, r in rates.items():
         rate = F.when(F.col("scorer") == s, F.lit(r)).otherwise(rate)
@@ -277,6 +278,14 @@ def sample_for_scoring(traces: DataFrame, scorers: Sequence[str] = QUALITY_SCORE
     return pairs.where(F.pmod(h, F.lit(10000)) / 10000.0 < rate)
 
 
+def sample_for_scoring(traces: DataFrame, scorers: Sequence[str] = QUALITY_SCORERS,
+                       rates: Mapping[str, float] | None = None, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Repeatable per-scorer samples of traces: all for safety, a fifth for groundedness, a tenth otherwise."""
+    rates = dict(SAMPLE_RATES if rates is None else rates)
+    ids = distinct_traces(traces.select("trace_id"))
+    return sample_pairs(ids, scorers, rates, default_rate).select("trace_id", "scorer")
+
+
 def latest_trace_feedback(assessments: DataFrame) -> DataFrame:
     """One score per (trace_id, scorer): the latest non-null score of an assessment tied to a trace."""
     a = assessments.where(F.col("trace_id").isNotNull() & F.col("score").isNotNull())

@@ -47,7 +47,7 @@ def question_and_history(spark: SparkSession, root: str) -> DataFrame:
 
 QUESTION_AND_HISTORY_SQL = _FIRST + """,
 o AS (SELECT conv_id, list({'role': role, 'content': content} ORDER BY turn, message_id) AS msgs,
-             arg_max(content, (turn, message_id)) AS question FROM m GROUP BY conv_id)
+             arg_max_null(content, (turn, message_id)) AS question FROM m GROUP BY conv_id)
 SELECT conv_id, question, msgs[1:len(msgs) - 1] AS history FROM o
 """
 

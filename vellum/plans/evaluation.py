@@ -52,9 +52,9 @@ WITH f AS (SELECT record_id, dataset_name, source_type, source_id, created_time,
                   list_transform(expectations.expected_retrieved_context, lambda x: x.doc_uri) AS expected_retrieved_doc_uris,
                   tags['category'] AS category, tags['difficulty'] AS difficulty FROM eval_records)
 SELECT record_id,
-  arg_max(dataset_name, (last_update_time, created_time)) AS dataset_name,
-  arg_max(question, (last_update_time, created_time)) AS question,
-  arg_max(customer_name, (last_update_time, created_time)) AS customer_name,
+  arg_max_null(dataset_name, (last_update_time, created_time)) AS dataset_name,
+  arg_max_null(question, (last_update_time, created_time)) AS question,
+  arg_max_null(customer_name, (last_update_time, created_time)) AS customer_name,
   arg_max(expected_facts, (last_update_time, created_time)) FILTER (WHERE expected_facts IS NOT NULL) AS expected_facts,
   arg_max(expected_response, (last_update_time, created_time)) FILTER (WHERE expected_response IS NOT NULL)
     AS expected_response,
@@ -63,8 +63,8 @@ SELECT record_id,
     FILTER (WHERE expected_retrieved_doc_uris IS NOT NULL) AS expected_retrieved_doc_uris,
   arg_max(category, (last_update_time, created_time)) FILTER (WHERE category IS NOT NULL) AS category,
   arg_max(difficulty, (last_update_time, created_time)) FILTER (WHERE difficulty IS NOT NULL) AS difficulty,
-  arg_max(source_type, (last_update_time, created_time)) AS source_type,
-  arg_max(source_id, (last_update_time, created_time)) AS source_id,
+  arg_max_null(source_type, (last_update_time, created_time)) AS source_type,
+  arg_max_null(source_id, (last_update_time, created_time)) AS source_id,
   min(created_time) AS created_time, max(last_update_time) AS last_update_time
 FROM f GROUP BY record_id
 """
