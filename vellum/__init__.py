@@ -11,3 +11,13 @@ Plain functions from DataFrames to DataFrames, grouped by subject:
 """
 
 __version__ = "0.1.0"
+
+try:
+    # Ship this package's functions and classes inside the closures sent to Python workers,
+    # so executors run UDFs and models without the package installed on them.
+    from pyspark import cloudpickle as _cloudpickle
+    import sys as _sys
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
