@@ -15,6 +15,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -23,6 +28,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vellum-ckpt-", dir="/tmp"))

@@ -55,14 +55,20 @@ def check_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def clean_requests(checked: DataFrame) -> DataFrame:
-    """Clean rows of :func:`check_requests` with the derived ingest columns."""
-    return checked.where(F.col("quarantine_reason").isNull()).select(
+def clean_requests(checked: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """Clean rows of :func:`check_requests` with the derived ingest columns.
+
+    With ``keep_rejected`` every row is kept along with its ``quarantine_reason``, so one
+    pass can write both outcomes.
+    """
+    rows = checked if keep_rejected else checked.where(F.col("quarantine_reason").isNull())
+    extra = ["quarantine_reason"] if keep_rejected else []
+    return rows.select(
         "request_id", "client_request_id", "request_time",
         F.to_date("request_time").alias("request_date"),
         "logged_at", "status_code", "execution_time_ms", "served_entity_id", "requester",
         requester_key().alias("requester_key"), "attempt", "request", "response",
-        is_json("response").alias("response_valid"),
+        is_json("response").alias("response_valid"), *extra,
     )
 
 

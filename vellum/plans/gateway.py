@@ -20,24 +20,33 @@ def latest_request_time(log: DataFrame):
     return log.agg(F.max("request_time")).first()[0]
 
 
-def ingest_gateway_log(spark: SparkSession, root: str, out: str, quarantine: str) -> DataFrame:
-    """Load the raw log, drop copies, quarantine bad requests, write the clean table by request_date.
+def ingest_gateway_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the raw log, drop copies, check requests, and write clean and quarantined rows in one pass.
 
-    Both outputs are written with dynamic partition overwrite: running again over the
-    same input, or after a stop, replaces the same partitions and never repeats rows.
+    Rows land under ``out/outcome=clean`` and ``out/outcome=quarantine``, each partitioned
+    by request_date. Dynamic partition overwrite makes a rerun over the same input (or
+    after a stop) replace the same partitions, so no row is ever repeated.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     checked = gateway.check_requests(gateway.distinct_requests(_log(spark, root)))
-    gateway.clean_requests(checked).write.mode("overwrite").partitionBy("request_date").parquet(out)
-    (gateway.quarantined_requests(checked).withColumn("request_date", F.to_date("request_time"))
-     .write.mode("overwrite").partitionBy("request_date").parquet(quarantine))
-    return spark.read.parquet(out)
+    staged = gateway.clean_requests(checked, keep_rejected=True)
+    staged = staged.withColumn("outcome", F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine"))
+    # Rebalance on the partition columns: adaptive execution packs small dates into few
+    # files and splits a heavy date over several tasks.
+    (staged.hint("rebalance", "outcome", "request_date")
+     .write.mode("overwrite").partitionBy("outcome", "request_date").parquet(out))
+    return spark.read.parquet(f"{out}/outcome=clean").drop("quarantine_reason")
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """Rows that :func:`ingest_gateway_log` set aside, with their reason."""
+    return spark.read.parquet(f"{out}/outcome=quarantine")
 
 
 def gateway_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The clean request table, written to a fresh folder under the shared checkpoint folder."""
     base = scratch_path(spark, "gateway_log")
-    clean = ingest_gateway_log(spark, root, f"{base}/clean", f"{base}/quarantine")
+    clean = ingest_gateway_log(spark, root, base)
     return clean.select(
         "request_id", "client_request_id", "request_time", "request_date", "logged_at", "status_code",
         "execution_time_ms", "served_entity_id", "requester", "requester_key", "attempt", "request", "response",
