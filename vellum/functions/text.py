@@ -22,8 +22,14 @@ def word_count(col: str | Column) -> Column:
 
 
 def terms(col: str | Column) -> Column:
-    """Array of terms of the Unicode lower-cased text, in text order."""
-    return F.regexp_extract_all(F.lower(_c(col)), F.lit(f"({TERM_PATTERN})"), 1)
+    """Array of terms of the Unicode lower-cased text, in text order.
+
+    The maximal runs of letters, digits and underscores of two or more characters: the text
+    is split on runs of other characters and short pieces dropped, which is the same set
+    of matches as ``TERM_PATTERN`` and much cheaper than extracting them one by one.
+    """
+    pieces = F.split(F.lower(_c(col)), r"[^\p{L}\p{N}_]+")
+    return F.filter(pieces, lambda t: F.length(t) >= 2)
 
 
 def split_name(col: str | Column) -> tuple[Column, Column]:

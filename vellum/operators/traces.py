@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vellum.functions.payloads import last_user_content, parse_request
 from vellum.functions.rows import once_per
 from vellum.functions.text import word_count
+from vellum.session import cut_lineage
 
 
 def distinct_traces(traces: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def span_tree(spans: DataFrame, checkpoint_every: int = 8) -> DataFrame:
             "trace_id", "span_id", "sibling_order", "start_time_ms", "end_time_ms", F.lit(depth).alias("depth"),
             F.concat("_pp", F.array("name")).alias("path"), "root_start", "root_end")
         if depth % checkpoint_every == 0:
-            level = level.checkpoint()
+            level = cut_lineage(level)
         if level.isEmpty():
             break
         levels.append(level)

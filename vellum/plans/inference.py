@@ -22,7 +22,7 @@ from vellum.operators.chat import first_seen_messages
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.gateway import distinct_requests
 from vellum.operators.traces import distinct_traces, trace_question
-from vellum.session import ensure_utc, scratch_path
+from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
 
 
@@ -253,7 +253,7 @@ def infer_with_tools(spark: SparkSession, root: str, model=None, tools=None, max
                             lambda acc, i: F.when(F.element_at(all_msgs, i)["role"] == "user", i).otherwise(acc))
     state = conv.select("conv_id", F.slice(all_msgs, 1, last_user).alias("messages"),
                         F.lit(0).alias("steps"), F.lit(False).alias("finished")).where(F.size("messages") > 0)
-    state = state.checkpoint()
+    state = cut_lineage(state)
     for _ in range(max_steps):
         open_ = state.where(~F.col("finished") & (F.col("steps") < max_steps))
         if open_.isEmpty():
@@ -284,7 +284,7 @@ def infer_with_tools(spark: SparkSession, root: str, model=None, tools=None, max
             (F.col("steps") + F.when(is_call, 2).otherwise(1)).alias("steps"),
             (~is_call).alias("finished"))
         done = state.join(advanced.select("conv_id"), "conv_id", "left_anti")
-        state = done.unionByName(advanced).checkpoint()
+        state = cut_lineage(done.unionByName(advanced))
     notice = F.struct(F.lit("assistant").alias("role"), F.lit("Stopped: step limit reached").alias("content"),
                       F.lit(None).cast("string").alias("tool_call_id"), F.lit(None).cast("string").alias("name"))
     return state.select("conv_id", F.when(F.col("finished"), F.col("messages"))

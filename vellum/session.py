@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution with skew handling.
 RECOMMENDED_CONF = {
@@ -48,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/vellum/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from the written copy.
+
+    The copy survives the loss of executors, and later plans start from it instead of
+    recomputing its lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
