@@ -128,8 +128,9 @@ def classification_metrics(predictions: DataFrame, label: str = "label", predict
     """Accuracy, and precision, recall and F1 per class and weighted by support, as long rows.
 
     Rows: (metric, class, value) with class null for accuracy and the weighted figures.
+    Rows whose label is missing cannot be right or wrong and are left out.
     """
-    confusion = predictions.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(
+    confusion = predictions.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(
         F.count(F.lit(1)).alias("n"))
     conf = confusion
     per_true = conf.groupBy("y").agg(F.sum("n").alias("support"), F.sum(F.when(F.col("y") == F.col("p"),

@@ -8,9 +8,12 @@ jobs work without a serving endpoint.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from vellum import models
 from vellum.functions.payloads import is_json
@@ -148,14 +151,11 @@ def summarize_long(spark: SparkSession, root: str, model=None, budget: int = 256
 
 def embed_text(spark: SparkSession, root: str, embedder_factory=None, dim: int = 64) -> DataFrame:
     """One embedding vector per knowledge-base chunk, from an embedding model built once per task."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     factory = embedder_factory or (lambda: models.HashingEmbedder(dim))
     chunks = knowledge.chunk_documents(_kb_now(spark, root))
 
     @pandas_udf("array<float>")
-    def embed(batches):
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for texts in batches:
             yield pd.Series([model(t) for t in texts])

@@ -13,10 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import ml
-from vellum.session import scratch_path
+from vellum.session import cut_lineage, scratch_path
 from vellum.sources.tables import read_table
 
 
+def _known(df: DataFrame, label: str = "label") -> DataFrame:
+    """Rows a classifier can learn from or be measured on: those whose label is present."""
+    return df.where(F.col(label).isNotNull())
+
+
+def report_metrics(predictions: DataFrame, label: str, report_dir: str) -> DataFrame:
+    """Write accuracy and per-class and weighted precision, recall and F1 to ``report_dir/metrics``.
+
+    The predictions are first written to the shared checkpoint folder, so the metrics and
+    the caller read the same scored rows instead of scoring the test set twice.
+    """
+    scored = cut_lineage(predictions)
+    ml.classification_metrics(scored, label).write.mode("overwrite").parquet(f"{report_dir}/metrics")
+    return scored
+
+
 def labelled_documents(spark: SparkSession, root: str, ratio: float = 0.7) -> DataFrame:
     """Documents joined to their labels, with text features and the train/test split."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -42,7 +58,7 @@ FROM documents d JOIN labels l ON d.doc_id = l.doc_id
 def fit_quality_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """Fit the scaled logistic quality classifier on the training split; return it and the data."""
     data = labelled_documents(spark, root).withColumn("label", F.col("quality").cast("double"))
-    model = ml.logistic_pipeline(label="label").fit(data.where(F.col("split") == "train"))
+    model = ml.logistic_pipeline(label="label").fit(_known(data.where(F.col("split") == "train")))
     return model, data
 
 
@@ -53,45 +69,69 @@ def _binary(scored: DataFrame, inclusive: bool) -> DataFrame:
 
 
 def document_quality_classifier(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Quality predictions for the test split; the fitted pipeline is saved under ``model_dir``."""
+    """Quality predictions for the test split.
+
+    The fitted pipeline is saved under ``model_dir`` and its test metrics under
+    ``model_dir/metrics``. Test documents whose label is missing are scored but not measured.
+    """
+    model_dir = model_dir or scratch_path(spark, "quality_model")
     model, data = fit_quality_model(spark, root)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "quality_model"))
+    model.write().overwrite().save(model_dir)
     scored = _binary(model.transform(data.where(F.col("split") == "test")), inclusive=True)
-    return scored.select("doc_id", F.col("quality").cast("int"), "prediction", "probability")
+    scored = scored.select("doc_id", F.col("quality").cast("int"), "prediction", "probability")
+    return report_metrics(scored, "quality", model_dir)
+
 
+def toxicity_tree_classifier(spark: SparkSession, root: str, depth: int = 5, bins: int = 32,
+                             report_dir: str | None = None) -> DataFrame:
+    """Toxicity predictions of a decision tree for the test split; metrics under ``report_dir/metrics``.
 
-def toxicity_tree_classifier(spark: SparkSession, root: str, depth: int = 5, bins: int = 32) -> DataFrame:
-    """Toxicity predictions of a decision tree for the test split."""
+    Toxic documents are rare, so the report's per-class recall matters more than accuracy.
+    """
     data = labelled_documents(spark, root).withColumn("label", F.col("toxic").cast("double"))
-    model = ml.tree_pipeline(label="label", depth=depth, bins=bins).fit(data.where(F.col("split") == "train"))
+    model = ml.tree_pipeline(label="label", depth=depth, bins=bins).fit(_known(data.where(F.col("split") == "train")))
     scored = _binary(model.transform(data.where(F.col("split") == "test")), inclusive=False)
-    return scored.select("doc_id", F.col("toxic").cast("int"), "prediction", "probability")
+    scored = scored.select("doc_id", F.col("toxic").cast("int"), "prediction", "probability")
+    return report_metrics(scored, "toxic", report_dir or scratch_path(spark, "toxicity_tree"))
 
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
-    vecs = read_table(spark, root, "embeddings")
+    """Embeddings with their split; a vector that is missing has no features and takes no part."""
+    vecs = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
     return ml.train_test_split(ml.vector_frame(vecs), "vec_id")
 
 
-def _vector_classifier(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    data = _vectors(spark, root)
-    train = data.where(F.col("split") == "train")
+def _fit_vectors(data: DataFrame, kind: str):
+    """Fit the label indexer and classifier on the labelled training vectors."""
+    train = _known(data.where(F.col("split") == "train"))
     n_features = len(train.select("features").first()[0])
     n_classes = train.select("label").distinct().count()
-    model = ml.vector_classifier_pipeline(kind, n_features, n_classes).fit(train)
-    scored = ml.decode_prediction(model.transform(data.where(F.col("split") == "test")), ml.indexed_labels(model))
-    return scored.select("vec_id", F.col("label").cast("int"), F.col("prediction_label").cast("int").alias("prediction"),
-                         F.col("prediction_probability").alias("probability"))
+    return ml.vector_classifier_pipeline(kind, n_features, n_classes).fit(train)
+
+
+def _score_vectors(model, data: DataFrame) -> DataFrame:
+    """Score the test vectors with the fitted classifier alone, so unlabelled rows are scored too."""
+    return model.stages[-1].transform(data.where(F.col("split") == "test"))
+
+
+def _vector_classifier(spark: SparkSession, root: str, kind: str, report_dir: str | None) -> DataFrame:
+    data = _vectors(spark, root)
+    model = _fit_vectors(data, kind)
+    scored = ml.decode_prediction(_score_vectors(model, data), ml.indexed_labels(model))
+    scored = scored.select("vec_id", F.col("label").cast("int"),
+                           F.col("prediction_label").cast("int").alias("prediction"),
+                           F.col("prediction_probability").alias("probability"))
+    return report_metrics(scored, "label", report_dir or scratch_path(spark, f"embedding_{kind}"))
 
 
-def embedding_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Random-forest label predictions for held-out embeddings."""
-    return _vector_classifier(spark, root, "forest")
+def embedding_forest_classifier(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Random-forest label predictions for held-out embeddings; metrics under ``report_dir/metrics``."""
+    return _vector_classifier(spark, root, "forest", report_dir)
 
 
-def embedding_mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Perceptron-network label predictions for held-out embeddings."""
-    return _vector_classifier(spark, root, "mlp")
+def embedding_mlp_classifier(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Perceptron-network label predictions for held-out embeddings; metrics under ``report_dir/metrics``."""
+    return _vector_classifier(spark, root, "mlp", report_dir)
 
 
 #: Decision-tree settings tried by the tuning job.
@@ -102,7 +142,7 @@ def tune_tree_classifier(spark: SparkSession, root: str, grid=TREE_GRID) -> Data
     """Validation accuracy of every tree setting on a second split of the training set; best marked."""
     data = labelled_documents(spark, root).where(F.col("split") == "train").drop("split") \
         .withColumn("label", F.col("quality").cast("double"))
-    data = ml.train_test_split(data, "doc_id", 0.7, "valid")
+    data = _known(ml.train_test_split(data, "doc_id", 0.7, "valid"))
     fit, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     n_valid = valid.count()
     rows = []
@@ -130,10 +170,9 @@ def score_saved_model(spark: SparkSession, root: str, model_dir: str | None = No
 def loss_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy, perplexity and accuracy of the forest's held-out probabilities, overall and per label."""
     data = _vectors(spark, root)
-    train = data.where(F.col("split") == "train")
-    model = ml.vector_classifier_pipeline("forest", 0, 0).fit(train)
+    model = _fit_vectors(data, "forest")
     labels = ml.indexed_labels(model)
-    scored = model.transform(data.where(F.col("split") == "test"))
+    scored = _known(_score_vectors(model, data))
     index = {int(v): i for i, v in enumerate(labels)}
     pos = F.element_at(F.create_map(*[x for k, i in index.items() for x in (F.lit(k), F.lit(i))]), F.col("label"))
     probs = vector_to_array(F.col("probability"))
@@ -149,8 +188,8 @@ def loss_metrics(spark: SparkSession, root: str) -> DataFrame:
 def label_scores(spark: SparkSession, root: str) -> DataFrame:
     """A score column per label from the forest's raw outputs, and the winning label name."""
     data = _vectors(spark, root)
-    model = ml.vector_classifier_pipeline("forest", 0, 0).fit(data.where(F.col("split") == "train"))
+    model = _fit_vectors(data, "forest")
     names = [f"label_{v}" for v in ml.indexed_labels(model)]
-    scored = model.transform(data.where(F.col("split") == "test"))
+    scored = _score_vectors(model, data)
     out = ml.label_scores(scored, "rawPrediction", names)
     return out.select("vec_id", *[f"score_{n}" for n in names], "predicted_class")
