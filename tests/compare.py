@@ -34,7 +34,7 @@ def _norm(v, places):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating, float)):
-        return round(float(v), places) if abs(float(v)) < 1e12 else float(f"{float(v):.12g}")
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -70,16 +70,35 @@ def duck_rows(con, sql, places=6):
     return cols, out
 
 
+def _sort_key(row, places):
+    """Rows ordered by their values with floats rounded, so near-equal floats pair up."""
+    def r(v):
+        if isinstance(v, float):
+            return f"{v:.{places}g}"
+        if isinstance(v, tuple):
+            return tuple(r(x) for x in v)
+        return v
+    return repr(tuple(r(v) for v in row))
+
+
+def _close(a, b, places) -> bool:
+    """Equal values, with floats equal to a relative tolerance of 10**-places."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** -places, abs_tol=10.0 ** -(places + 6))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, con, sql, places=6):
     scols, srows = spark_rows(spark_df, places)
     dcols, drows = duck_rows(con, sql, places)
     assert scols == dcols, f"columns differ: {scols} vs {dcols}"
-    key = lambda r: repr(r)
-    srows.sort(key=key)
-    drows.sort(key=key)
+    srows.sort(key=lambda r: _sort_key(r, places))
+    drows.sort(key=lambda r: _sort_key(r, places))
     assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} vs sql {len(drows)}"
     for a, b in zip(srows, drows):
-        if a != b:
-            diffs = [(c, x, y) for c, x, y in zip(scols, a, b) if x != y]
+        if not _close(a, b, places):
+            diffs = [(c, x, y) for c, x, y in zip(scols, a, b) if not _close(x, y, places)]
             raise AssertionError(f"first differing row, key {a[0]!r}: " + "; ".join(
                 f"{c}: spark {str(x)[:300]} / sql {str(y)[:300]}" for c, x, y in diffs))

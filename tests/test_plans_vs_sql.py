@@ -1,4 +1,8 @@
-"""Every job that has a ``*_SQL`` statement returns the same rows as that statement."""
+"""Every job that has a ``*_SQL`` statement returns the same rows as that statement.
+
+Each job runs over the sf0.01 tables and over the small tables with nulls, repeated rows
+and repeated keys.
+"""
 
 import importlib
 import os
@@ -9,6 +13,8 @@ import pytest
 import vellum.plans
 from tests.compare import assert_same, duckdb_over
 
+FOLDERS = ("sf0.01", "odd")
+
 
 def _cases():
     out = []
@@ -18,17 +24,18 @@ def _cases():
             if attr.endswith("_SQL"):
                 name = attr[: -len("_SQL")].lower()
                 if hasattr(module, name):
-                    out.append(pytest.param(module, name, id=name))
+                    for folder in FOLDERS:
+                        out.append(pytest.param(module, name, folder, id=f"{name}-{folder}"))
     return out
 
 
 @pytest.fixture(scope="module")
-def duck(data_dir):
-    return duckdb_over(os.path.join(data_dir, "sf0.01"))
+def ducks(data_dir):
+    return {folder: duckdb_over(os.path.join(data_dir, folder)) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("module,name", _cases())
-def test_job_matches_sql(spark, data_dir, duck, module, name):
+@pytest.mark.parametrize("module,name,folder", _cases())
+def test_job_matches_sql(spark, data_dir, ducks, module, name, folder):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
-    assert_same(job(spark, os.path.join(data_dir, "sf0.01")), duck, sql)
+    assert_same(job(spark, os.path.join(data_dir, folder)), ducks[folder], sql)

@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def _has_map(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return True
+    if isinstance(t, ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
 
 
 def once_per(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables where rows equal in the key are exact copies.
 
-    Any pick among identical copies is exact. It is a hash aggregate with map-side
-    combine, cheaper than a distinct over every column.
+    Since copies are equal in every column, a ``distinct`` over the row is exact: it is a
+    hash aggregate with map-side combine. Keeping the first row per key instead
+    (``dropDuplicates``) needs a sort-based aggregate whenever a column is a string, so it
+    is used only when a map column rules out grouping on the whole row.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def pick_per(df: DataFrame, keys: list[str], by: list[str], latest: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.hashing import md5_prefix_int
+from vellum.functions.money import tokens_cost
 from vellum.functions.payloads import (
     first_message, has_message_array, is_json, last_user_content, parse_request, parse_response,
 )
@@ -124,11 +125,14 @@ def rate_limit_flags(log: DataFrame, by: str = "served_entity_id", calls: int =
 # --------------------------------------------------------------------------- payloads
 
 def chat_payloads(log: DataFrame) -> DataFrame:
-    """Request texts, first answer and token counts of successful calls."""
-    ok = distinct_requests(log.where(F.col("status_code") == 200).select("request_id", "request", "response"))
+    """Request texts, first answer and token counts of successful calls.
+
+    Payloads are parsed before copies are removed: copies are exact, so the result is the
+    same, and the de-duplicating shuffle moves the extracted fields instead of raw JSON.
+    """
     req = parse_request("request")
     resp = parse_response("response")
-    return ok.select(
+    parsed = log.where(F.col("status_code") == 200).select(
         "request_id",
         F.transform(req["messages"], lambda m: m["content"]).alias("request_texts"),
         first_message(resp)["content"].alias("answer"),
@@ -136,20 +140,21 @@ def chat_payloads(log: DataFrame) -> DataFrame:
         resp["usage"]["completion_tokens"].alias("completion_tokens"),
         resp["usage"]["total_tokens"].alias("total_tokens"),
     )
+    return distinct_requests(parsed)
 
 
 def response_payload(log: DataFrame) -> DataFrame:
     """Tool-call arguments of the first choice if there are any, else its text (always an array)."""
-    ok = distinct_requests(log.where(F.col("status_code") == 200).select("request_id", "response"))
     msg = first_message(parse_response("response"))
     calls = msg["tool_calls"]
     has_calls = F.coalesce(F.size(calls) > 0, F.lit(False))
     text = F.when(msg["content"].isNull(), F.array().cast("array<string>")).otherwise(F.array(msg["content"]))
-    return ok.where(is_json("response")).select(
+    parsed = log.where((F.col("status_code") == 200) & is_json("response")).select(
         "request_id",
         F.when(has_calls, F.lit("tool_calls")).otherwise(F.lit("text")).alias("kind"),
         F.when(has_calls, F.transform(calls, lambda c: c["function"]["arguments"])).otherwise(text).alias("payload"),
     )
+    return distinct_requests(parsed)
 
 
 def split_reasoning(log: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def split_reasoning(log: DataFrame) -> DataFrame:
     Plain string content is all answer. ``reasoning`` joins the summary texts with a
     newline (null when there are none); ``answer`` joins the text blocks.
     """
-    ok = distinct_requests(log.where(F.col("status_code") == 200).select("request_id", "response"))
+    ok = log.where(F.col("status_code") == 200)
     v = F.try_parse_json("response")
     content = F.try_variant_get(v, "$.choices[0].message.content", "variant")
     as_text = F.try_variant_get(content, "$", "string")
@@ -169,30 +174,30 @@ def split_reasoning(log: DataFrame) -> DataFrame:
     summaries = F.flatten(F.transform(F.filter(blocks, lambda b: b["type"] == "reasoning"),
                                       lambda b: F.transform(b["summary"], lambda s: s["text"])))
     answers = F.transform(F.filter(blocks, lambda b: b["type"] == "text"), lambda b: b["text"])
-    return ok.where(v.isNotNull()).select(
+    return distinct_requests(ok.where(v.isNotNull()).select(
         "request_id",
         F.when(blocks.isNotNull() & (F.size(summaries) > 0), F.array_join(summaries, "\n")).alias("reasoning"),
         F.when(blocks.isNotNull(), F.array_join(answers, "")).otherwise(as_text).alias("answer"),
         F.coalesce(F.size(summaries), F.lit(0)).cast("int").alias("reasoning_blocks"),
-    )
+    ))
 
 
 def assign_parameters(log: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
     """Per request temperature and max_tokens: explicit values win, else by question detail."""
-    rows = distinct_requests(log.select("request_id", "request")).where(is_json("request"))
+    rows = log.where(is_json("request"))
     req = parse_request("request")
     text = last_user_content(req["messages"])
     detailed = F.coalesce(word_count(text) > 50, F.lit(False))
     for term in terms:
         detailed = detailed | F.coalesce(F.lower(text).contains(term.lower()), F.lit(False))
     temp, max_tokens = req["temperature"], req["max_tokens"]
-    return rows.select(
+    return distinct_requests(rows.select(
         "request_id",
         F.coalesce(temp, F.when(detailed, 0.2).otherwise(0.4)).cast("double").alias("temperature"),
         F.coalesce(max_tokens, F.when(detailed, 2000).otherwise(800)).cast("int").alias("max_tokens"),
         F.when(temp.isNotNull() & max_tokens.isNotNull(), F.lit("override"))
         .when(detailed, F.lit("detailed")).otherwise(F.lit("brief")).alias("rule"),
-    )
+    ))
 
 
 # --------------------------------------------------------------------------- policies
@@ -236,16 +241,16 @@ def resolve_fallback(log: DataFrame, max_attempts: int = 3) -> DataFrame:
 
 def pii_guard(log: DataFrame) -> DataFrame:
     """Flag rows whose raw request or response holds an e-mail address or a phone number."""
-    rows = distinct_requests(log.select("request_id", "request", "response"))
-
     def found(col: str) -> Column:
         hit = F.col(col).rlike(EMAIL_PATTERN)
         for p in PHONE_PATTERNS:
             hit = hit | F.col(col).rlike(p)
         return F.coalesce(hit, F.lit(False))
 
-    i, o = found("request"), found("response")
-    return rows.select(
+    # Texts are searched before copies are removed, so only two flags per row are shuffled.
+    flags = distinct_requests(log.select("request_id", found("request").alias("i"), found("response").alias("o")))
+    i, o = F.col("i"), F.col("o")
+    return flags.select(
         "request_id", i.alias("blocked_input"), o.alias("blocked_output"), (i | o).alias("blocked"),
         F.when(i & o, "both").when(i, "input").when(o, "output").alias("reason"),
     )
@@ -281,19 +286,18 @@ def token_cost(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     Usage is summed per entity first (a partial aggregate), then the small catalog is
     joined to the small per-entity totals; prices are applied in decimal.
     """
-    ok = distinct_requests(log.where(F.col("status_code") == 200).select("request_id", "served_entity_id", "response"))
     usage = parse_response("response")["usage"]
-    counted = ok.select("served_entity_id", usage.alias("u")).where(F.col("u").isNotNull())
+    ok = distinct_requests(log.where(F.col("status_code") == 200)
+                           .select("request_id", "served_entity_id", usage.alias("u")))
+    counted = ok.where(F.col("u").isNotNull())
     totals = counted.groupBy("served_entity_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.coalesce(F.col("u.prompt_tokens"), F.lit(0)).cast("bigint")).alias("prompt_tokens"),
         F.sum(F.coalesce(F.col("u.completion_tokens"), F.lit(0)).cast("bigint")).alias("completion_tokens"),
     )
     prices = small_side(endpoints.select("served_entity_id", "input_price_per_1k", "output_price_per_1k"))
-    money = "decimal(38,12)"
-    cost = (F.col("prompt_tokens").cast(money) / 1000 * F.coalesce(F.col("input_price_per_1k"), F.lit(0.0)).cast(money)
-            + F.col("completion_tokens").cast(money) / 1000
-            * F.coalesce(F.col("output_price_per_1k"), F.lit(0.0)).cast(money))
+    cost = (tokens_cost(F.col("prompt_tokens"), F.coalesce(F.col("input_price_per_1k"), F.lit(0.0)))
+            + tokens_cost(F.col("completion_tokens"), F.coalesce(F.col("output_price_per_1k"), F.lit(0.0))))
     return totals.join(prices, "served_entity_id", "inner").select(
         "served_entity_id", "requests", "prompt_tokens", "completion_tokens",
         cost.cast("double").alias("cost"), (cost / F.col("requests")).cast("double").alias("cost_per_request"),

@@ -9,10 +9,12 @@ value histograms, whose size is the number of distinct durations, not the number
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.functions.money import tokens_cost
 from vellum.functions.payloads import last_user_content, parse_request
 from vellum.functions.rows import once_per
 from vellum.functions.text import word_count
@@ -123,9 +125,8 @@ def trace_token_cost(traces: DataFrame, in_rate: float = 0.0001, out_rate: float
         F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("bigint").alias("input_tokens"),
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"),
     )
-    money = "decimal(38,12)"
-    cost = (F.col("input_tokens").cast(money) * F.lit(str(in_rate)).cast(money)
-            + F.col("output_tokens").cast(money) * F.lit(str(out_rate)).cast(money)) / 1000
+    cost = (tokens_cost(F.col("input_tokens"), F.lit(Decimal(str(in_rate))))
+            + tokens_cost(F.col("output_tokens"), F.lit(Decimal(str(out_rate)))))
     return agg.select("app_name", "requests", "input_tokens", "output_tokens",
                       cost.cast("double").alias("total_cost"),
                       (cost / F.col("requests")).cast("double").alias("cost_per_request"))

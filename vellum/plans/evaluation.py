@@ -228,3 +228,83 @@ FROM f GROUP BY trace_id
 def score_retrieval(spark: SparkSession, root: str) -> DataFrame:
     """Retrieval recall and precision of traced records."""
     return ev.score_retrieval(_merged(spark, root), _read(spark, root, "trace_spans"))
+
+
+#: Current records with category and difficulty as their merged tags leave them.
+_MERGED_TAGS_SQL = """
+merged AS (SELECT record_id,
+             coalesce(arg_max(tags['category'], (last_update_time, created_time))
+                      FILTER (WHERE tags['category'] IS NOT NULL), 'unknown') AS category,
+             coalesce(arg_max(tags['difficulty'], (last_update_time, created_time))
+                      FILTER (WHERE tags['difficulty'] IS NOT NULL), 'unknown') AS difficulty,
+             arg_max(source_type, (last_update_time, created_time)) AS source_type
+           FROM eval_records GROUP BY record_id)"""
+
+#: The default baseline and candidate runs: the earliest finished v1 run and the earliest finished v2 run.
+_RUNS_SQL = """
+runs AS (SELECT arg_min(run_id, (started_at, run_id)) FILTER (WHERE app_version = 'v1') AS run_a,
+                arg_min(run_id, (started_at, run_id)) FILTER (WHERE app_version = 'v2') AS run_b
+         FROM eval_runs WHERE status = 'FINISHED')"""
+
+ATTACH_METADATA_SQL = f"""
+WITH {_MERGED_TAGS_SQL}
+SELECT a.assessment_id, a.run_id, a.record_id, a.scorer, coalesce(m.category, 'unknown') AS category,
+       coalesce(m.difficulty, 'unknown') AS difficulty
+FROM eval_assessments a LEFT JOIN merged m ON a.record_id = m.record_id
+"""
+
+DATASET_COMPOSITION_SQL = f"""
+WITH {_MERGED_TAGS_SQL}
+SELECT 'category' AS dimension, category AS value, count(*) AS records FROM merged GROUP BY 2
+UNION ALL SELECT 'difficulty', difficulty, count(*) FROM merged GROUP BY 2
+UNION ALL SELECT 'source_type', source_type, count(*) FROM merged GROUP BY 2
+"""
+
+SCORES_BY_CATEGORY_SQL = f"""
+WITH {_MERGED_TAGS_SQL},
+s AS (SELECT * FROM eval_assessments WHERE error IS NULL AND score IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY run_id, record_id, scorer
+                                 ORDER BY created_at DESC, assessment_id DESC) = 1)
+SELECT s.run_id, coalesce(m.category, 'unknown') AS category, s.scorer, count(*) AS n,
+       round_even(avg(s.score), 3) AS mean
+FROM s LEFT JOIN merged m ON s.record_id = m.record_id GROUP BY 1, 2, 3
+"""
+
+COMPARE_RUNS_SQL = f"""
+WITH {_RUNS_SQL},
+s AS (SELECT e.* FROM eval_assessments e, runs WHERE e.error IS NULL AND e.score IS NOT NULL
+        AND e.run_id IN (runs.run_a, runs.run_b) AND NOT starts_with(e.scorer, 'agent/')
+      QUALIFY row_number() OVER (PARTITION BY run_id, record_id, scorer
+                                 ORDER BY created_at DESC, assessment_id DESC) = 1),
+per AS (SELECT scorer, avg(score) FILTER (WHERE run_id = runs.run_a) AS mean_a,
+               avg(score) FILTER (WHERE run_id = runs.run_b) AS mean_b FROM s, runs GROUP BY scorer),
+q AS (SELECT * FROM (VALUES ('correctness'), ('relevance_to_query'), ('groundedness'), ('safety'), ('guidelines'))
+      t(scorer)),
+overall AS (SELECT 'overall' AS scorer, sum(coalesce(per.mean_a, 0)) / 5 AS mean_a,
+                   sum(coalesce(per.mean_b, 0)) / 5 AS mean_b FROM q LEFT JOIN per ON q.scorer = per.scorer),
+b AS (SELECT * FROM per UNION ALL SELECT * FROM overall)
+SELECT scorer, mean_a, mean_b, mean_b - mean_a AS change, mean_b - mean_a >= 0 AS improved FROM b
+"""
+
+FIND_REGRESSIONS_SQL = f"""
+WITH {_RUNS_SQL},
+s AS (SELECT e.* FROM eval_assessments e, runs WHERE e.error IS NULL AND e.run_id IN (runs.run_a, runs.run_b)
+        AND e.scorer IN ('correctness', 'relevance_to_query', 'groundedness', 'safety', 'guidelines')
+      QUALIFY row_number() OVER (PARTITION BY run_id, record_id, scorer
+                                 ORDER BY created_at DESC, assessment_id DESC) = 1)
+SELECT a.record_id, a.scorer, a.rationale AS rationale_a, b.rationale AS rationale_b
+FROM runs, s a JOIN s b ON a.record_id = b.record_id AND a.scorer = b.scorer
+WHERE a.run_id = runs.run_a AND b.run_id = runs.run_b
+  AND lower(trim(a.value)) = 'yes' AND lower(trim(b.value)) = 'no'
+"""
+
+PAIR_RUNS_SQL = f"""
+WITH {_RUNS_SQL},
+s AS (SELECT e.* FROM eval_assessments e, runs WHERE e.run_id IN (runs.run_a, runs.run_b)
+      QUALIFY row_number() OVER (PARTITION BY run_id, record_id, scorer
+                                 ORDER BY created_at DESC, assessment_id DESC) = 1)
+SELECT a.record_id, a.scorer, a.value AS value_v1, b.value AS value_v2, a.score AS score_v1, b.score AS score_v2,
+       a.rationale AS rationale_v1, b.rationale AS rationale_v2, a.error AS error_v1, b.error AS error_v2
+FROM runs, s a JOIN s b ON a.record_id = b.record_id AND a.scorer = b.scorer
+WHERE a.run_id = runs.run_a AND b.run_id = runs.run_b
+"""

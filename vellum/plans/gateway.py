@@ -92,6 +92,22 @@ def gateway_chat_payloads(spark: SparkSession, root: str) -> DataFrame:
     return gateway.chat_payloads(_log(spark, root))
 
 
+GATEWAY_CHAT_PAYLOADS_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, request, response FROM gateway_requests WHERE status_code = 200),
+p AS (SELECT request_id,
+        CASE WHEN json_valid(request) THEN request END AS rq,
+        CASE WHEN json_valid(response) THEN response END AS rs FROM d)
+SELECT request_id,
+  list_transform(CAST(json_extract(rq, '$.messages') AS JSON[]), lambda m: json_extract_string(m, '$.content'))
+    AS request_texts,
+  json_extract_string(rs, '$.choices[0].message.content') AS answer,
+  CAST(json_extract(rs, '$.usage.prompt_tokens') AS INTEGER) AS prompt_tokens,
+  CAST(json_extract(rs, '$.usage.completion_tokens') AS INTEGER) AS completion_tokens,
+  CAST(json_extract(rs, '$.usage.total_tokens') AS INTEGER) AS total_tokens
+FROM p
+"""
+
+
 def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each logged request with its endpoint, model and provider."""
     return gateway.enrich_requests(_log(spark, root), read_table(spark, root, "serving_endpoints"))
@@ -164,25 +180,78 @@ def gateway_token_cost(spark: SparkSession, root: str) -> DataFrame:
     return gateway.token_cost(_log(spark, root), read_table(spark, root, "serving_endpoints"))
 
 
+GATEWAY_TOKEN_COST_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, served_entity_id, response FROM gateway_requests
+           WHERE status_code = 200 AND json_valid(response)),
+u AS (SELECT served_entity_id, json_extract(response, '$.usage') AS usage FROM d),
+t AS (SELECT served_entity_id, count(*) AS requests,
+        sum(coalesce(CAST(json_extract(usage, '$.prompt_tokens') AS BIGINT), 0)) AS prompt_tokens,
+        sum(coalesce(CAST(json_extract(usage, '$.completion_tokens') AS BIGINT), 0)) AS completion_tokens
+      FROM u WHERE usage IS NOT NULL AND json_type(usage) = 'OBJECT' GROUP BY 1),
+c AS (SELECT t.*, (t.prompt_tokens * coalesce(s.input_price_per_1k, 0)
+                 + t.completion_tokens * coalesce(s.output_price_per_1k, 0)) / 1000 AS cost
+      FROM t JOIN serving_endpoints s ON t.served_entity_id = s.served_entity_id)
+SELECT served_entity_id, requests, CAST(prompt_tokens AS BIGINT) AS prompt_tokens,
+       CAST(completion_tokens AS BIGINT) AS completion_tokens, CAST(cost AS DOUBLE) AS cost,
+       CAST(cost AS DOUBLE) / requests AS cost_per_request
+FROM c
+"""
+
+
 def response_payload(spark: SparkSession, root: str) -> DataFrame:
     """Tool-call arguments or text of each successful answer."""
     return gateway.response_payload(_log(spark, root))
 
 
+RESPONSE_PAYLOAD_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, response FROM gateway_requests
+           WHERE status_code = 200 AND json_valid(response)),
+m AS (SELECT request_id, json_extract(response, '$.choices[0].message') AS msg FROM d),
+c AS (SELECT request_id, CAST(json_extract(msg, '$.tool_calls') AS JSON[]) AS calls,
+             json_extract_string(msg, '$.content') AS content FROM m)
+SELECT request_id,
+  CASE WHEN coalesce(len(calls), 0) > 0 THEN 'tool_calls' ELSE 'text' END AS kind,
+  CASE WHEN coalesce(len(calls), 0) > 0
+       THEN list_transform(calls, lambda x: json_extract_string(x, '$.function.arguments'))
+       WHEN content IS NULL THEN CAST([] AS VARCHAR[]) ELSE [content] END AS payload
+FROM c
+"""
+
+
 def split_reasoning(spark: SparkSession, root: str) -> DataFrame:
     """Reasoning summary and final answer of each successful call."""
     return gateway.split_reasoning(_log(spark, root))
 
 
-#: Words that mark a technical question when choosing generation settings.
+#: Words that could mark a technical question when choosing generation settings; pass as ``terms``.
 TECHNICAL_TERMS = ("api", "endpoint", "error", "migrate", "index", "query", "latency")
 
 
-def assign_parameters(spark: SparkSession, root: str, terms=TECHNICAL_TERMS) -> DataFrame:
-    """Per request temperature and max_tokens."""
+def assign_parameters(spark: SparkSession, root: str, terms=()) -> DataFrame:
+    """Per request temperature and max_tokens; by default only long questions count as detailed."""
     return gateway.assign_parameters(_log(spark, root), terms)
 
 
+ASSIGN_PARAMETERS_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, request FROM gateway_requests WHERE json_valid(request)),
+u AS (SELECT request_id,
+        list_filter(CAST(json_extract(request, '$.messages') AS JSON[]),
+                    lambda m: json_extract_string(m, '$.role') = 'user') AS users,
+        CAST(json_extract(request, '$.temperature') AS DOUBLE) AS temp,
+        CAST(json_extract(request, '$.max_tokens') AS INTEGER) AS mt FROM d),
+t AS (SELECT request_id, temp, mt, json_extract_string(users[-1], '$.content') AS text FROM u),
+f AS (SELECT request_id, temp, mt,
+        coalesce(len(regexp_extract_all(text, '\S+')) > 50, false) AS detailed
+      FROM t)
+SELECT request_id,
+  coalesce(temp, CASE WHEN detailed THEN 0.2 ELSE 0.4 END) AS temperature,
+  CAST(coalesce(mt, CASE WHEN detailed THEN 2000 ELSE 800 END) AS INTEGER) AS max_tokens,
+  CASE WHEN temp IS NOT NULL AND mt IS NOT NULL THEN 'override' WHEN detailed THEN 'detailed' ELSE 'brief' END
+    AS rule
+FROM f
+"""
+
+
 #: Default experiment arms and their percentages of requesters.
 DEFAULT_ARMS = (("primary", 80.0), ("canary", 20.0))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution with skew handling.
@@ -54,7 +55,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and continue from the written copy.
 
     The copy survives the loss of executors, and later plans start from it instead of
-    recomputing its lineage.
+    recomputing its lineage. The rows are persisted while the checkpoint is written, since
+    writing it is a second job over the same rows; the persisted copy is released once the
+    checkpoint files exist.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
