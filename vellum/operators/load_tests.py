@@ -34,9 +34,14 @@ def throughput_profile(samples: DataFrame) -> DataFrame:
 
 
 def saturation_point(profile: DataFrame, gain: float = 0.1) -> DataFrame:
-    """Per endpoint, the first concurrency whose throughput gain over the previous level is below ``gain``."""
-    p = profile.where(F.col("tokens_per_s").isNotNull())
-    w = Window.partitionBy("endpoint_name").orderBy("concurrency")
-    g = p.withColumn("_g", F.col("tokens_per_s") / F.lag("tokens_per_s").over(w) - 1)
+    """Per endpoint, the first concurrency whose throughput gain over the previous level is below ``gain``.
+
+    Levels without a throughput are skipped: each level is compared with the nearest lower
+    level that has one. Every endpoint of the profile gets a row, null when none saturates.
+    """
+    tps = F.col("tokens_per_s")
+    before = Window.partitionBy("endpoint_name").orderBy("concurrency").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(tps, ignorenulls=True).over(before)
+    g = profile.withColumn("_g", F.try_divide(tps, prev) - 1)
     first = g.groupBy("endpoint_name").agg(F.min(F.when(F.col("_g") < gain, F.col("concurrency"))).alias("c"))
     return first.select("endpoint_name", F.col("c").cast("int").alias("saturation_concurrency"))

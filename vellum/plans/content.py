@@ -57,11 +57,47 @@ def render_transcript(spark: SparkSession, root: str) -> DataFrame:
     return chat.render_transcript(_messages(spark, root))
 
 
+_FIRST_SEEN = """
+m AS (SELECT * FROM chat_messages
+      QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, turn) = 1)"""
+
+
+RENDER_TRANSCRIPT_SQL = "WITH " + _FIRST_SEEN + """,
+r AS (SELECT conv_id, turn, message_id,
+        CASE WHEN role = 'tool' THEN '[tool_result ' || coalesce(tool_call_id, '') || ']'
+                                     || coalesce(' ' || content, '')
+             ELSE array_to_string(list_concat(
+                    [CASE WHEN content IS NULL THEN role ELSE role || ': ' || content END],
+                    list_transform(coalesce(tool_calls, []), lambda c: '[tool_call] ' || CAST(json_object(
+                        'call_id', c.call_id, 'name', c.name, 'arguments', c.arguments) AS VARCHAR))), chr(10))
+        END AS text
+      FROM m)
+SELECT conv_id, string_agg(text || chr(10) || chr(10), '' ORDER BY turn, message_id) AS transcript
+FROM r GROUP BY conv_id
+"""
+
+
 def messages_to_items(spark: SparkSession, root: str) -> DataFrame:
     """Typed output items of assistant and tool messages."""
     return chat.messages_to_items(_messages(spark, root))
 
 
+MESSAGES_TO_ITEMS_SQL = "WITH " + _FIRST_SEEN + """,
+items AS (
+  SELECT message_id, 0 AS item_index, conv_id, turn, 'message' AS item_type, NULL AS call_id, NULL AS name,
+         content AS text
+  FROM m WHERE role = 'assistant' AND content IS NOT NULL
+  UNION ALL
+  SELECT message_id, CAST(i - 1 + CASE WHEN content IS NOT NULL THEN 1 ELSE 0 END AS INTEGER), conv_id, turn,
+         'function_call', tool_calls[i].call_id, tool_calls[i].name, tool_calls[i].arguments
+  FROM (SELECT *, generate_subscripts(tool_calls, 1) AS i FROM m WHERE role = 'assistant')
+  UNION ALL
+  SELECT message_id, 0, conv_id, turn, 'function_call_output', tool_call_id, NULL, content FROM m WHERE role = 'tool')
+SELECT message_id, CAST(item_index AS INTEGER) AS item_index, conv_id, turn, item_type,
+       CAST(call_id AS VARCHAR) AS call_id, CAST(name AS VARCHAR) AS name, text FROM items
+"""
+
+
 def export_training_jsonl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one training example per conversation as JSON lines and read the files back."""
     path = out or scratch_path(spark, "training_jsonl")
@@ -162,6 +198,27 @@ def kb_snapshot_history(spark: SparkSession, root: str, n: int | None = None) ->
     return knowledge.snapshot_history(_kb(spark, root), n)
 
 
+KB_SNAPSHOT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM kb_revisions),
+vs AS (SELECT DISTINCT version AS v FROM r),
+pv AS (SELECT v, lag(v) OVER (ORDER BY v) AS pv FROM vs),
+snap AS (SELECT v, doc_uri, title, content FROM (
+           SELECT vs.v, r.*, row_number() OVER (PARTITION BY vs.v, r.doc_uri ORDER BY r.version DESC) AS rn
+           FROM vs JOIN r ON r.version <= vs.v) WHERE rn = 1 AND NOT is_deleted),
+olds AS (SELECT pv.v, s.doc_uri, s.title, s.content FROM pv JOIN snap s ON s.v = pv.pv),
+j AS (SELECT coalesce(n.v, o.v) AS v,
+        CASE WHEN o.doc_uri IS NULL THEN 'i' WHEN n.doc_uri IS NULL THEN 'd'
+             WHEN o.title IS DISTINCT FROM n.title OR o.content IS DISTINCT FROM n.content THEN 'u' END AS k
+      FROM snap n FULL JOIN olds o ON n.v = o.v AND n.doc_uri = o.doc_uri),
+c AS (SELECT v, count(*) FILTER (WHERE k = 'i') AS inserted, count(*) FILTER (WHERE k = 'd') AS deleted,
+             count(*) FILTER (WHERE k = 'u') AS updated FROM j GROUP BY v),
+d AS (SELECT v, count(*) AS documents FROM snap GROUP BY v)
+SELECT CAST(vs.v AS BIGINT) AS version, coalesce(d.documents, 0) AS documents, coalesce(c.inserted, 0) AS inserted,
+       coalesce(c.deleted, 0) AS deleted, coalesce(c.updated, 0) AS updated
+FROM vs LEFT JOIN c ON c.v = vs.v LEFT JOIN d ON d.v = vs.v
+"""
+
+
 def sync_vector_index(spark: SparkSession, root: str, v_old: int | None = None, v_new: int | None = None) -> DataFrame:
     """Documents an embedding index must re-embed or drop between two versions (default: the two newest)."""
     kb = _kb(spark, root)
@@ -170,6 +227,20 @@ def sync_vector_index(spark: SparkSession, root: str, v_old: int | None = None,
     return knowledge.sync_actions(knowledge.snapshot(kb, v_old), knowledge.snapshot(kb, v_new))
 
 
+SYNC_VECTOR_INDEX_SQL = "WITH " + _SNAP.format(
+    n="o", v="(SELECT min(version) FROM (SELECT DISTINCT version FROM kb_revisions ORDER BY version DESC LIMIT 2))") \
+    + "," + _SNAP.format(n="n", v="(SELECT max(version) FROM kb_revisions)") + """,
+a AS (SELECT coalesce(o.doc_uri, n.doc_uri) AS doc_uri,
+        CASE WHEN n.doc_uri IS NOT NULL AND n.content IS NOT NULL
+                  AND (o.doc_uri IS NULL OR o.content IS DISTINCT FROM n.content) THEN 'upsert'
+             WHEN (o.doc_uri IS NOT NULL AND o.content IS NOT NULL AND n.doc_uri IS NULL)
+               OR (n.doc_uri IS NOT NULL AND n.content IS NULL AND NOT (o.doc_uri IS NOT NULL AND o.content IS NULL))
+             THEN 'delete' END AS action
+      FROM snap_o o FULL JOIN snap_n n ON o.doc_uri = n.doc_uri)
+SELECT * FROM a WHERE action IS NOT NULL
+"""
+
+
 def chunk_kb_documents(spark: SparkSession, root: str, v: int | None = None, sep: str = "\n",
                        size: int = 1000) -> DataFrame:
     """Current documents split on ``sep`` and packed into chunks of at most ``size`` characters."""
@@ -248,6 +319,18 @@ def build_context(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.build_context(distinct_spans(_read(spark, root, "trace_spans")), snap)
 
 
+BUILD_CONTEXT_SQL = "WITH " + _SNAP.format(n="n", v="(SELECT max(version) FROM kb_revisions)") + """,
+s AS (SELECT DISTINCT span_id, trace_id, hits FROM trace_spans WHERE span_type = 'RETRIEVER'),
+h AS (SELECT span_id, unnest(hits) AS h, generate_subscripts(hits, 1) AS pos FROM s),
+k AS (SELECT h.span_id, h.pos, 'Source: ' || n.doc_uri || chr(10) || n.content AS block
+      FROM h JOIN snap_n n ON h.h.doc_uri = n.doc_uri WHERE n.content IS NOT NULL),
+g AS (SELECT span_id, count(*) AS used, string_agg(block, chr(10) || chr(10) ORDER BY pos) AS context
+      FROM k GROUP BY span_id)
+SELECT s.span_id, s.trace_id, CAST(coalesce(g.used, 0) AS INTEGER) AS used_hits, coalesce(g.context, '') AS context
+FROM s LEFT JOIN g ON s.span_id = g.span_id
+"""
+
+
 # --------------------------------------------------------------------------- load tests
 
 def throughput_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -274,3 +357,14 @@ FROM a
 def saturation_point(spark: SparkSession, root: str, gain: float = 0.1) -> DataFrame:
     """First concurrency level per endpoint whose throughput gain is under ``gain``."""
     return load_tests.saturation_point(load_tests.throughput_profile(_read(spark, root, "load_samples")), gain)
+
+
+
+SATURATION_POINT_SQL = "WITH prof AS (" + THROUGHPUT_PROFILE_SQL + """),
+p AS (SELECT endpoint_name, concurrency, tokens_per_s FROM prof WHERE tokens_per_s IS NOT NULL),
+g AS (SELECT *, tokens_per_s / lag(tokens_per_s) OVER (PARTITION BY endpoint_name ORDER BY concurrency) - 1 AS g
+      FROM p)
+SELECT e.endpoint_name, CAST(min(g.concurrency) FILTER (WHERE g.g < 0.1) AS INTEGER) AS saturation_concurrency
+FROM (SELECT DISTINCT endpoint_name FROM prof) e LEFT JOIN g ON e.endpoint_name = g.endpoint_name
+GROUP BY e.endpoint_name
+"""
\ No newline at end of file
