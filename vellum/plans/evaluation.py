@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import evaluation as ev
 from vellum.operators.chat import first_seen_messages
+from vellum.plans.traces import TRACE_QUESTION_EXPR
 from vellum.session import ensure_utc, scratch_path
 from vellum.sources.tables import read_table
 
@@ -94,11 +95,37 @@ def traces_to_eval_set(spark: SparkSession, root: str, app_name: str = "support-
     return new
 
 
+TRACES_TO_EVAL_SET_SQL = """
+WITH t AS (SELECT DISTINCT trace_id, app_name, state, request_time, request, response FROM agent_traces),
+b AS (SELECT max(request_time) - INTERVAL 30 DAY AS since FROM agent_traces),
+q AS (SELECT trace_id, request_time, response, """ + TRACE_QUESTION_EXPR + """ AS question
+      FROM t, b WHERE app_name = 'support-assistant' AND state = 'OK' AND request_time >= b.since)
+SELECT question, arg_max(response, (request_time, trace_id)) AS expected_response,
+       arg_max(trace_id, (request_time, trace_id)) AS source_trace_id, max(request_time) AS request_time
+FROM q WHERE question IS NOT NULL AND response IS NOT NULL GROUP BY question
+"""
+
+
 def conversation_eval_set(spark: SparkSession, root: str) -> DataFrame:
     """Question and answer records from chat histories."""
     return ev.conversation_eval_set(first_seen_messages(_read(spark, root, "chat_messages")))
 
 
+CONVERSATION_EVAL_SET_SQL = """
+WITH m AS (SELECT * FROM chat_messages
+           QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, turn) = 1),
+q AS (SELECT conv_id, turn, message_id, content FROM m WHERE role = 'user' AND content IS NOT NULL),
+nxt AS (SELECT q.conv_id, q.turn, q.content AS question,
+          (SELECT min(u.turn) FROM m u WHERE u.conv_id = q.conv_id AND u.role = 'user' AND u.turn > q.turn) AS stop
+        FROM q),
+a AS (SELECT n.conv_id, n.turn, n.question, arg_min(m.content, (m.turn, m.message_id)) AS expected_response
+      FROM nxt n JOIN m ON m.conv_id = n.conv_id AND m.role = 'assistant' AND m.content IS NOT NULL
+        AND m.turn > n.turn AND (n.stop IS NULL OR m.turn < n.stop)
+      GROUP BY 1, 2, 3)
+SELECT conv_id, turn, question, expected_response FROM a
+"""
+
+
 def metric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run and scorer statistics plus an overall mean."""
     return ev.metric_summary(_read(spark, root, "eval_assessments"))
@@ -230,6 +257,29 @@ def score_retrieval(spark: SparkSession, root: str) -> DataFrame:
     return ev.score_retrieval(_merged(spark, root), _read(spark, root, "trace_spans"))
 
 
+SCORE_RETRIEVAL_SQL = """
+WITH r AS (SELECT record_id,
+             arg_max(source_type, (last_update_time, created_time)) AS source_type,
+             arg_max_null(source_id, (last_update_time, created_time)) AS source_id,
+             arg_max(list_transform(expectations.expected_retrieved_context, lambda x: x.doc_uri),
+                     (last_update_time, created_time))
+               FILTER (WHERE expectations.expected_retrieved_context IS NOT NULL) AS uris
+           FROM eval_records GROUP BY record_id),
+c AS (SELECT * FROM r WHERE source_type = 'TRACE' AND source_id IS NOT NULL AND len(uris) > 0),
+e AS (SELECT DISTINCT record_id, source_id, unnest(uris) AS uri FROM c),
+s AS (SELECT DISTINCT trace_id, unnest(hits).doc_uri AS uri FROM
+        (SELECT DISTINCT span_id, trace_id, hits FROM trace_spans WHERE span_type = 'RETRIEVER')),
+ne AS (SELECT record_id, count(*) AS n FROM e WHERE uri IS NOT NULL GROUP BY 1),
+nr AS (SELECT trace_id, count(*) AS n FROM s WHERE uri IS NOT NULL GROUP BY 1),
+h AS (SELECT e.record_id, count(*) AS n FROM e JOIN s ON e.source_id = s.trace_id AND e.uri = s.uri GROUP BY 1)
+SELECT c.record_id, CAST(coalesce(ne.n, 0) AS INTEGER) AS expected, CAST(coalesce(nr.n, 0) AS INTEGER) AS retrieved,
+       CASE WHEN coalesce(ne.n, 0) > 0 THEN coalesce(h.n, 0) / ne.n END AS recall,
+       CASE WHEN coalesce(nr.n, 0) > 0 THEN coalesce(h.n, 0) / nr.n END AS "precision"
+FROM c LEFT JOIN ne ON c.record_id = ne.record_id LEFT JOIN nr ON c.source_id = nr.trace_id
+LEFT JOIN h ON c.record_id = h.record_id
+"""
+
+
 #: Current records with category and difficulty as their merged tags leave them.
 _MERGED_TAGS_SQL = """
 merged AS (SELECT record_id,

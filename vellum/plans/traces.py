@@ -266,6 +266,19 @@ def score_length(spark: SparkSession, root: str, lo: int = 20, hi: int = 150) ->
     return tr.score_length(_traces(spark, root), lo, hi)
 
 
+SCORE_LENGTH_SQL = r"""
+WITH t AS (SELECT DISTINCT trace_id, response FROM agent_traces WHERE response IS NOT NULL),
+w AS (SELECT trace_id, CAST(len(regexp_extract_all(response, '[^\s\x{00A0}\x{2007}\x{202F}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}\x{0085}]+')) AS INTEGER) AS words FROM t)
+SELECT trace_id, words, CAST(CASE WHEN words BETWEEN 20 AND 150 THEN 1 ELSE 0 END AS INTEGER) AS score FROM w
+"""
+
+
+#: The content of the last user message of a trace's request, null if it does not parse or has none.
+TRACE_QUESTION_EXPR = """json_extract_string(list_filter(
+    CAST(json_extract(CASE WHEN json_valid(request) THEN request END, '$.messages') AS JSON[]),
+    lambda m: json_extract_string(m, '$.role') = 'user')[-1], '$.content')"""
+
+
 #: Default keyword rules: (question triggers, expected answer keywords) per topic, first match wins.
 KEYWORD_RULES = (
     (("return",), ("return", "policy", "days")),
@@ -277,3 +290,19 @@ KEYWORD_RULES = (
 def score_keywords(spark: SparkSession, root: str, rules=KEYWORD_RULES) -> DataFrame:
     """Keyword coverage of each answer under the first matching topic rule."""
     return tr.score_keywords(_traces(spark, root), rules)
+
+
+
+SCORE_KEYWORDS_SQL = """
+WITH t AS (SELECT DISTINCT trace_id, request, response FROM agent_traces),
+q AS (SELECT trace_id, lower(""" + TRACE_QUESTION_EXPR + """) AS q, lower(response) AS a FROM t),
+k AS (SELECT trace_id, q, a,
+        CASE WHEN q IS NULL THEN NULL WHEN contains(q, 'return') THEN 0 WHEN contains(q, 'ship') THEN 1
+             WHEN contains(q, 'warrant') THEN 2 END AS topic FROM q),
+s AS (SELECT trace_id, topic, CASE topic
+        WHEN 0 THEN (contains(a, 'return')::INT + contains(a, 'policy')::INT + contains(a, 'days')::INT) / 3.0
+        WHEN 1 THEN (contains(a, 'shipping')::INT + contains(a, 'days')::INT + contains(a, 'business')::INT) / 3.0
+        WHEN 2 THEN (contains(a, 'warranty')::INT + contains(a, 'defect')::INT + contains(a, 'year')::INT) / 3.0
+      END AS score FROM k)
+SELECT trace_id, CAST(topic AS INTEGER) AS topic_index, CAST(score AS DOUBLE) AS score FROM s
+"""
\ No newline at end of file
