@@ -258,16 +258,55 @@ def tfidf_index(spark: SparkSession, root: str) -> DataFrame:
     return index
 
 
+TFIDF_INDEX_SQL = "WITH " + _TFIDF + """
+SELECT term, CAST(doc_id AS BIGINT) AS doc_id, weight FROM d
+"""
+
+
+#: Unit-length TF-IDF vectors of the documents (d) and benchmark texts (q), and the document count (nd).
+_TFIDF = r"""
+dt AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM documents),
+dc AS (SELECT doc_id, term, count(*) AS c FROM dt GROUP BY 1, 2),
+nd AS (SELECT count(*) AS n FROM documents),
+idf AS (SELECT term, ln((1 + nd.n) / (1 + count(*))) + 1 AS idf FROM dc, nd GROUP BY term, nd.n),
+dw AS (SELECT doc_id, term, c * idf AS w FROM dc JOIN idf USING (term)),
+d AS (SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM dw),
+qt AS (SELECT item_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM benchmark),
+qw AS (SELECT item_id, term, count(*) * any_value(idf) AS w FROM qt JOIN idf USING (term) GROUP BY 1, 2),
+q AS (SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS weight FROM qw),
+sc AS (SELECT q.item_id, d.doc_id, sum(q.weight * d.weight) AS score FROM q JOIN d USING (term) GROUP BY 1, 2)"""
+
+
 def tfidf_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top k documents for every benchmark query."""
     return retrieval.tfidf_search(_read(spark, root, "documents"), _read(spark, root, "benchmark"), k)
 
 
+TFIDF_SEARCH_SQL = "WITH " + _TFIDF + """,
+cand AS (SELECT item_id, doc_id, score FROM sc WHERE score > 0
+         UNION ALL
+         SELECT b.item_id, f.doc_id, 0.0 FROM benchmark b,
+           (SELECT doc_id FROM documents ORDER BY doc_id LIMIT 5) f),
+best AS (SELECT item_id, doc_id, max(score) AS score FROM cand GROUP BY 1, 2)
+SELECT CAST(item_id AS BIGINT) AS query_id, CAST(rk AS INTEGER) AS rank, CAST(doc_id AS BIGINT) AS doc_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 12) DESC, doc_id) AS rk FROM best)
+WHERE rk <= 5
+"""
+
+
 def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, mean and maximum similarity of each benchmark query over the corpus."""
     return retrieval.similarity_stats(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
 
 
+SIMILARITY_STATS_SQL = "WITH " + _TFIDF + """
+SELECT CAST(b.item_id AS BIGINT) AS query_id,
+       CASE WHEN count(sc.doc_id) < any_value(nd.n) THEN 0.0 ELSE min(sc.score) END AS min_score,
+       coalesce(sum(sc.score), 0) / any_value(nd.n) AS mean_score, coalesce(max(sc.score), 0.0) AS max_score
+FROM benchmark b CROSS JOIN nd LEFT JOIN sc ON sc.item_id = b.item_id GROUP BY b.item_id
+"""
+
+
 def top_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k most frequent words of each document."""
     return retrieval.top_keywords(_read(spark, root, "documents"), k)
