@@ -32,7 +32,7 @@ PHONE_PATTERNS = (r"(\+?\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}", r"\b\
 def requester_key(col: str | Column = "requester") -> Column:
     """Requester with surrounding white space removed and lower-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def _retryable(status: Column) -> Column:

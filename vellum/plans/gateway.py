@@ -53,6 +53,17 @@ def gateway_log_ingest(spark: SparkSession, root: str) -> DataFrame:
         "response_valid")
 
 
+GATEWAY_LOG_INGEST_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM gateway_requests)
+SELECT request_id, client_request_id, request_time, CAST(request_time AS DATE) AS request_date, logged_at,
+       status_code, execution_time_ms, served_entity_id, requester,
+       lower(regexp_replace(requester, '^\s+|\s+$', '', 'g')) AS requester_key, attempt, request, response,
+       coalesce(json_valid(response), false) AS response_valid
+FROM d
+WHERE json_valid(request) AND json_type(request) = 'OBJECT' AND json_type(request, '$.messages') = 'ARRAY'
+"""
+
+
 def requests_per_minute(spark: SparkSession, root: str, as_of=None, hours: int = 20) -> DataFrame:
     """Distinct requests per minute over the trailing hours before ``as_of`` (default: newest request)."""
     log = _log(spark, root)
