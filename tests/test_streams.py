@@ -28,3 +28,22 @@ def test_assemble_stream(spark, small):
     ev = read_table(spark, small, "response_deltas")
     batch = responses.assemble_responses(ev.where(F.col("received_at") <= F.col("ts") + F.expr("INTERVAL 10 MINUTES")))
     assert same(streams.stream_assemble_responses(spark, small), batch)
+
+
+def test_replay_keeps_rows_in_arrival_order(spark, small, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from vellum.streaming import replay
+
+    log = read_table(spark, small, "gateway_requests")
+    path = str(tmp_path / "input")
+    replay.replay_in_order(log, "logged_at", path, min_slices=3, slice_rows=50)
+    assert same(spark.read.schema(log.schema).parquet(path), log)
+    files = sorted(glob.glob(os.path.join(path, "*.parquet")), key=os.path.getmtime)
+    columns = [pq.read_table(f, columns=["logged_at"]).column(0).to_pylist() for f in files]
+    ranges = [(min(c), max(c)) for c in columns if c]
+    assert len(ranges) >= 7
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

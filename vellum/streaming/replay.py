@@ -1,28 +1,47 @@
 """Backfill a stream from a stored table: lay the rows out as files in arrival order.
 
-A file stream source takes files oldest first. The table is cut into ``slices`` ranges of
-its arrival column and each range is appended as its own write, one after another, so the
-stream (read with ``maxFilesPerTrigger``) sees earlier arrivals in earlier micro-batches.
+A file stream source takes files oldest first. The table is cut into slices by ranges of
+its arrival column; each slice becomes one file, appended after the previous slice's, and
+the stream reads one file per micro-batch. Every micro-batch is then one contiguous range
+of arrivals, so a watermark computed from earlier batches never drops an on-time row.
+
+The table is first written once, in parallel, partitioned by slice; each slice's file is
+then written from its own partition only. The number of slices grows with the table
+(``slice_rows`` rows per slice on average), so no single write handles an unbounded share.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
+
 
+def replay_in_order(df: DataFrame, arrival: str, path: str, min_slices: int = 8,
+                    slice_rows: int = 1_000_000) -> None:
+    """Write ``df`` under ``path`` as successive one-file appends ordered by ``arrival``.
 
-def replay_in_order(df: DataFrame, arrival: str, path: str, slices: int = 8) -> None:
-    """Write ``df`` under ``path`` as ``slices`` successive appends ordered by ``arrival``."""
+    The slices are staged under ``path + "_slices"``, a folder this function creates.
+    """
     t = F.unix_micros(F.col(arrival).cast("timestamp"))
-    lo, hi = df.agg(F.min(t), F.max(t)).first()
+    lo, hi, n = df.agg(F.min(t), F.max(t), F.count(F.lit(1))).first()
     if lo is None:
         df.limit(0).write.mode("append").parquet(path)
         return
+    slices = max(min_slices, math.ceil(n / slice_rows))
     width = max(1, (hi - lo + 1 + slices - 1) // slices)
-    sliced = df.withColumn("_slice", F.floor((t - F.lit(lo)) / F.lit(width)).cast("int"))
+    staged = path.rstrip("/") + "_slices"
+    (df.withColumn("_slice", F.floor((t - F.lit(lo)) / F.lit(width)).cast("int"))
+     .write.mode("errorifexists").partitionBy("_slice").parquet(staged))
+    spark = df.sparkSession
+    schema = StructType([*df.schema.fields, StructField("_slice", IntegerType())])
+    by_slice = spark.read.schema(schema).parquet(staged)
     for i in range(slices):
-        sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(path)
+        part = by_slice.where(F.col("_slice") == i).drop("_slice")
+        part.coalesce(1).write.mode("append").parquet(path)
 
 
 def read_replayed(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
