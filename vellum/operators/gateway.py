@@ -242,9 +242,12 @@ def resolve_fallback(log: DataFrame, max_attempts: int = 3) -> DataFrame:
 def pii_guard(log: DataFrame) -> DataFrame:
     """Flag rows whose raw request or response holds an e-mail address or a phone number."""
     def found(col: str) -> Column:
-        hit = F.col(col).rlike(EMAIL_PATTERN)
+        # An address needs an '@': the substring test is cheap, and the e-mail pattern,
+        # which retries its leading run from every position, only runs on texts that have one.
+        c = F.col(col)
+        hit = c.contains("@") & c.rlike(EMAIL_PATTERN)
         for p in PHONE_PATTERNS:
-            hit = hit | F.col(col).rlike(p)
+            hit = hit | c.rlike(p)
         return F.coalesce(hit, F.lit(False))
 
     # Texts are searched before copies are removed, so only two flags per row are shuffled.
