@@ -61,3 +61,16 @@ def test_moderation_order(spark):
     df = spark.createDataFrame([(3, 0, 5, 0), (0, 0, 0, 2), (1, 3, 3, 0)], "hate int, self_harm int, sexual int, violence int")
     got = [r["decision"] for r in inf.moderation_gate(df).collect()]
     assert got == ["hate", "allow", "self_harm"]
+
+
+def test_synthesized_records_cover_every_chunk(spark, small):
+    from vellum.plans import inference as plans
+
+    out = plans.synthesize_eval_set(spark, small)
+    chunks = plans.knowledge.chunk_documents(plans._kb_now(spark, small))
+    got = {(r["doc_uri"], r["chunk_index"]) for r in out.collect()}
+    assert got == {(r["doc_uri"], r["chunk_index"]) for r in chunks.collect()}
+    assert out.count() == len(got) and out.where("NOT valid").count() == 0
+    a = {(r["doc_uri"], r["chunk_index"]) for r in plans.synthesize_eval_set(spark, small, n=3).collect()}
+    b = {(r["doc_uri"], r["chunk_index"]) for r in plans.synthesize_eval_set(spark, small, n=3).collect()}
+    assert len(a) == 3 and a == b and a <= got

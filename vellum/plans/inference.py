@@ -368,11 +368,15 @@ def evaluate(spark: SparkSession, root: str, predict=None, judge=None) -> DataFr
     return judged.unionByName(code)
 
 
-def synthesize_eval_set(spark: SparkSession, root: str, model=None, n: int = 50) -> DataFrame:
-    """Generate n question-and-answer records, each from a knowledge-base chunk picked by hash order."""
+def synthesize_eval_set(spark: SparkSession, root: str, model=None, n: int | None = None) -> DataFrame:
+    """Generate a question-and-answer record from every current knowledge-base chunk.
+
+    With ``n``, only the first n chunks in hash order are used: a repeatable sample that
+    does not depend on partitioning.
+    """
     chunks = knowledge.chunk_documents(_kb_now(spark, root)).withColumn(
         "_h", F.md5(F.concat_ws("#", "doc_uri", F.col("chunk_index").cast("string"))))
-    picked = chunks.orderBy("_h").limit(n).withColumn("chunk_key", F.col("_h"))
+    picked = (chunks if n is None else chunks.orderBy("_h").limit(n)).withColumn("chunk_key", F.col("_h"))
     model = model or (lambda p: json.dumps({
         "question": "What does this say about " + " ".join(p.rsplit("Text:", 1)[-1].split()[:6]) + "?",
         "answer": " ".join(p.rsplit("Text:", 1)[-1].split()[:30])}))
