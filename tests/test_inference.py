@@ -74,3 +74,25 @@ def test_synthesized_records_cover_every_chunk(spark, small):
     a = {(r["doc_uri"], r["chunk_index"]) for r in plans.synthesize_eval_set(spark, small, n=3).collect()}
     b = {(r["doc_uri"], r["chunk_index"]) for r in plans.synthesize_eval_set(spark, small, n=3).collect()}
     assert len(a) == 3 and a == b and a <= got
+
+
+class Counting:
+    """Echoes the prompt's last word and counts calls in a file, so calls from any worker are seen."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self, prompt):
+        with open(self.path, "a") as f:
+            f.write("x\n")
+        return prompt.split()[-1]
+
+
+def test_each_chunk_is_summarized_once(spark, small, tmp_path):
+    from vellum.plans import inference as plans
+
+    calls = tmp_path / "calls.txt"
+    out = plans.summarize_long(spark, small, model=Counting(str(calls)), budget=64).collect()
+    assert out
+    chunks = sum(r["chunks"] for r in out)
+    assert len(calls.read_text().splitlines()) == chunks + len(out)

@@ -139,7 +139,9 @@ def summarize_long(spark: SparkSession, root: str, model=None, budget: int = 256
     sliced = counted.select("doc_uri", F.posexplode(equal_slices(F.col("content"), F.col("tokens"), budget))
                             .alias("part", "chunk"))
     keyed = sliced.withColumn("chunk_key", F.concat_ws("#", "doc_uri", F.col("part").cast("string")))
-    first = inf.batch_infer(keyed, "chunk_key", F.concat(F.lit("Text: "), F.col("chunk")), model=model)
+    # The chunk summaries feed both the final call and the output: they are written once, so
+    # each chunk is sent to the model once and the output shows the summaries actually used.
+    first = cut_lineage(inf.batch_infer(keyed, "chunk_key", F.concat(F.lit("Text: "), F.col("chunk")), model=model))
     parts = keyed.join(first.select(F.col("key").alias("chunk_key"), F.col("response").alias("summary")), "chunk_key")
     joined = parts.groupBy("doc_uri").agg(
         F.count(F.lit(1)).alias("chunks"),
@@ -346,8 +348,11 @@ def evaluate(spark: SparkSession, root: str, predict=None, judge=None) -> DataFr
 
     records = _records(spark, root)
     if predict is not None:
-        answers = inf.batch_infer(records, "record_id", F.concat(F.lit("Question: "), F.col("question")),
-                                  model=predict).select(F.col("key").alias("record_id"), F.col("response").alias("answer"))
+        # Predictions feed the judge and the code scorers: written once, so each record is
+        # predicted once and every scorer sees the same answer.
+        answers = cut_lineage(inf.batch_infer(records, "record_id", F.concat(F.lit("Question: "), F.col("question")),
+                                              model=predict)).select(F.col("key").alias("record_id"),
+                                                                     F.col("response").alias("answer"))
     else:
         traces = distinct_traces(_read(spark, root, "agent_traces")).select(
             F.col("trace_id").alias("source_id"), F.col("response").alias("answer"))
