@@ -96,3 +96,26 @@ def test_each_chunk_is_summarized_once(spark, small, tmp_path):
     assert out
     chunks = sum(r["chunks"] for r in out)
     assert len(calls.read_text().splitlines()) == chunks + len(out)
+
+
+class CountingPlanner(Counting):
+    """Counts calls in a file and plans like the local tool planner."""
+
+    def __call__(self, prompt):
+        with open(self.path, "a") as f:
+            f.write("x\n")
+        from vellum.models import ToolPlanner
+
+        return ToolPlanner()(prompt)
+
+
+def test_tool_loop_calls_the_model_once_per_round(spark, small, tmp_path):
+    from vellum.plans import inference as plans
+
+    calls = tmp_path / "calls.txt"
+    rows = plans.infer_with_tools(spark, small, model=CountingPlanner(str(calls))).collect()
+    assert rows
+    # Each model round adds one assistant message: a tool call (named after its tool) or the final answer.
+    replies = sum(1 for r in rows for m in r["messages"] if m["role"] == "assistant" and m["name"] is not None) \
+        + sum(1 for r in rows if r["finished"])
+    assert len(calls.read_text().splitlines()) == replies

@@ -260,7 +260,9 @@ def infer_with_tools(spark: SparkSession, root: str, model=None, tools=None, max
         open_ = state.where(~F.col("finished") & (F.col("steps") < max_steps))
         if open_.isEmpty():
             break
-        reply = inf.batch_infer(open_, "conv_id", F.to_json("messages"), model=model)
+        # The replies feed both the tool calls and the next state: written once per round, so
+        # each conversation gets one model call per round.
+        reply = cut_lineage(inf.batch_infer(open_, "conv_id", F.to_json("messages"), model=model))
         parsed = F.from_json("response", "struct<content:string,tool_call:struct<name:string,arguments:string>>")
         r = open_.join(reply.select(F.col("key").cast("bigint").alias("conv_id"), parsed.alias("r"), "error"),
                        "conv_id")
