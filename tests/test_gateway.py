@@ -87,3 +87,18 @@ def test_assign_parameters(spark):
     assert (out["x1"]["temperature"], out["x1"]["max_tokens"], out["x1"]["rule"]) == (0.2, 2000, "detailed")
     assert (out["x2"]["temperature"], out["x2"]["max_tokens"], out["x2"]["rule"]) == (0.0, 5, "override")
     assert out["x3"]["rule"] == "detailed"
+
+
+def test_filter_requests_by_status_and_lookback(spark, small):
+    import datetime as dt
+
+    from vellum.plans import gateway as plans
+    from vellum.sources.tables import read_table
+
+    rows = read_table(spark, small, "gateway_requests").collect()
+    as_of = max(r["request_time"] for r in rows)
+    want = sorted(r["request_id"] for r in rows
+                  if r["status_code"] == 429 and as_of - dt.timedelta(days=3) <= r["request_time"] <= as_of)
+    got = sorted(r["request_id"] for r in plans.filter_requests(spark, small, status=429, lookback="3 DAYS").collect())
+    assert got == want and want
+    assert plans.filter_requests(spark, small).count() == len(rows)

@@ -90,10 +90,10 @@ def traces_to_eval_records(traces: DataFrame, app_name: str, since) -> DataFrame
 
     One record per distinct question: the latest trace, then the largest trace_id, wins.
     """
-    t = distinct_traces(traces).where(
-        (F.col("app_name") == app_name) & (F.col("state") == "OK")
-        & (F.col("request_time") >= F.lit(since).cast("timestamp")))
-    t = t.select("trace_id", "request_time", "response", trace_question().alias("question")) \
+    # Filters run before copies are removed (copies are exact), so they reach the scan.
+    t = traces.where((F.col("app_name") == app_name) & (F.col("state") == "OK")
+                     & (F.col("request_time") >= F.lit(since).cast("timestamp")))
+    t = distinct_traces(t.select("trace_id", "request_time", "response", trace_question().alias("question"))) \
         .where(F.col("question").isNotNull() & F.col("response").isNotNull())
     best = F.max_by(F.struct("response", "trace_id", "request_time"), F.struct("request_time", "trace_id"))
     return t.groupBy("question").agg(best.alias("b")).select(

@@ -102,7 +102,7 @@ def index_percentile(df: DataFrame, by: str, value: str, q: float) -> DataFrame:
 
 def latency_summary(traces: DataFrame, q: float = 0.95) -> DataFrame:
     """Per application: requests, mean, p95 by index and by interpolation, maximum, mean tokens."""
-    ok = distinct_traces(traces).where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull())
+    ok = distinct_traces(traces.where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull()))
     tokens = F.col("input_tokens") + F.col("output_tokens")
     main = ok.groupBy("app_name").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -148,7 +148,7 @@ def tool_calls_per_trace(spans: DataFrame) -> DataFrame:
 
 def compare_variants(traces: DataFrame, spans: DataFrame, tag: str = "variant") -> DataFrame:
     """Per application and experiment arm (a tag, 'none' when absent): time and tool use."""
-    ok = distinct_traces(traces).where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull())
+    ok = distinct_traces(traces.where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull()))
     arm = F.coalesce(F.col("tags").getItem(tag), F.lit("none"))
     tools = F.coalesce(F.col("_tools"), F.lit(0))
     return (ok.select("trace_id", "app_name", arm.alias("arm"), "execution_duration_ms")
@@ -269,8 +269,10 @@ def retrieval_quality(spans: DataFrame, slow_ms: int = 500, weak: float = 0.3, r
 
 def search_traces(traces: DataFrame, since=None, until=None, state: str | None = None, app_name: str | None = None,
                   tag: tuple[str, str] | None = None, text: str | None = None, limit: int = 100) -> DataFrame:
-    """Traces matching every given filter, newest first, at most ``limit``."""
-    t = distinct_traces(traces)
+    """Traces matching every given filter, newest first, at most ``limit``.
+
+    The filters run before copies are removed (copies are exact), so they reach the scan.
+    """
     cond = F.lit(True)
     if since is not None:
         cond = cond & (F.col("request_time") >= F.lit(since).cast("timestamp"))
@@ -286,7 +288,7 @@ def search_traces(traces: DataFrame, since=None, until=None, state: str | None =
         needle = F.lower(F.lit(text))
         cond = cond & (F.coalesce(F.lower("request").contains(needle), F.lit(False))
                        | F.coalesce(F.lower("response").contains(needle), F.lit(False)))
-    return (t.where(cond)
+    return (distinct_traces(traces.where(cond))
             .orderBy(F.col("request_time").desc(), F.col("trace_id"))
             .limit(limit)
             .select("trace_id", "app_name", "request_time", "state", "execution_duration_ms", "request", "response"))
@@ -294,7 +296,7 @@ def search_traces(traces: DataFrame, since=None, until=None, state: str | None =
 
 def top_slowest_traces(traces: DataFrame, n: int = 5) -> DataFrame:
     """The n slowest completed traces, ranked 1..n."""
-    ok = distinct_traces(traces).where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull())
+    ok = distinct_traces(traces.where((F.col("state") == "OK") & F.col("execution_duration_ms").isNotNull()))
     order = [F.col("execution_duration_ms").desc(), F.col("trace_id")]
     top = ok.orderBy(*order).limit(n).select("trace_id", "app_name", "execution_duration_ms")
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -329,7 +331,7 @@ def score_latency(traces: DataFrame, limit: float = 3.0) -> DataFrame:
 
 def score_length(traces: DataFrame, lo: int = 20, hi: int = 150) -> DataFrame:
     """1 when the answer's word count lies in [lo, hi], else 0."""
-    t = distinct_traces(traces).where(F.col("response").isNotNull())
+    t = distinct_traces(traces.where(F.col("response").isNotNull()))
     words = word_count("response").cast("int")
     return t.select("trace_id", words.alias("words"),
                     F.when(words.between(lo, hi), 1).otherwise(0).cast("int").alias("score"))

@@ -81,9 +81,13 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 
-def filter_requests(spark: SparkSession, root: str, status: int | None = 200, as_of=None,
-                    lookback: str | None = "7 DAYS") -> DataFrame:
-    """Requests with one status inside a trailing range ending at ``as_of`` (default: newest request)."""
+def filter_requests(spark: SparkSession, root: str, status: int | None = None, as_of=None,
+                    lookback: str | None = None) -> DataFrame:
+    """Requests with one status (when given) inside a trailing range ending at ``as_of`` (when ``lookback`` is given).
+
+    ``as_of`` defaults to the newest request; for example ``status=200, lookback="7 DAYS"``
+    keeps last week's successful calls.
+    """
     log = _log(spark, root)
     if as_of is None and lookback is not None:
         as_of = latest_request_time(log)
@@ -91,10 +95,7 @@ def filter_requests(spark: SparkSession, root: str, status: int | None = 200, as
 
 
 FILTER_REQUESTS_SQL = """
-WITH b AS (SELECT max(request_time) AS as_of FROM gateway_requests)
-SELECT request_id, request_time, status_code, served_entity_id, requester, request, response
-FROM gateway_requests, b
-WHERE status_code = 200 AND request_time BETWEEN b.as_of - INTERVAL 7 DAY AND b.as_of
+SELECT request_id, request_time, status_code, served_entity_id, requester, request, response FROM gateway_requests
 """
 
 

@@ -211,14 +211,14 @@ FROM r, m
 """
 
 
-def search_traces(spark: SparkSession, root: str, state: str | None = "OK", limit: int = 100, **filters) -> DataFrame:
-    """Newest traces matching the given filters (default: completed traces)."""
+def search_traces(spark: SparkSession, root: str, state: str | None = None, limit: int = 100, **filters) -> DataFrame:
+    """Newest traces matching the given filters (since, until, state, app_name, tag, text), up to ``limit``."""
     return tr.search_traces(_traces(spark, root), state=state, limit=limit, **filters)
 
 
 SEARCH_TRACES_SQL = """
 SELECT trace_id, app_name, request_time, state, execution_duration_ms, request, response
-FROM (SELECT DISTINCT * FROM agent_traces) WHERE state = 'OK' ORDER BY request_time DESC, trace_id LIMIT 100
+FROM (SELECT DISTINCT ON (trace_id) * FROM agent_traces) ORDER BY request_time DESC, trace_id LIMIT 100
 """
 
 
