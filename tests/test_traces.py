@@ -79,3 +79,29 @@ def test_scores(spark):
     assert lat == {"a": 1.0, "b": 0.5, "c": 0.0, "d": None}
     length = {r["trace_id"]: (r["words"], r["score"]) for r in tr.score_length(t).collect()}
     assert length == {"a": (20, 1), "b": (19, 0), "c": (151, 0)}
+
+
+def test_search_filters_match_python(spark):
+    from pyspark.sql import functions as F
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0)
+    # Made-up traces: a copy of t1, a missing tag, a null response and mixed-case text.
+    rows = [
+        ("t1", "app", t0, "OK", '{"q": "Refund please"}', "Sure", {"user": "ann"}),
+        ("t1", "app", t0, "OK", '{"q": "Refund please"}', "Sure", {"user": "ann"}),
+        ("t2", "app", t0 + dt.timedelta(hours=1), "ERROR", '{"q": "login"}', None, {"user": "bob"}),
+        ("t3", "other", t0 + dt.timedelta(hours=2), "OK", '{"q": "x"}', "REFUND done", {}),
+        ("t4", "app", t0 + dt.timedelta(hours=3), "OK", '{"q": "y"}', "no", {"user": "ann"}),
+    ]
+    df = spark.createDataFrame(rows, "trace_id string, app_name string, request_time timestamp, state string, "
+                                     "request string, response string, tags map<string,string>") \
+        .withColumn("execution_duration_ms", F.lit(5).cast("bigint"))
+
+    def ids(**kw):
+        return [r["trace_id"] for r in tr.search_traces(df, **kw).collect()]
+
+    assert ids() == ["t4", "t3", "t2", "t1"]
+    assert ids(text="refund") == ["t3", "t1"]
+    assert ids(tag=("user", "ann"), state="OK") == ["t4", "t1"]
+    assert ids(since=t0 + dt.timedelta(hours=1), until=t0 + dt.timedelta(hours=3)) == ["t3", "t2"]
+    assert ids(app_name="app", limit=2) == ["t4", "t2"]
