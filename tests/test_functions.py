@@ -37,3 +37,57 @@ def test_python_function_from_sql(spark, small):
     for r in got:
         assert r["w"] == (None if r["text"] is None else first_word(r["text"]))
     assert all(r["g"] is None or r["g"].startswith(f"{r['doc_id']}:") for r in got)
+
+
+def test_request_and_result_helpers(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from vellum.functions.payloads import build_request, first_result_url
+
+    df = spark.createDataFrame([([("user", "hi")],)], "m array<struct<role:string,content:string>>")
+    body = json.loads(df.select(build_request(F.col("m"), "Be brief.", {"max_tokens": 50})).first()[0])
+    assert body == {"messages": [{"role": "system", "content": "Be brief."}, {"role": "user", "content": "hi"}],
+                    "max_tokens": 50}
+    # Made-up stored search responses: a hit, no results, and a failed call.
+    stored = spark.createDataFrame([('{200, {"results": [{"url": "https://a.example/x"}, {"url": "b"}]}}',),
+                                    ('{200, {"results": []}}',), ("{500, error}",), (None,)], "s string")
+    assert [r[0] for r in stored.select(first_result_url("s")).collect()] == ["https://a.example/x", "", None, None]
+
+
+def test_best_hit_keyphrases(spark):
+    from pyspark.sql import functions as F
+
+    from vellum.operators.retrieval import best_hit_keyphrases
+
+    rows = [
+        ([(0.5, ["a", "b"]), (0.9, ["c"]), (0.9, ["d"])],),
+        ([(0.0, ["x"]), (None, ["y"])],),
+        ([],),
+    ]
+    df = spark.createDataFrame(rows, "hits array<struct<score:double,keyphrases:array<string>>>")
+    assert [r[0] for r in df.select(best_hit_keyphrases(F.col("hits"))).collect()] == ["c", None, None]
+
+
+def test_build_and_merge_eval_records(spark):
+    import hashlib
+    import json
+
+    from vellum.operators.evaluation import build_eval_set
+
+    df = spark.createDataFrame([("How do refunds work?", "Within 30 days.", "be kind")], "q string, a string, g string")
+    r = build_eval_set(df, ["q"], expectations={"expected_response": "a", "guidelines": "g"}).first()
+    assert r["record_id"] == hashlib.sha256(json.dumps({"q": "How do refunds work?"},
+                                                       separators=(",", ":")).encode()).hexdigest()
+    assert r["inputs"] == {"q": "How do refunds work?"} and r["outputs"] is None
+    assert r["expectations"]["expected_response"] == "Within 30 days." and r["expectations"]["expected_facts"] is None
+
+
+def test_top_n(spark):
+    from pyspark.sql import functions as F
+
+    from vellum.functions.rows import top_n
+
+    df = spark.range(1000).withColumn("v", (F.col("id") * 7919) % 1000)
+    assert [r["v"] for r in top_n(df, [F.col("v").desc()], 3).collect()] == [999, 998, 997]

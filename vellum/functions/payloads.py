@@ -62,3 +62,35 @@ def last_user_content(messages: Column) -> Column:
 def first_message(response: Column) -> Column:
     """The message of the first choice of a parsed response."""
     return F.try_element_at(response["choices"], F.lit(1))["message"]
+
+
+def build_request(messages: Column, system: str | Column | None = None,
+                  params: dict[str, object] | None = None) -> Column:
+    """Chat request JSON: the system message first (when given), then ``messages``, then settings.
+
+    ``messages`` is an array of (role, content) structs with string contents (use
+    :func:`image_part` for an image-URL part). ``params`` are literal settings such as
+    max_tokens and temperature.
+    """
+    msgs = messages
+    if system is not None:
+        sys_text = F.lit(system) if isinstance(system, str) else system
+        first = F.array(F.struct(F.lit("system").alias("role"), sys_text.alias("content")))
+        msgs = F.concat(first, messages)
+    fields = [msgs.alias("messages")] + [F.lit(v).alias(k) for k, v in (params or {}).items()]
+    return F.to_json(F.struct(*fields))
+
+
+def image_part(url: str | Column) -> Column:
+    """An image-URL content part of a chat message."""
+    u = F.lit(url) if isinstance(url, str) else url
+    return F.to_json(F.struct(F.lit("image_url").alias("type"), F.struct(u.alias("url")).alias("image_url")))
+
+
+def first_result_url(stored: str | Column) -> Column:
+    """URL of the first search result in a stored ``{200, {...}}`` response body.
+
+    Null when the body is not a stored status-200 response; empty when it has no result URL.
+    """
+    body = F.regexp_extract(_c(stored), r"\{200,\s*(\{.*\})\}", 1)
+    return F.when(body != "", F.coalesce(F.get_json_object(body, "$.results[0].url"), F.lit("")))

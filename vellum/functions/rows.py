@@ -42,3 +42,12 @@ def pick_per(df: DataFrame, keys: list[str], by: list[str], latest: bool = True)
     order = F.struct(*[F.col(c) for c in by])
     pick = F.max_by(row, order) if latest else F.min_by(row, order)
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+
+
+def top_n(df: DataFrame, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a bounded report such as the five slowest requests).
+
+    Spark plans an ordered limit as a per-partition top-n followed by one merge of at most
+    n rows per partition, so no task sorts the whole table.
+    """
+    return df.orderBy(*order).limit(n)

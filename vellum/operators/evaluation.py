@@ -80,6 +80,37 @@ def dataset_composition(merged: DataFrame) -> DataFrame:
     return long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("records"))
 
 
+def merge_records(dataset: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert flat records into a flat dataset by record_id; the newer version's fields win.
+
+    Both sides have the columns of :func:`merge_flat_records`; a record's newest non-null
+    value of each expectation field is kept, so merging the same records again changes nothing.
+    """
+    return merge_flat_records(dataset.unionByName(new))
+
+
+#: Expectation fields of an evaluation record and their types.
+EXPECTATION_FIELDS = {"expected_response": "string", "expected_facts": "array<string>", "guidelines": "string"}
+
+
+def build_eval_set(df: DataFrame, inputs: Sequence[str], outputs: str | None = None,
+                   expectations: dict[str, str] | None = None) -> DataFrame:
+    """Reshape flat columns into evaluation records.
+
+    ``inputs`` columns become the ``inputs`` map (values as text) and the record id is the
+    SHA-256 of that map as JSON; ``outputs`` names an optional answer column; ``expectations``
+    maps expectation fields (expected_response, expected_facts, guidelines) to columns.
+    """
+    pairs = [x for name in inputs for x in (F.lit(name), F.col(name).cast("string"))]
+    inputs_map = F.create_map(*pairs)
+    chosen = expectations or {}
+    exp = F.struct(*[(F.col(chosen[f]) if f in chosen else F.lit(None)).cast(t).alias(f)
+                     for f, t in EXPECTATION_FIELDS.items()])
+    out = F.col(outputs).cast("string") if outputs else F.lit(None).cast("string")
+    return df.select(F.sha2(F.to_json(inputs_map), 256).alias("record_id"), inputs_map.alias("inputs"),
+                     out.alias("outputs"), exp.alias("expectations"))
+
+
 def question_record_id(question: Column) -> Column:
     """Record id of a question-only input: SHA-256 of the inputs map as JSON."""
     return F.sha2(F.to_json(F.create_map(F.lit("question"), question)), 256)

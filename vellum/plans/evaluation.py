@@ -90,7 +90,7 @@ def traces_to_eval_set(spark: SparkSession, root: str, app_name: str = "support-
     new = ev.traces_to_eval_records(traces, app_name, since)
     dataset = scratch_path(spark, "eval_dataset")
     existing = _merged(spark, root)
-    merged = ev.merge_flat_records(existing.unionByName(ev.eval_records_as_flat(new, f"traces.{app_name}")))
+    merged = ev.merge_records(existing, ev.eval_records_as_flat(new, f"traces.{app_name}"))
     merged.write.mode("overwrite").parquet(dataset)
     return new
 
