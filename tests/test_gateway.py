@@ -102,3 +102,19 @@ def test_filter_requests_by_status_and_lookback(spark, small):
     got = sorted(r["request_id"] for r in plans.filter_requests(spark, small, status=429, lookback="3 DAYS").collect())
     assert got == want and want
     assert plans.filter_requests(spark, small).count() == len(rows)
+
+
+def test_ingests_repeat_no_rows_when_rerun(spark, small, tmp_path):
+    from vellum.plans import gateway as gplans
+    from vellum.plans import traces as tplans
+
+    out = str(tmp_path / "gateway")
+    first = gplans.ingest_gateway_log(spark, small, out).count()
+    again = gplans.ingest_gateway_log(spark, small, out)
+    assert again.count() == first == again.select("request_id").distinct().count()
+    out = str(tmp_path / "traces")
+    first = tplans.ingest_traces(spark, small, out).count()
+    again = tplans.ingest_traces(spark, small, out)
+    assert again.count() == first == again.select("trace_id").distinct().count()
+    spans = spark.read.parquet(out + "/spans")
+    assert spans.count() == spans.select("span_id").distinct().count()

@@ -35,8 +35,11 @@ def compared_runs(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def write_merged_records(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Merge record versions and write the current dataset table; rewriting it gives the same table."""
-    _merged(spark, root).write.mode("overwrite").parquet(out)
+    """Merge record versions and write the current dataset table to a new folder ``out``.
+
+    Merging is idempotent: merging the written table again gives the same table.
+    """
+    _merged(spark, root).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -91,7 +94,7 @@ def traces_to_eval_set(spark: SparkSession, root: str, app_name: str = "support-
     dataset = scratch_path(spark, "eval_dataset")
     existing = _merged(spark, root)
     merged = ev.merge_records(existing, ev.eval_records_as_flat(new, f"traces.{app_name}"))
-    merged.write.mode("overwrite").parquet(dataset)
+    merged.write.mode("errorifexists").parquet(dataset)
     return new
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import gateway
 from vellum.session import ensure_utc, scratch_path
+from vellum.sources.sinks import append_new
 from vellum.sources.tables import read_table
 
 
@@ -24,17 +25,16 @@ def ingest_gateway_log(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Load the raw log, drop copies, check requests, and write clean and quarantined rows in one pass.
 
     Rows land under ``out/outcome=clean`` and ``out/outcome=quarantine``, each partitioned
-    by request_date. Dynamic partition overwrite makes a rerun over the same input (or
-    after a stop) replace the same partitions, so no row is ever repeated.
+    by request_date. Only requests not yet stored under ``out`` are appended, so a rerun over
+    the same input, or a restart after a stop, repeats no row and rewrites nothing.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     checked = gateway.check_requests(gateway.distinct_requests(_log(spark, root)))
     staged = gateway.clean_requests(checked, keep_rejected=True)
     staged = staged.withColumn("outcome", F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine"))
     # Rebalance on the partition columns: adaptive execution packs small dates into few
     # files and splits a heavy date over several tasks.
-    (staged.hint("rebalance", "outcome", "request_date")
-     .write.mode("overwrite").partitionBy("outcome", "request_date").parquet(out))
+    append_new(staged.hint("rebalance", "outcome", "request_date"), out, ["request_id"],
+               partition_by=("outcome", "request_date"))
     return spark.read.parquet(f"{out}/outcome=clean").drop("quarantine_reason")
 
 

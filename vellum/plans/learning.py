@@ -29,7 +29,7 @@ def report_metrics(predictions: DataFrame, label: str, report_dir: str) -> DataF
     the caller read the same scored rows instead of scoring the test set twice.
     """
     scored = cut_lineage(predictions)
-    ml.classification_metrics(scored, label).write.mode("overwrite").parquet(f"{report_dir}/metrics")
+    ml.classification_metrics(scored, label).write.mode("errorifexists").parquet(f"{report_dir}/metrics")
     return scored
 
 
@@ -76,7 +76,7 @@ def document_quality_classifier(spark: SparkSession, root: str, model_dir: str |
     """
     model_dir = model_dir or scratch_path(spark, "quality_model")
     model, data = fit_quality_model(spark, root)
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     scored = _binary(model.transform(data.where(F.col("split") == "test")), inclusive=True)
     scored = scored.select("doc_id", F.col("quality").cast("int"), "prediction", "probability")
     return report_metrics(scored, "quality", model_dir)
@@ -159,7 +159,7 @@ def score_saved_model(spark: SparkSession, root: str, model_dir: str | None = No
     """Fit the quality pipeline, save it, load it back and score every unlabelled document with the copy."""
     model, _ = fit_quality_model(spark, root)
     path = model_dir or scratch_path(spark, "quality_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     unlabelled = ml.text_features(docs.join(read_table(spark, root, "labels").select("doc_id"), "doc_id", "left_anti"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import traces as tr
 from vellum.session import ensure_utc, scratch_path
+from vellum.sources.sinks import append_new
 from vellum.sources.tables import read_table
 
 
@@ -23,17 +24,18 @@ def _spans(spark: SparkSession, root: str) -> DataFrame:
 def ingest_traces(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write curated traces, good spans and quarantined spans under ``out``; return the trace table.
 
-    Each table is written whole with overwrite, so a rerun after a stop replaces it and
-    repeats no rows; the span check result is written once and read back for the rest.
+    Each table gets only the rows whose key it does not hold yet, so a rerun, or a restart
+    after a stop, repeats no row and rewrites nothing. The span check result is written once
+    and read back for the rest.
     """
     traces = _traces(spark, root)
     checked_path = f"{out}/checked_spans"
-    tr.check_spans(traces, _spans(spark, root)).write.mode("overwrite").parquet(checked_path)
+    append_new(tr.check_spans(traces, _spans(spark, root)), checked_path, ["span_id"])
     checked = spark.read.parquet(checked_path)
-    checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason") \
-        .write.mode("overwrite").parquet(f"{out}/spans")
-    checked.where(F.col("quarantine_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    tr.curate_traces(traces, checked).write.mode("overwrite").parquet(f"{out}/traces")
+    append_new(checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"), f"{out}/spans",
+               ["span_id"])
+    append_new(checked.where(F.col("quarantine_reason").isNotNull()), f"{out}/quarantine", ["span_id"])
+    append_new(tr.curate_traces(traces, checked), f"{out}/traces", ["trace_id"])
     return spark.read.parquet(f"{out}/traces")
 
 

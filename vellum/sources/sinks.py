@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,3 +50,22 @@ def write_version(df: DataFrame, base: str, version: int) -> str:
 def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
     """Read back one version written by :func:`write_version`."""
     return spark.read.parquet(f"{base.rstrip('/')}/version={int(version)}")
+
+
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows of ``df`` whose key is not yet stored under ``path``.
+
+    Nothing stored is rewritten or removed: a rerun over the same input, or a restart after a
+    stop, appends only the rows still missing, so no row is ever repeated.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.parquet(path).select(*key)
+        df = df.join(stored, key, "left_anti")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
