@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,12 +67,20 @@ def alert_writer(sink: str):
     """``foreachBatch`` function appending new alerts to ``sink/batch=<id>``.
 
     Alerts already present in earlier batches are skipped with an anti-join on
-    (trace_id, alert), so a trace exported again days later raises nothing new. Each batch
-    overwrites its own folder, so replaying a batch after a failure writes it once.
+    (trace_id, alert), so a trace exported again days later raises nothing new. A batch whose
+    folder already holds committed output is not written again, so replaying a batch after a
+    failure writes it once and nothing stored is rewritten.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        target = f"{sink}/batch={batch_id}"
+        try:
+            spark.read.parquet(target)
+            return
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
         alerts = trace_alerts(batch.dropDuplicates(["trace_id"])).dropDuplicates(["trace_id", "alert"])
         try:
             seen = spark.read.parquet(sink).where(F.col("batch") < batch_id).select("trace_id", "alert")
@@ -79,7 +88,7 @@ def alert_writer(sink: str):
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "Unable to infer schema" not in str(err):
                 raise
-        alerts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        alerts.write.mode("append").parquet(target)
 
     return write
 
