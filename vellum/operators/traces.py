@@ -179,17 +179,19 @@ def slowest_span(spans: DataFrame, leaves_only: bool = True) -> DataFrame:
         "trace_id", "b.span_id", "b.name", "b.span_type", F.col("b.duration_ms").cast("bigint").alias("duration_ms"))
 
 
-def span_tree(spans: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def span_tree(spans: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Depth, path of names from the root, sibling order and share of root time, per reachable span.
 
     The tree is walked one level per step: each step joins the spans to the frontier of the
-    previous level on (trace_id, parent). The number of steps is the deepest tree's depth;
-    lineage is cut with ``checkpoint`` every ``checkpoint_every`` levels.
+    previous level on (trace_id, parent). The number of steps is the deepest tree's depth.
+    The de-duplicated spans are written once, and each level is written to the checkpoint
+    folder as it is found (every ``checkpoint_every`` levels), so a step reads the previous
+    level instead of recomputing every level before it.
     """
     s = distinct_spans(spans).select("trace_id", "span_id", "parent_span_id", "name", "start_time_ms",
                                      "end_time_ms")
     sib = Window.partitionBy("trace_id", "parent_span_id").orderBy("start_time_ms", "span_id")
-    s = s.withColumn("sibling_order", F.row_number().over(sib).cast("int"))
+    s = cut_lineage(s.withColumn("sibling_order", F.row_number().over(sib).cast("int")))
     level = s.where(F.col("parent_span_id").isNull()).select(
         "trace_id", "span_id", "sibling_order", "start_time_ms", "end_time_ms",
         F.lit(0).alias("depth"), F.array("name").alias("path"),
