@@ -17,16 +17,19 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def catalog_table(df: DataFrame, name: str, mode: str = "reuse") -> DataFrame:
-    """Create, overwrite or reuse a named catalog table and return it.
+    """Create or reuse a named catalog table, or append to it, and return it.
 
-    ``mode`` is ``reuse`` (create only when missing), ``overwrite`` or ``append``.
+    ``mode`` is ``reuse`` (create only when missing) or ``append``. Existing tables are never
+    replaced; write a new table name or version instead.
     """
     spark = df.sparkSession
     if mode == "reuse":
         if not spark.catalog.tableExists(name):
             df.write.saveAsTable(name)
+    elif mode == "append":
+        df.write.mode("append").saveAsTable(name)
     else:
-        df.write.mode(mode).saveAsTable(name)
+        raise ValueError(f"mode must be 'reuse' or 'append', not {mode!r}")
     return spark.table(name)
 
 
