@@ -113,3 +113,23 @@ def test_saturation_example(spark):
                                   ("f", 1, 100.0), ("f", 2, 200.0)], "endpoint_name string, concurrency int, tokens_per_s double")
     got = {r[0]: r[1] for r in load_tests.saturation_point(prof).collect()}
     assert got == {"e": 4, "f": None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chunk_kb_documents_matches_python(spark, data_dir, folder):
+    from vellum.plans import content
+
+    root = f"{data_dir}/{folder}"
+    rows = {(r["doc_uri"], r["version"]): r for r in read_table(spark, root, "kb_revisions").collect()}
+    newest = max(v for _, v in rows)
+    latest = {}
+    for (uri, v), r in rows.items():
+        if v <= newest and (uri not in latest or v > latest[uri]["version"]):
+            latest[uri] = r
+    want = {}
+    for uri, r in latest.items():
+        if not r["is_deleted"] and r["content"]:
+            for i, c in enumerate(py_pack(r["content"])):
+                want[(uri, i)] = c
+    got = {(r["doc_uri"], r["chunk_index"]): r["chunk"] for r in content.chunk_kb_documents(spark, root).collect()}
+    assert got == want and want
