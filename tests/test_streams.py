@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer over the whole table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from vellum.operators import responses, traces
@@ -11,23 +12,28 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_requests_per_minute_stream(spark, small):
-    log = read_table(spark, small, "gateway_requests")
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+def test_requests_per_minute_stream(spark, folder):
+    log = read_table(spark, folder, "gateway_requests")
     on_time = log.where(F.col("logged_at") <= F.col("request_time") + F.expr("INTERVAL 10 MINUTES"))
     batch = on_time.groupBy(F.date_trunc("minute", "request_time").alias("minute")).agg(
         F.count_distinct("request_id").alias("requests"))
-    assert same(streams.stream_requests_per_minute(spark, small), batch)
+    assert same(streams.stream_requests_per_minute(spark, folder), batch)
 
 
-def test_trace_alert_stream(spark, small):
-    batch = traces.trace_alerts(traces.distinct_traces(read_table(spark, small, "agent_traces")))
-    assert same(streams.stream_trace_alerts(spark, small), batch)
+def test_trace_alert_stream(spark, folder):
+    batch = traces.trace_alerts(traces.distinct_traces(read_table(spark, folder, "agent_traces")))
+    assert same(streams.stream_trace_alerts(spark, folder), batch)
 
 
-def test_assemble_stream(spark, small):
-    ev = read_table(spark, small, "response_deltas")
+def test_assemble_stream(spark, folder):
+    ev = read_table(spark, folder, "response_deltas")
     batch = responses.assemble_responses(ev.where(F.col("received_at") <= F.col("ts") + F.expr("INTERVAL 10 MINUTES")))
-    assert same(streams.stream_assemble_responses(spark, small), batch)
+    assert same(streams.stream_assemble_responses(spark, folder), batch)
 
 
 def test_replay_keeps_rows_in_arrival_order(spark, small, tmp_path):
