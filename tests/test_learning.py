@@ -49,3 +49,26 @@ def test_metrics_by_hand(spark):
 def test_tuning_marks_one_best(spark, small):
     rows = learning.tune_tree_classifier(spark, small, grid=[(2, 10), (5, 20)]).collect()
     assert sum(r["best"] for r in rows) == 1
+
+
+def test_classifiers_on_odd_tables(spark, data_dir, tmp_path):
+    root = data_dir + "/odd"
+    test_docs = {r["doc_id"] for r in learning.train_test_split(spark, root).where("split = 'test'").collect()}
+    q = learning.document_quality_classifier(spark, root, model_dir=str(tmp_path / "quality"))
+    rows = q.collect()
+    assert {r["doc_id"] for r in rows} == test_docs
+    assert all((r["prediction"] == 1) == (r["probability"] >= 0.5) for r in rows)
+    metrics = {(r["metric"], r["class"]) for r in spark.read.parquet(str(tmp_path / "quality/metrics")).collect()}
+    assert ("accuracy", None) in metrics and ("weighted_f1", None) in metrics
+    t = learning.toxicity_tree_classifier(spark, root, report_dir=str(tmp_path / "toxic")).collect()
+    assert {r["doc_id"] for r in t} == test_docs
+    assert all((r["prediction"] == 1) == (r["probability"] > 0.5) for r in t)
+    v = learning.embedding_forest_classifier(spark, root, report_dir=str(tmp_path / "forest")).collect()
+    labels = {r["label"] for r in read_embeddings(spark, root) if r["label"] is not None}
+    assert v and all(r["prediction"] in labels and 0 <= r["probability"] <= 1 for r in v)
+
+
+def read_embeddings(spark, root):
+    from vellum.sources.tables import read_table
+
+    return read_table(spark, root, "embeddings").collect()
