@@ -118,3 +118,11 @@ def test_ingests_repeat_no_rows_when_rerun(spark, small, tmp_path):
     assert again.count() == first == again.select("trace_id").distinct().count()
     spans = spark.read.parquet(out + "/spans")
     assert spans.count() == spans.select("span_id").distinct().count()
+
+
+def test_requester_key_strips_unicode_white_space(spark):
+    # Made-up requesters with tabs, a no-break space and mixed case.
+    rows = [(" Ann@Example.com\t",), ("\u00a0ann@example.com\u2003",), ("svc-Batch ",), (None,), ("a b",)]
+    df = spark.createDataFrame(rows, "requester string")
+    got = [r[0] for r in df.select(gateway.requester_key()).collect()]
+    assert got == ["ann@example.com", "ann@example.com", "svc-batch", None, "a b"]
