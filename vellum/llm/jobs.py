@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import mixing, near_copies, quality, sharding, token_files
+from vellum.llm import decontamination, mixing, near_copies, quality, sharding, token_files, toxicity
 from vellum.session import scratch_path
 from vellum.sources.tables import read_table
 
@@ -19,16 +19,21 @@ def mixture_plan(spark: SparkSession, root: str) -> DataFrame:
                           (F.col("size") * F.col("copies")).alias("taken"), "rate", "copies")
 
 
-def token_file_digest(spark: SparkSession, root: str, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
-    """Encode all documents into token files, read every one back through the index and digest its ids."""
+def digest_token_files(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    """Encode ``docs`` into token files, read every document back through the index and digest its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer, end_id, path)
+    token_files.write_token_files(docs, tokenizer, end_id, path)
     keys = spark.read.parquet(f"{path}/documents").select("doc_id", "nth")
     return token_files.read_documents(spark, path, keys).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "nth")
 
 
+def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Position and digest of every document in the token files of the whole corpus."""
+    return digest_token_files(spark, read_table(spark, root, "documents"))
+
+
 def quality_ledger(spark: SparkSession, root: str, policy: str = "web/1") -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality.rule_ledger(read_table(spark, root, "documents"))
@@ -49,3 +54,18 @@ def shard_placement(spark: SparkSession, root: str, shards: int = 16) -> DataFra
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.jaccard_groups(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def contaminations(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in every document."""
+    return decontamination.contaminated_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out fifth of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    labels = read_table(spark, root, "labels").where("toxic is not null").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_segments(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")

@@ -22,7 +22,7 @@ from vellum.session import cut_lineage
 BROADCAST_SOURCES = 100_000
 
 #: About as many documents of a source are ordered together to spread their draws.
-CELL_ROWS = 20_000
+CELL_ROWS = 2_000
 
 
 def n_words(text: Column) -> Column:

@@ -239,9 +239,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id`` of each document.
+    """``doc_id, text_hash, n_shingles, component, component_id`` of each document.
 
-    ``component_id`` is the smallest id that links reach, the document's own included.
+    ``component`` numbers the groups and is null for documents without shingles. ``component_id`` is
+    the smallest id that links reach, the document's own included.
     """
     prints = stored(shingle_classes(docs, width), "shingle-prints")
     same = ["n_shingles", "print_a", "print_b"]
@@ -269,7 +270,26 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("low_id").alias("component_id"))
-    by_class = placed.join(lowest, "component").select(*same, "component_id")
+    by_class = placed.join(lowest, "component").select(*same, "component", "component_id")
     return (prints.join(by_class, same, "left")
-            .select("doc_id", "text_hash", "n_shingles",
+            .select("doc_id", "text_hash", "n_shingles", "component",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Documents without words are in no group and stay. Of rows that repeat both id and text one stays.
+    """
+    groups = stored(jaccard_groups(docs, width, percent), "near-copy-groups")
+    rows = groups.where("component is not null").groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("times"))
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "times")).alias("one")).select("one.*")
+    lone = groups.where("component is null").select("doc_id", "text_hash", F.lit(1).cast("long").alias("times")).distinct()
+    stay = stored(first.unionAll(lone), "near-copy-survivors")
+    chosen = broadcast_if_small(stay.select(F.col("doc_id").alias("stay_id"), F.col("text_hash").alias("stay_hash"), "times"))
+    kept = (docs.select(F.struct("*").alias("doc"))
+            .join(chosen, F.col("doc.doc_id").eqNullSafe(F.col("stay_id")) & (F.xxhash64("doc.text") == F.col("stay_hash"))))
+    if stay.where("times > 1").isEmpty():
+        return kept.select("doc.*")
+    repeated = kept.where("times > 1").dropDuplicates(["stay_id", "stay_hash"])
+    return kept.where("times = 1").unionAll(repeated).select("doc.*")

@@ -31,6 +31,8 @@ _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[65:91] = _BYTE_CODE[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII characters other than letters and digits.
+_IS_SIGN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,10 +99,13 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.nd
     return mix(hashes)
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of every text; ``lower`` folds A-Z to a-z first."""
+def hash_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """Hash every word of every text; ``lower`` folds A-Z to a-z first.
+
+    With ``bare``, ASCII punctuation and symbols separate words like white space does.
+    """
     data, at = text_bytes(texts)
-    word = ~_IS_SPACE[data]
+    word = ~(_IS_SIGN if bare else _IS_SPACE)[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
