@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vellum.llm.words import hash_words, mix, windows
+from vellum.llm.words import hash_words, mix, slices, windows
 
 #: Items compared at once; bounds what is sent to every task.
 BLOCK_ITEMS = 20_000
@@ -160,18 +161,14 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def matcher(items: Items):
         def run(batches):
-            for whole in batches:
-                for i in range(0, whole.num_rows, 512):
-                    batch = whole.slice(i, 512)
-                    text, item, start, far = items.find(batch.column("text")).T
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(text)), pa.array([items.ids[k] for k in item], whole_type),
-                         pa.array(np.maximum(start, 0)), pa.array(items.length[item]), pa.array(far)], names=schema.names)
+            for batch in slices(batches):
+                text, item, start, far = items.find(batch.column("text")).T
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(text)), pa.array([items.ids[k] for k in item], item_type),
+                     pa.array(np.maximum(start, 0)), pa.array(items.length[item]), pa.array(far)], names=schema.names)
         return run
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    whole_type = to_arrow_type(schema["item_id"].dataType)
+    item_type = to_arrow_type(schema["item_id"].dataType)
     found = None
     for items in _blocks(benchmark):
         part = docs.select("doc_id", "text").mapInArrow(matcher(items), schema)
@@ -183,12 +180,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     def cleaner(items: Items):
         def run(batches):
-            for whole in batches:
-                for i in range(0, whole.num_rows, 512):
-                    batch = whole.slice(i, 512)
-                    keep = np.ones(batch.num_rows, bool)
-                    keep[items.find(batch.column("text"))[:, 0]] = False
-                    yield batch.select(["doc"]).filter(pa.array(keep))
+            for batch in slices(batches):
+                keep = np.ones(batch.num_rows, bool)
+                keep[items.find(batch.column("text"))[:, 0]] = False
+                yield batch.select(["doc"]).filter(pa.array(keep))
         return run
 
     for items in _blocks(benchmark):

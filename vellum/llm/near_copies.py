@@ -23,29 +23,18 @@ and links with nothing. Rows that repeat an id are separate documents. An empty
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.tables import broadcast_if_small, components, stored
-from vellum.llm.words import mix, shingle_sets
+from vellum.llm.words import mix, shingle_sets, slices
 
 #: Length of the sketches that routes and bitmaps are made from.
 SKETCH = 48
 #: Bits of a bitmap, and children per node of a signature tree.
 BITS, FANOUT = 4096, 8
-#: Fewest texts shingled at once; bounds the memory of a task.
-_ROWS = 512
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, _ROWS):
-            yield batch.slice(i, _ROWS)
-
 
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
@@ -57,7 +46,7 @@ def shingle_classes(docs: DataFrame, width: int = 5) -> DataFrame:
     Equal ``n_shingles``, ``print_a`` and ``print_b`` mean equal sets.
     """
     def run(batches):
-        for batch in _slices(batches):
+        for batch in slices(batches):
             values, at = shingle_sets(batch.column("text"), width)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(v, dtype=np.uint64)]) for v in (values, mix(values ^ np.uint64(0x5DEECE66D)))]
             size = np.diff(at)
@@ -77,7 +66,7 @@ def shingle_classes(docs: DataFrame, width: int = 5) -> DataFrame:
 def _routes(nodes: DataFrame) -> DataFrame:
     """``route, node, copies`` for each pair of neighbours in a class' sketch."""
     def run(batches):
-        for batch in _slices(batches):
+        for batch in batches:
             lists = batch.column("sketch")
             at = lists.offsets.to_numpy()
             values = lists.values.to_numpy().view(np.uint64)[at[0]: at[-1]]
@@ -101,7 +90,7 @@ def _meetings(routes: DataFrame) -> DataFrame:
 def _marks(texts: DataFrame, width: int) -> DataFrame:
     """``node, n_shingles, bitmap`` of each class: every shingle sets one of :data:`BITS` bits."""
     def run(batches):
-        for batch in _slices(batches):
+        for batch in slices(batches):
             values, at = shingle_sets(batch.column("text"), width)
             n = batch.num_rows
             bits = np.zeros(n * BITS, bool)
@@ -219,7 +208,7 @@ def _possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole texts are similar."""
     def run(batches):
-        for batch in _slices(batches):
+        for batch in slices(batches, "text_a"):
             # Neighbouring rows often have the same text on one side; it is shingled once.
             sets = []
             for side in ("text_a", "text_b"):

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vellum.llm.words import hash_spans, hash_words, windows
+from vellum.llm.words import hash_spans, hash_words, slices, windows
 
 #: Measurements of a document, all counts.
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_upper")
@@ -104,14 +104,10 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for i in range(0, whole.num_rows, 512):
-            batch = whole.slice(i, 512)
-            found = measure(batch.column("text"))
-            rest = [batch.column(j) for j in range(batch.num_columns - 1)]
-            names = [f.name for f in batch.schema][:-1]
-            yield pa.RecordBatch.from_arrays(rest + [pa.array(found[m].astype(np.int64)) for m in MEASURES],
-                                             names=names + list(MEASURES))
+    for batch in slices(batches):
+        found = measure(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)],
+                                         names=[batch.schema[0].name, *MEASURES])
 
 
 def _with_measures(first: StructField) -> StructType:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from vellum.llm.words import hash_spans, mix, text_bytes
+from vellum.llm.words import hash_spans, mix, slices, text_bytes
 
 #: Keys per block of the index.
 BLOCK_KEYS = 50_000
-_SLOTS = 1 << 21
+_SLOTS, _KEPT_IDS = 1 << 22, 1 << 24
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
 
@@ -56,8 +57,8 @@ class PieceEncoder:
     def _clear(self) -> None:
         self.keys = np.zeros(_SLOTS, np.uint64)
         self.where = np.zeros(_SLOTS, np.int32)
-        self.length = np.zeros(_SLOTS, np.int32)
-        self.ids = np.zeros(1 << 22, self.dtype)
+        self.length = np.zeros(_SLOTS, np.uint16)
+        self.ids = np.zeros(_KEPT_IDS, self.dtype)
         self.used = 0
 
     @staticmethod
@@ -93,28 +94,28 @@ class PieceEncoder:
         slot = (keys >> np.uint64(20)).astype(np.int64) % _SLOTS
         where, length = self.where[slot].astype(np.int64), self.length[slot].astype(np.int64)
         missing = np.flatnonzero(self.keys[slot] != keys)
-        extra = np.empty(0, self.dtype)
+        ids = self.ids
         if len(missing):
             new, first, again = np.unique(keys[missing], return_index=True, return_inverse=True)
             raw = data.tobytes()
             pieces = [raw[i:j].decode("utf-8") for i, j in zip(start[missing[first]].tolist(), end[missing[first]].tolist())]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            extra = np.fromiter((i for ids in found for i in ids), self.dtype, int(sizes.sum()))
-            begins = np.cumsum(sizes) - sizes
-            # New ids stand behind the kept ones while this batch is put together.
-            where[missing], length[missing] = self.used + begins[again], sizes[again]
-        ids = np.concatenate([self.ids[: self.used], extra]) if len(extra) else self.ids
-        ends = np.cumsum(length)
-        out = ids[np.arange(ends[-1]) + np.repeat(where - ends + length, length)]
-        if len(missing):
-            if self.used + len(extra) > len(self.ids):
+            extra = np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))
+            begins = self.used + np.cumsum(sizes) - sizes
+            where[missing], length[missing] = begins[again], sizes[again]
+            if self.used + len(extra) > len(ids):
+                # Full: this batch is put together from a longer copy, and the table starts anew.
+                ids = np.concatenate([ids[: self.used], extra])
                 self._clear()
-            if len(extra) <= len(self.ids):
-                slot = (new >> np.uint64(20)).astype(np.int64) % _SLOTS
-                self.keys[slot], self.where[slot], self.length[slot] = new, self.used + begins, sizes
-                self.ids[self.used: self.used + len(extra)] = extra
+            else:
+                ids[self.used: self.used + len(extra)] = extra
                 self.used += len(extra)
+                short = sizes < 1 << 16
+                slot = (new[short] >> np.uint64(20)).astype(np.int64) % _SLOTS
+                self.keys[slot], self.where[slot], self.length[slot] = new[short], begins[short], sizes[short]
+        ends = np.cumsum(length)
+        out = ids[np.arange(ends[-1]) + np.repeat(where - ends + length, length)]
         return out, np.concatenate([[0], ends])[np.searchsorted(start, at)]
 
 
@@ -145,25 +146,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
         fs.create_dir(folder, recursive=True)
         offset, before, nth = 0, object(), -1
         with fs.open_output_stream(f"{folder}/{name}") as out:
-            for whole in batches:
-                for i in range(0, whole.num_rows, 256):
-                    batch = whole.slice(i, 256)
-                    ids, at = encoder.encode(batch.column("text"))
-                    # The end id goes behind each document's own ids.
-                    out.write(np.insert(ids, at[1:], end_id).astype(encoder.dtype).tobytes())
-                    size = np.diff(at) + 1
-                    copies = []
-                    for doc_id in batch.column("doc_id").to_pylist():
-                        nth = nth + 1 if doc_id == before else 0
-                        before = doc_id
-                        copies.append(nth)
-                    starts = offset + np.cumsum(size) - size
-                    offset += int(size.sum())
-                    n = batch.num_rows
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id"), pa.array(copies, pa.int64()), pa.array([shard] * n, pa.int32()), pa.array([name] * n),
-                         pa.array(starts), pa.array(size), pa.array([encoder.dtype.itemsize] * n, pa.int32())],
-                        names=["doc_id", "nth", "shard", "file", "offset", "n_tokens", "width"])
+            for batch in slices(batches):
+                ids, at = encoder.encode(batch.column("text"))
+                # The end id goes behind each document's own ids.
+                out.write(np.insert(ids, at[1:], end_id).astype(encoder.dtype).tobytes())
+                size = np.diff(at) + 1
+                copies = []
+                for doc_id in batch.column("doc_id").to_pylist():
+                    nth = nth + 1 if doc_id == before else 0
+                    before = doc_id
+                    copies.append(nth)
+                starts = offset + np.cumsum(size) - size
+                offset += int(size.sum())
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(copies, pa.int64()), pa.array([shard] * n, pa.int32()), pa.array([name] * n),
+                     pa.array(starts), pa.array(size), pa.array([encoder.dtype.itemsize] * n, pa.int32())],
+                    names=["doc_id", "nth", "shard", "file", "offset", "n_tokens", "width"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, nth long, shard int, file string, offset long, n_tokens long, width int"
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from vellum.llm.words import hash_words
+from vellum.llm.words import hash_words, slices
 
 #: Most labelled documents that a model is fitted on, and most words that it keeps.
 FIT_DOCUMENTS, LEXICON = 200_000, 100_000
@@ -80,9 +80,9 @@ def significant_segments(scores: np.ndarray, least: float) -> list[tuple[int, in
 
 def _counted(batches):
     """Words of each batch with their numbers in clean and toxic texts."""
-    for whole in batches:
-        words = hash_words(whole.column("text"), lower=True, bare=True)
-        toxic = np.repeat(whole.column("toxic").to_numpy(zero_copy_only=False) == 1, np.diff(words.first))
+    for batch in slices(batches, size=4 << 20):
+        words = hash_words(batch.column("text"), lower=True, bare=True)
+        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False) == 1, np.diff(words.first))
         found, index = np.unique(words.hashes, return_inverse=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.view(np.int64)), *(pa.array(np.bincount(index[mask], minlength=len(found))) for mask in (~toxic, toxic))],
@@ -126,9 +126,9 @@ def fit_segments(labelled: DataFrame) -> SegmentModel:
 def _calibrated(model: SegmentModel, rows: DataFrame) -> SegmentModel:
     """Set slope and intercept by logistic regression of the labels on the excess, rounded to tenths."""
     def run(batches):
-        for whole in batches:
-            best, n_words, _ = _scan(model, whole.column("text"), None)
-            yield pa.RecordBatch.from_arrays([pa.array(np.clip(np.round(model.excess(best, n_words), 1), -50, 200)), whole.column("toxic").cast(pa.int64())],
+        for batch in slices(batches, size=4 << 20):
+            best, n_words, _ = _scan(model, batch.column("text"), None)
+            yield pa.RecordBatch.from_arrays([pa.array(np.clip(np.round(model.excess(best, n_words), 1), -50, 200)), batch.column("toxic").cast(pa.int64())],
                                              names=["excess", "toxic"])
 
     bins = rows.mapInArrow(run, "excess double, toxic long").groupBy("excess", "toxic").count().toPandas()
@@ -173,12 +173,10 @@ def score_toxicity(docs: DataFrame, model: SegmentModel, chance: float = 0.01) -
     kind = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("score", pa.float64())]))
 
     def run(batches):
-        for whole in batches:
-            for i in range(0, whole.num_rows, 512):
-                batch = whole.slice(i, 512)
-                best, n_words, found = _scan(model, batch.column("text"), least)
-                rows = [[{"first_word": a, "end_word": b, "score": s} for a, b, s in one] for one in found]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.probability(best, n_words)), pa.array(rows, kind)],
-                                                 names=["doc_id", "score", "passages"])
+        for batch in slices(batches):
+            best, n_words, found = _scan(model, batch.column("text"), least)
+            rows = [[{"first_word": a, "end_word": b, "score": s} for a, b, s in one] for one in found]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.probability(best, n_words)), pa.array(rows, kind)],
+                                             names=["doc_id", "score", "passages"])
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)

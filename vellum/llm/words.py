@@ -8,10 +8,12 @@ batch, task and run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 20
@@ -44,6 +46,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = _BLOCK) -> Iterator[pa.RecordBatch]:
+    """Cut record batches where the texts of ``column`` pass another ``size`` bytes.
+
+    That bounds the arrays made from a slice, unless a single text is longer.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            length = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(length, dtype=np.int64) // size
+            cut = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+            for low, high in zip(cut[:-1], cut[1:]):
+                yield batch.slice(low, high - low)
+        pa.default_memory_pool().release_unused()
+
+
 class Words(NamedTuple):
     """Words of a batch: ``hashes[first[i]:first[i + 1]]`` belong to text ``i``.
 
