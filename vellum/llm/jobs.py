@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import decontamination, mixing, near_copies, quality, sharding, token_files, toxicity
+from vellum.llm import decontamination, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity
+from vellum.llm.tables import broadcast_if_small, stored
 from vellum.session import scratch_path
 from vellum.sources.tables import read_table
 
@@ -66,6 +67,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     labels = read_table(spark, root, "labels").where("toxic is not null").where(~held_out).select("doc_id", "toxic")
+    labels = broadcast_if_small(stored(labels, "training-labels"))
     model = toxicity.fit_segments(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by keyed pseudonyms."""
+    return pseudonyms.pseudonymize(read_table(spark, root, "documents"), key)

@@ -33,7 +33,7 @@ from vellum.llm.words import hash_spans, mix, slices, text_bytes
 
 #: Keys per block of the index.
 BLOCK_KEYS = 50_000
-_SLOTS, _KEPT_IDS = 1 << 22, 1 << 24
+_SLOTS, _KEPT_IDS = 1 << 22, 1 << 23
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
 
@@ -146,7 +146,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
         fs.create_dir(folder, recursive=True)
         offset, before, nth = 0, object(), -1
         with fs.open_output_stream(f"{folder}/{name}") as out:
-            for batch in slices(batches):
+            for batch in slices(batches, size=1 << 18):
                 ids, at = encoder.encode(batch.column("text"))
                 # The end id goes behind each document's own ids.
                 out.write(np.insert(ids, at[1:], end_id).astype(encoder.dtype).tobytes())

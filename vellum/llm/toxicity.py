@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from vellum.llm.tables import stored
 from vellum.llm.words import hash_words, slices
 
 #: Most labelled documents that a model is fitted on, and most words that it keeps.
@@ -96,8 +97,8 @@ def fit_segments(labelled: DataFrame) -> SegmentModel:
     if total > FIT_DOCUMENTS:
         share = int(FIT_DOCUMENTS / total * 1_000_000)
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    counts = (rows.mapInArrow(_counted, "word long, clean long, toxic long").groupBy("word")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    counts = stored(rows.mapInArrow(_counted, "word long, clean long, toxic long").groupBy("word")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word-counts")
     sums = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
     n0, n1 = float(sums["clean"] or 0), float(sums["toxic"] or 0)
     none = SegmentModel(np.empty(0, np.uint64), np.empty(0), -1.0, 1.0, 0.0, -800.0)
