@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import decontamination, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity
+from vellum.llm import decontamination, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity
 from vellum.llm.tables import broadcast_if_small, stored
 from vellum.session import scratch_path
 from vellum.sources.tables import read_table
@@ -76,3 +76,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced by keyed pseudonyms."""
     return pseudonyms.pseudonymize(read_table(spark, root, "documents"), key)
+
+
+def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every document that repeat, exactly or nearly, an earlier line of the corpus."""
+    return line_copies.line_report(read_table(spark, root, "documents"))
