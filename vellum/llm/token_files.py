@@ -17,6 +17,7 @@ attempts that succeeded, so a lost executor or a second attempt leaves no wrong
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -47,6 +48,8 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs one task per core; more threads in a task would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
