@@ -39,21 +39,17 @@ def test_python_function_from_sql(spark, small):
     assert all(r["g"] is None or r["g"].startswith(f"{r['doc_id']}:") for r in got)
 
 
-def test_request_and_result_helpers(spark):
+def test_request_building(spark):
     import json
 
     from pyspark.sql import functions as F
 
-    from vellum.functions.payloads import build_request, first_result_url
+    from vellum.functions.payloads import build_request
 
     df = spark.createDataFrame([([("user", "hi")],)], "m array<struct<role:string,content:string>>")
     body = json.loads(df.select(build_request(F.col("m"), "Be brief.", {"max_tokens": 50})).first()[0])
     assert body == {"messages": [{"role": "system", "content": "Be brief."}, {"role": "user", "content": "hi"}],
                     "max_tokens": 50}
-    # Made-up stored search responses: a hit, no results, and a failed call.
-    stored = spark.createDataFrame([('{200, {"results": [{"url": "https://a.example/x"}, {"url": "b"}]}}',),
-                                    ('{200, {"results": []}}',), ("{500, error}",), (None,)], "s string")
-    assert [r[0] for r in stored.select(first_result_url("s")).collect()] == ["https://a.example/x", "", None, None]
 
 
 def test_best_hit_keyphrases(spark):

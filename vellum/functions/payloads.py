@@ -85,12 +85,3 @@ def image_part(url: str | Column) -> Column:
     """An image-URL content part of a chat message."""
     u = F.lit(url) if isinstance(url, str) else url
     return F.to_json(F.struct(F.lit("image_url").alias("type"), F.struct(u.alias("url")).alias("image_url")))
-
-
-def first_result_url(stored: str | Column) -> Column:
-    """URL of the first search result in a stored ``{200, {...}}`` response body.
-
-    Null when the body is not a stored status-200 response; empty when it has no result URL.
-    """
-    body = F.regexp_extract(_c(stored), r"\{200,\s*(\{.*\})\}", 1)
-    return F.when(body != "", F.coalesce(F.get_json_object(body, "$.results[0].url"), F.lit("")))

@@ -320,7 +320,7 @@ SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, count FROM (
 """
 
 #: Default routing rules: (keyword in the question, topic), first match wins.
-ROUTING_RULES = (("return", "return"), ("ship", "shipping"), ("warrant", "warranty"))
+ROUTING_RULES = (("refund", "billing"), ("export", "reporting"), ("cluster", "operations"))
 
 
 def topic_documents(docs: DataFrame, rules=ROUTING_RULES, per_topic: int = 2):

@@ -283,9 +283,9 @@ TRACE_QUESTION_EXPR = """json_extract_string(list_filter(
 
 #: Default keyword rules: (question triggers, expected answer keywords) per topic, first match wins.
 KEYWORD_RULES = (
-    (("return",), ("return", "policy", "days")),
-    (("ship",), ("shipping", "days", "business")),
-    (("warrant",), ("warranty", "defect", "year")),
+    (("refund", "price"), ("refund", "order", "customer")),
+    (("export",), ("export", "report")),
+    (("sync", "cluster"), ("sync", "cluster", "update", "upgrade")),
 )
 
 
@@ -299,12 +299,13 @@ SCORE_KEYWORDS_SQL = """
 WITH t AS (SELECT DISTINCT trace_id, request, response FROM agent_traces),
 q AS (SELECT trace_id, lower(""" + TRACE_QUESTION_EXPR + """) AS q, lower(response) AS a FROM t),
 k AS (SELECT trace_id, q, a,
-        CASE WHEN q IS NULL THEN NULL WHEN contains(q, 'return') THEN 0 WHEN contains(q, 'ship') THEN 1
-             WHEN contains(q, 'warrant') THEN 2 END AS topic FROM q),
+        CASE WHEN q IS NULL THEN NULL WHEN contains(q, 'refund') OR contains(q, 'price') THEN 0
+             WHEN contains(q, 'export') THEN 1 WHEN contains(q, 'sync') OR contains(q, 'cluster') THEN 2 END AS topic FROM q),
 s AS (SELECT trace_id, topic, CASE topic
-        WHEN 0 THEN (contains(a, 'return')::INT + contains(a, 'policy')::INT + contains(a, 'days')::INT) / 3.0
-        WHEN 1 THEN (contains(a, 'shipping')::INT + contains(a, 'days')::INT + contains(a, 'business')::INT) / 3.0
-        WHEN 2 THEN (contains(a, 'warranty')::INT + contains(a, 'defect')::INT + contains(a, 'year')::INT) / 3.0
+        WHEN 0 THEN (contains(a, 'refund')::INT + contains(a, 'order')::INT + contains(a, 'customer')::INT) / 3.0
+        WHEN 1 THEN (contains(a, 'export')::INT + contains(a, 'report')::INT) / 2.0
+        WHEN 2 THEN (contains(a, 'sync')::INT + contains(a, 'cluster')::INT + contains(a, 'update')::INT
+                     + contains(a, 'upgrade')::INT) / 4.0
       END AS score FROM k)
 SELECT trace_id, CAST(topic AS INTEGER) AS topic_index, CAST(score AS DOUBLE) AS score FROM s
 """
\ No newline at end of file
