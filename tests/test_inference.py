@@ -119,3 +119,8 @@ def test_tool_loop_calls_the_model_once_per_round(spark, small, tmp_path):
     replies = sum(1 for r in rows for m in r["messages"] if m["role"] == "assistant" and m["name"] is not None) \
         + sum(1 for r in rows if r["finished"])
     assert len(calls.read_text().splitlines()) == replies
+
+
+def test_failed_moderation_never_allows(spark):
+    df = spark.createDataFrame([(None, None, None, None), (0, None, 3, 0), (0, 0, 0, 0)], "hate int, self_harm int, sexual int, violence int")
+    assert [r["decision"] for r in inf.moderation_gate(df).collect()] == ["unscored", "sexual", "allow"]

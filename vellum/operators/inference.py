@@ -122,8 +122,14 @@ def tag_entities(df: DataFrame, key: str, text: str, tagger_factory: Callable[[]
 
 def moderation_gate(scores: DataFrame, categories: Sequence[str] = ("hate", "self_harm", "sexual", "violence"),
                     threshold: int = 2) -> DataFrame:
-    """``decision``: the first category whose severity is above ``threshold``, else 'allow'."""
-    decision = F.lit("allow")
+    """``decision``: the first category whose severity is above ``threshold``, else 'allow'.
+
+    A text with a missing severity is never allowed: its decision is 'unscored' unless a known one is too high.
+    """
+    missing = F.lit(False)
+    for c in categories:
+        missing = missing | F.col(c).isNull()
+    decision = F.when(missing, "unscored").otherwise("allow")
     for c in reversed(list(categories)):
         decision = F.when(F.col(c) > threshold, F.lit(c)).otherwise(decision)
     return scores.withColumn("decision", decision)

@@ -437,7 +437,7 @@ def moderation_gate(spark: SparkSession, root: str, model=None, threshold: int =
     cats = list(MODERATION_LEXICON)
     parsed = F.from_json("response", "struct<" + ",".join(f"{c}:int" for c in cats) + ">")
     scores = out.select(F.col("key").cast("bigint").alias("doc_id"), parsed.alias("s")).select(
-        "doc_id", *[F.coalesce(F.col(f"s.{c}"), F.lit(0)).alias(c) for c in cats])
+        "doc_id", *[F.col(f"s.{c}").alias(c) for c in cats])
     return inf.moderation_gate(scores, cats, threshold)
 
 
