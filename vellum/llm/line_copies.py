@@ -1,12 +1,12 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared in lower case with single spaces. Equal lines are one line from the start.
-Longer ones get a 64-bit SimHash of their words. Two hashes at most three bits apart agree on at
-least one of four 16-bit blocks, so joining on blocks finds every such pair, and an edit distance
-within a tenth of the longer line confirms it. Lines are first compared with the most frequent
-line of their block, which connects most of a large group; after that only pairs of lines that are
-not yet connected are compared. Only the first occurrence in each connected group stays, by
-document id and position.
+Longer ones get a 64-bit SimHash of their distinct words. Two hashes at most three bits apart
+agree on at least two of five blocks, so joining on pairs of blocks finds every such pair, and an
+edit distance within a tenth of the longer line confirms it. Lines are first compared with one
+line of each pair of blocks, which connects most of a large group; after that, lines outside the
+largest group of their blocks are compared with all lines there that they are not connected to.
+Only the first occurrence in each connected group stays, by document id and position.
 
 Lines of fewer than five words are only compared exactly. Empty lines and lines of white space
 never count as repeated. Null texts have no lines. Rows that repeat both id and text share their
@@ -16,6 +16,7 @@ result; null ids come first.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,70 +26,90 @@ from vellum.llm.tables import components, stored
 #: Most differing bits of two lines' hashes, the fewest words of a line that is compared by them,
 #: and the share of a line's characters that may differ.
 NEAR_BITS, NEAR_WORDS, NEAR_SHARE = 3, 5, 0.1
-#: Four counters of 16 bits in a long.
-_FIELDS = 0x0001000100010001
+#: Where the blocks of a hash begin and end; two more than the bits that may differ.
+BLOCKS = (0, 13, 26, 39, 52, 64)
+#: The lowest bit of each half of a long.
+_HALVES = 0x0000000100000001
+
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, place, line, print_a, print_b`` of each line with a word."""
-    line = F.trim(F.regexp_replace(F.lower("raw"), r"[\x20\x09-\x0D]+", " "))
+    line = F.trim(F.regexp_replace(F.lower("raw"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
             .select("doc_id", "text_hash", "place", line.alias("line")).where("line <> ''")
             .withColumn("print_a", F.xxhash64("line")).withColumn("print_b", F.xxhash64(F.lit(1), "line")))
 
 
 def _simhash(lines: DataFrame) -> DataFrame:
-    """``node, words, simhash`` of each of the distinct lines.
+    """``node, simhash`` of each line: bit ``i`` is set if it is set in most hashes of the distinct words.
 
-    Bit ``i`` of all words' hashes is counted in a 16-bit field of the ``i % 16``-th sum; lines of
-    more than 65,535 words are counted in pieces of that many words and added up after.
+    The ``i``-th of 32 sums counts bits ``i`` and ``i + 32`` of all hashes, each in half of a long.
     """
-    words = (lines.select("node", F.posexplode(F.split("line", " ")).alias("at", "word"))
-             .select("node", F.floor(F.col("at") / 65_535).alias("piece"), F.xxhash64("word").alias("hash")))
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_FIELDS))).alias(f"s{i}") for i in range(16)]
-    pieces = words.groupBy("node", "piece").agg(F.count("*").alias("words"), *sums)
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_HALVES))).alias(f"s{i}") for i in range(32)]
+    counted = lines.select("node", F.explode(hashes).alias("hash")).groupBy("node").agg(F.count("*").alias("words"), *sums)
 
-    def count(bit: int) -> Column:
-        return F.shiftrightunsigned(f"s{bit % 16}", 16 * (bit // 16)).bitwiseAND(F.lit(0xFFFF))
+    def value(bit: int) -> Column:
+        count = F.shiftrightunsigned(f"s{bit % 32}", bit // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.when(count * 2 > F.col("words"), F.lit(_signed(1 << bit)).cast("long")).otherwise(F.lit(0).cast("long"))
 
-    counted = pieces.groupBy("node").agg(F.sum("words").alias("words"), *(F.sum(count(b)).alias(f"b{b}") for b in range(64)))
-    bits = [F.when(F.col(f"b{b}") * 2 > F.col("words"), F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long") for b in range(64)]
-    return counted.select("node", "words", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
+    return counted.select("node", reduce(Column.bitwiseOR, map(value, range(64))).alias("simhash"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, place`` of every line that repeats an earlier one."""
-    lines = _lines(docs)
-    where = F.struct("doc_id", "text_hash", "place")
-    distinct = stored(lines.groupBy("print_a", "print_b").agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line"))
-                      .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    longer = distinct.where(F.size(F.split("line", " ")) >= NEAR_WORDS)
-    hashed = stored(_simhash(longer), "line-hashes")
-    blocks = hashed.select("node", "simhash", F.posexplode(F.array(*(
-        F.shiftrightunsigned("simhash", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)))).alias("block", "bits"))
-    text = lambda k: distinct.select(F.col("node").alias(k), F.col("line").alias(f"line_{k}"))
-    most = f"cast({NEAR_SHARE} * greatest(length(line_a), length(line_b)) as int)"
+def _block_keys(simhash: str) -> Column:
+    """One key for each choice of two blocks; equal keys mean equal blocks."""
+    masks = [(1 << high) - (1 << low) for low, high in zip(BLOCKS[:-1], BLOCKS[1:])]
+    return F.array(*(F.xxhash64(F.lit(nth), F.col(simhash).bitwiseAND(F.lit(_signed(a | b)).cast("long")))
+                     for nth, (a, b) in enumerate(combinations(masks, 2))))
+
+
+def _near_links(distinct: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect every group of near lines among ``distinct(node, line)``."""
+    hashed = stored(_simhash(distinct.where(F.size(F.split("line", " ")) >= NEAR_WORDS)), "line-hashes")
+    keys = hashed.select("node", "simhash", F.explode(_block_keys("simhash")).alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").drop("last"), "line-blocks")
+    meetings = stored(keys.join(shared, "key"), "line-meetings")
+    texts = stored(distinct.select("node", "line").join(meetings.select("node").distinct(), "node", "left_semi"), "line-texts")
 
     def near(x: str, y: str) -> Column:
         return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= NEAR_BITS
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the edit distance."""
-        return stored(stored(pairs.distinct(), "line-pairs").join(text("a"), "a").join(text("b"), "b")
+        text = lambda k: texts.select(F.col("node").alias(k), F.col("line").alias(f"line_{k}"))
+        most = f"cast({NEAR_SHARE} * greatest(length(line_a), length(line_b)) as int)"
+        both = stored(pairs.distinct(), "line-pairs").join(text("a"), "a").join(text("b"), "b")
+        return stored(both.where(f"abs(length(line_a) - length(line_b)) <= {most}")
                       .where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b"), "line-links")
 
-    lead = (blocks.join(distinct.select("node", "copies"), "node").groupBy("block", "bits")
-            .agg(F.max(F.struct("copies", "node", "simhash")).alias("lead")).select("block", "bits", "lead.node", "lead.simhash"))
-    led = (blocks.alias("x").join(lead.alias("y"), ["block", "bits"])
-           .where((F.col("x.node") != F.col("y.node")) & near("x.simhash", "y.simhash")))
-    links = confirmed(led.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    grouped = blocks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = grouped.alias("x").join(grouped.alias("y"), (F.col("x.block") == F.col("y.block")) & (F.col("x.bits") == F.col("y.bits"))
-                                    & (F.col("x.component") < F.col("y.component")) & near("x.simhash", "y.simhash"))
-    groups = components(links.unionAll(confirmed(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))))
-    placed = distinct.select("print_a", "print_b", "first", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    leads = meetings.where("node = lead").select("key", F.col("simhash").alias("lead_hash"))
+    links = confirmed(meetings.where("node <> lead").join(leads, "key").where(near("simhash", "lead_hash"))
+                      .select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    grouped = stored(meetings.join(components(links), "node", "left")
+                     .select("key", "node", "simhash", F.coalesce("component", "node").alias("component")), "line-groups")
+    largest = (grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    open_keys = grouped.join(stored(largest, "line-open-blocks"), "key")
+    apart = (open_keys.where("component <> largest").alias("x").join(open_keys.alias("y"), "key")
+             .where((F.col("x.component") != F.col("y.component")) & near("x.simhash", "y.simhash"))
+             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")))
+    return links.unionAll(confirmed(apart))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, place`` of every line that repeats an earlier one."""
+    lines = _lines(docs)
+    where = F.struct("doc_id", "text_hash", "place")
+    distinct = stored(lines.groupBy("print_a", "print_b").agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line"))
+                      .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
+    placed = (distinct.select("print_a", "print_b", "first", "copies", "node").join(components(_near_links(distinct)), "node", "left")
+              .where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node")))
     keep = placed.groupBy("component").agg(F.min("first").alias("keep"))
-    by_line = placed.join(keep, "component").select("print_a", "print_b", "keep")
+    by_line = stored(placed.join(keep, "component").select("print_a", "print_b", "keep"), "repeated-lines")
     return (lines.select("doc_id", "text_hash", "place", "print_a", "print_b").join(by_line, ["print_a", "print_b"])
             .where(where != F.col("keep")).select("doc_id", "text_hash", "place"))
 
