@@ -8,7 +8,7 @@ line of each pair of blocks, which connects most of a large group; after that, l
 largest group of their blocks are compared with all lines there that they are not connected to.
 Only the first occurrence in each connected group stays, by document id and position.
 
-Lines of fewer than five words are only compared exactly. Empty lines and lines of white space
+Lines of fewer than five distinct words are only compared exactly. Empty lines and lines of white space
 never count as repeated. Null texts have no lines. Rows that repeat both id and text share their
 result; null ids come first.
 """
@@ -21,9 +21,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.tables import components, stored
+from vellum.llm.tables import broadcast_if_small, components, stored
 
-#: Most differing bits of two lines' hashes, the fewest words of a line that is compared by them,
+#: Most differing bits of two lines' hashes, the fewest distinct words of a line that is compared by them,
 #: and the share of a line's characters that may differ.
 NEAR_BITS, NEAR_WORDS, NEAR_SHARE = 3, 5, 0.1
 #: Where the blocks of a hash begin and end; two more than the bits that may differ.
@@ -44,37 +44,37 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("print_a", F.xxhash64("line")).withColumn("print_b", F.xxhash64(F.lit(1), "line")))
 
 
-def _simhash(lines: DataFrame) -> DataFrame:
-    """``node, simhash`` of each line: bit ``i`` is set if it is set in most hashes of the distinct words.
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """``print_a, print_b, copies, words, simhash`` of each distinct line.
 
-    The ``i``-th of 32 sums counts bits ``i`` and ``i + 32`` of all hashes, each in half of a long.
+    Bit ``i`` of a SimHash is set if it is set in most hashes of the line's distinct words. The
+    ``i``-th of 32 sums counts bits ``i`` and ``i + 32`` of all hashes, each in half of a long.
+    Texts are shuffled once: the words of a line are counted where its copies were brought together.
     """
     hashes = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
     sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_HALVES))).alias(f"s{i}") for i in range(32)]
-    counted = lines.select("node", F.explode(hashes).alias("hash")).groupBy("node").agg(F.count("*").alias("words"), *sums)
+    once = lines.groupBy("print_a", "print_b").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    counted = (once.select("print_a", "print_b", "copies", F.explode(hashes).alias("hash"))
+               .groupBy("print_a", "print_b").agg(F.max("copies").alias("copies"), F.count("*").alias("words"), *sums))
 
     def value(bit: int) -> Column:
         count = F.shiftrightunsigned(f"s{bit % 32}", bit // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF))
         return F.when(count * 2 > F.col("words"), F.lit(_signed(1 << bit)).cast("long")).otherwise(F.lit(0).cast("long"))
 
-    return counted.select("node", reduce(Column.bitwiseOR, map(value, range(64))).alias("simhash"))
+    return counted.select("print_a", "print_b", "copies", "words", reduce(Column.bitwiseOR, map(value, range(64))).alias("simhash"))
 
 
 def _block_keys(simhash: str) -> Column:
-    """One key for each choice of two blocks; equal keys mean equal blocks."""
-    masks = [(1 << high) - (1 << low) for low, high in zip(BLOCKS[:-1], BLOCKS[1:])]
-    return F.array(*(F.xxhash64(F.lit(nth), F.col(simhash).bitwiseAND(F.lit(_signed(a | b)).cast("long")))
-                     for nth, (a, b) in enumerate(combinations(masks, 2))))
+    """One key for each choice of two blocks: the number of the choice and the bits of both."""
+    blocks = [F.shiftrightunsigned(simhash, low).bitwiseAND(F.lit((1 << high - low) - 1)) for low, high in zip(BLOCKS[:-1], BLOCKS[1:])]
+    return F.array(*(F.lit(nth << 26).cast("long").bitwiseOR(F.shiftleft(a, 13)).bitwiseOR(b) for nth, (a, b) in enumerate(combinations(blocks, 2))))
 
 
-def _near_links(distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect every group of near lines among ``distinct(node, line)``."""
-    hashed = stored(_simhash(distinct.where(F.size(F.split("line", " ")) >= NEAR_WORDS)), "line-hashes")
-    keys = hashed.select("node", "simhash", F.explode(_block_keys("simhash")).alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").drop("last"), "line-blocks")
-    meetings = stored(keys.join(shared, "key"), "line-meetings")
-    texts = stored(distinct.select("node", "line").join(meetings.select("node").distinct(), "node", "left_semi"), "line-texts")
+def _near_links(meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect every group of near lines.
 
+    ``meetings(key, node, copies, simhash)`` has the lines that share a key, ``texts(node, line)`` their texts.
+    """
     def near(x: str, y: str) -> Column:
         return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= NEAR_BITS
 
@@ -86,9 +86,9 @@ def _near_links(distinct: DataFrame) -> DataFrame:
         return stored(both.where(f"abs(length(line_a) - length(line_b)) <= {most}")
                       .where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b"), "line-links")
 
-    leads = meetings.where("node = lead").select("key", F.col("simhash").alias("lead_hash"))
-    links = confirmed(meetings.where("node <> lead").join(leads, "key").where(near("simhash", "lead_hash"))
-                      .select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    leads = meetings.groupBy("key").agg(F.max(F.struct("copies", "node", "simhash")).alias("lead"))
+    links = confirmed(meetings.join(leads, "key").where((F.col("node") != F.col("lead.node")) & near("simhash", "lead.simhash"))
+                      .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")))
     grouped = stored(meetings.join(components(links), "node", "left")
                      .select("key", "node", "simhash", F.coalesce("component", "node").alias("component")), "line-groups")
     largest = (grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
@@ -103,15 +103,21 @@ def _near_links(distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, place`` of every line that repeats an earlier one."""
     lines = _lines(docs)
-    where = F.struct("doc_id", "text_hash", "place")
-    distinct = stored(lines.groupBy("print_a", "print_b").agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line"))
-                      .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    placed = (distinct.select("print_a", "print_b", "first", "copies", "node").join(components(_near_links(distinct)), "node", "left")
-              .where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node")))
-    keep = placed.groupBy("component").agg(F.min("first").alias("keep"))
-    by_line = stored(placed.join(keep, "component").select("print_a", "print_b", "keep"), "repeated-lines")
-    return (lines.select("doc_id", "text_hash", "place", "print_a", "print_b").join(by_line, ["print_a", "print_b"])
-            .where(where != F.col("keep")).select("doc_id", "text_hash", "place"))
+    distinct = stored(_distinct_lines(lines).withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
+    keys = distinct.where(F.col("words") >= NEAR_WORDS).select("node", "copies", "simhash", F.explode(_block_keys("simhash")).alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "line-blocks")
+    meetings = stored(keys.join(broadcast_if_small(shared), "key"), "line-meetings")
+
+    met = meetings.select("node").distinct().withColumn("met", F.lit(True))
+    wanted = stored(distinct.join(met, "node", "left").where("copies > 1 or met").select("print_a", "print_b", "node", "met"), "wanted-lines")
+    found = stored(lines.join(broadcast_if_small(wanted), ["print_a", "print_b"])
+                   .select("node", F.struct("doc_id", "text_hash", "place").alias("at"), F.when(F.col("met"), F.col("line")).alias("line")), "found-lines")
+    texts = stored(found.where("line is not null").groupBy("node").agg(F.first("line").alias("line")), "line-texts")
+
+    placed = (found.select("node", "at").join(components(_near_links(meetings, texts)), "node", "left")
+              .select("at", F.coalesce("component", "node").alias("component")))
+    keep = placed.groupBy("component").agg(F.min("at").alias("keep"))
+    return placed.join(keep, "component").where("at <> keep").select("at.*")
 
 
 def line_report(docs: DataFrame) -> DataFrame:
