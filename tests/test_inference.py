@@ -124,3 +124,48 @@ def test_tool_loop_calls_the_model_once_per_round(spark, small, tmp_path):
 def test_failed_moderation_never_allows(spark):
     df = spark.createDataFrame([(None, None, None, None), (0, None, 3, 0), (0, 0, 0, 0)], "hate int, self_harm int, sexual int, violence int")
     assert [r["decision"] for r in inf.moderation_gate(df).collect()] == ["unscored", "sexual", "allow"]
+
+
+def test_local_answers_follow_their_input():
+    from vellum.models import ContextModel, SummaryModel
+
+    ask = "Question: Where are Text: invoices kept?\nContext:\n"
+    assert ContextModel()(ask + "Nothing here. Invoices are kept in the vault.") == "Invoices are kept in the vault."
+    assert ContextModel()(ask + "Old invoices burn.") == "Old invoices burn."
+    assert SummaryModel()("Text: One fact. A longer fact on one thing.\nSecond Text: part.") == "A longer fact on one thing.\nSecond Text: part."
+
+
+def test_answers_and_summaries_use_their_sources(spark, small):
+    from vellum.plans import inference as plans
+
+    answers = plans.rag_answer(spark, small).where("context is not null").collect()
+    assert answers and sum(r["answer"] in r["context"] for r in answers) > len(answers) / 2
+    for r in plans.summarize_long(spark, small, budget=64).collect():
+        assert r["summary"].count("\n") + 1 >= r["chunks"]
+
+
+def test_nothing_to_judge_gives_no_score(spark):
+    from vellum.models import OverlapJudge
+    from vellum.plans import inference as plans
+
+    rows = spark.createDataFrame([("a", "red car", "red car", None), ("b", None, "x", "y")], "record_id string, answer string, e string, g string")
+    refs = {"expected": F.col("e"), "question": F.col("e"), "guidelines": F.col("g")}
+    out = {(r["record_id"], r["scorer"]): (r["score"], r["error"]) for r in plans._judge(rows, F.col("answer"), refs, OverlapJudge()).collect()}
+    assert out["a", "correctness"] == (1.0, None) and out["a", "guidelines"] == (None, "nothing to judge")
+    assert all(v == (None, "nothing to judge") for (i, _), v in out.items() if i == "b")
+
+
+def test_case_numbers_are_extracted(spark, small):
+    from vellum.plans import inference as plans
+
+    out = plans.extract_structured(spark, small)
+    asked = plans._records(spark, small).where("question rlike '[(]case [0-9]+[)]'")
+    assert out.where("case_number is not null").count() == asked.count() > 0
+
+
+def test_slices_are_even_and_whole(spark):
+    from vellum.functions.tokens import equal_slices
+
+    text = "abcdefghijk"
+    parts = spark.range(1).select(equal_slices(F.lit(text), F.lit(33), 8).alias("s")).first()["s"]
+    assert "".join(parts) == text and {len(p) for p in parts} == {2, 3}

@@ -12,23 +12,58 @@ import hashlib
 import json
 import math
 import re
+from collections import Counter
 
-_WORD = re.compile(r"\S+")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _TERM = re.compile(r"[^\W\d_][\w'-]*|\d+", re.UNICODE)
 
 
-class LeadModel:
-    """Answers with the first ``words`` words of the text after the last 'Question:' or 'Text:' marker."""
+def _terms(text: str) -> list[str]:
+    return _TERM.findall(text.lower())
 
-    def __init__(self, words: int = 40):
-        self.words = words
+
+def _sentences(text: str) -> list[str]:
+    return [s.strip() for s in _SENTENCE_END.split(text) if s.strip()]
+
+
+def _text(prompt: str) -> str:
+    """What follows the prompt's first 'Text: ', which ends the instruction."""
+    return prompt.partition("Text: ")[2] or prompt
+
+
+class ContextModel:
+    """Answers with the sentence of the context that shares most terms with the question.
+
+    The prompt holds 'Question: ' and the question, then a line 'Context:' and the context.
+    """
 
     def __call__(self, prompt: str) -> str:
-        tail = prompt
-        for marker in ("Question:", "Text:"):
-            if marker in tail:
-                tail = tail.rsplit(marker, 1)[1]
-        return " ".join(_WORD.findall(tail)[: self.words])
+        head, _, context = prompt.partition("\nContext:\n")
+        question = head.partition("Question: ")[2] or head
+        asked = set(_terms(question))
+        shared = {s: len(asked.intersection(_terms(s))) for s in _sentences(context)}
+        best = max(shared, key=shared.get, default=None)
+        return best if best and shared[best] else f"No context answers: {question}"
+
+
+class SummaryModel:
+    """Sums up every line of a text by its sentence with the most frequent terms of the text."""
+
+    def __call__(self, prompt: str) -> str:
+        text = _text(prompt)
+        counts = Counter(_terms(text))
+        lines = [_sentences(line) for line in text.split("\n")]
+        return "\n".join(max(line, key=lambda s: sum(counts[t] for t in set(_terms(s)))) for line in lines if line)
+
+
+class QuestionWriter:
+    """Writes a question about the most frequent longer terms of a text, answered by its summary, as JSON."""
+
+    def __call__(self, prompt: str) -> str:
+        text = _text(prompt)
+        topics = Counter(t for t in _terms(text) if len(t) > 3).most_common(4)
+        return json.dumps({"question": f"What is said about {', '.join(t for t, _ in topics) or text}?",
+                           "answer": SummaryModel()(prompt)})
 
 
 class KeywordLabeler:
@@ -41,7 +76,7 @@ class KeywordLabeler:
         self.labels = labels
 
     def __call__(self, prompt: str) -> str:
-        text = prompt.rsplit("Text:", 1)[-1].lower()
+        text = _text(prompt).lower()
         terms = _TERM.findall(text)
         counts = {k: sum(1 for t in terms if t in set(v)) for k, v in self.labels.items()}
         best = max(sorted(counts), key=lambda k: counts[k]) if counts else None
@@ -51,17 +86,21 @@ class KeywordLabeler:
 
 
 class PatternExtractor:
-    """Extracts fields by regular expression (first group, else the whole match) and answers JSON."""
+    """Extracts fields by regular expression (first group, else the whole match) and answers JSON.
+
+    Values of digits alone are numbers.
+    """
 
     def __init__(self, fields: dict[str, str]):
         self.fields = {k: re.compile(v, re.IGNORECASE) for k, v in fields.items()}
 
     def __call__(self, prompt: str) -> str:
-        text = prompt.rsplit("Text:", 1)[-1]
+        text = _text(prompt)
         out = {}
         for name, pattern in self.fields.items():
             m = pattern.search(text)
-            out[name] = (m.group(1) if m and m.groups() else m.group(0) if m else None)
+            value = m.group(1 if m.groups() else 0) if m else None
+            out[name] = int(value) if value and value.isdecimal() else value
         return json.dumps(out)
 
 
@@ -128,15 +167,13 @@ class ToolPlanner:
     ``{"tool_call": {"name": ..., "arguments": ...}}``.
     """
 
-    def __init__(self, tool: str = "search_docs", words: int = 30):
+    def __init__(self, tool: str = "search_docs"):
         self.tool = tool
-        self.words = words
 
     def __call__(self, prompt: str) -> str:
         messages = json.loads(prompt)
         last = messages[-1] if messages else {"role": "user", "content": ""}
         if last.get("role") == "tool":
-            text = " ".join(_WORD.findall(last.get("content") or "")[: self.words])
-            return json.dumps({"content": f"Based on the {self.tool} result: {text}"})
+            return json.dumps({"content": f"Based on the {self.tool} result: {last.get('content') or ''}"})
         question = next((m.get("content") for m in reversed(messages) if m.get("role") == "user"), "") or ""
-        return json.dumps({"tool_call": {"name": self.tool, "arguments": json.dumps({"q": question[:200]})}})
+        return json.dumps({"tool_call": {"name": self.tool, "arguments": json.dumps({"q": question})}})

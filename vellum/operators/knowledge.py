@@ -84,16 +84,14 @@ def sync_actions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Index work to move from snapshot ``old`` to ``new``: 'upsert' or 'delete' per document.
 
     Upsert: in the new snapshot with content, and absent before or with other content.
-    Delete: indexed before (content present) and gone now, or its new content is null
-    (unless it was also null before, which is no change).
+    Delete: indexed before (content present), and now gone or without content.
     """
     o = old.select("doc_uri", F.col("content").alias("_oc"), F.lit(True).alias("_o"))
     n = new.select("doc_uri", F.col("content").alias("_nc"), F.lit(True).alias("_n"))
     j = o.join(n, "doc_uri", "full")
     in_old, in_new = F.col("_o").isNotNull(), F.col("_n").isNotNull()
     upsert = in_new & F.col("_nc").isNotNull() & (~in_old | ~F.col("_oc").eqNullSafe(F.col("_nc")))
-    delete = ((in_old & F.col("_oc").isNotNull() & ~in_new)
-              | (in_new & F.col("_nc").isNull() & ~(in_old & F.col("_oc").isNull())))
+    delete = in_old & F.col("_oc").isNotNull() & F.col("_nc").isNull()
     return j.select("doc_uri", F.when(upsert, F.lit("upsert")).when(delete, F.lit("delete")).alias("action")) \
         .where(F.col("action").isNotNull())
 

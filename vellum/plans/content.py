@@ -233,8 +233,7 @@ SYNC_VECTOR_INDEX_SQL = "WITH " + _SNAP.format(
 a AS (SELECT coalesce(o.doc_uri, n.doc_uri) AS doc_uri,
         CASE WHEN n.doc_uri IS NOT NULL AND n.content IS NOT NULL
                   AND (o.doc_uri IS NULL OR o.content IS DISTINCT FROM n.content) THEN 'upsert'
-             WHEN (o.doc_uri IS NOT NULL AND o.content IS NOT NULL AND n.doc_uri IS NULL)
-               OR (n.doc_uri IS NOT NULL AND n.content IS NULL AND NOT (o.doc_uri IS NOT NULL AND o.content IS NULL))
+             WHEN o.content IS NOT NULL AND n.content IS NULL
              THEN 'delete' END AS action
       FROM snap_o o FULL JOIN snap_n n ON o.doc_uri = n.doc_uri)
 SELECT * FROM a WHERE action IS NOT NULL

@@ -7,7 +7,6 @@ jobs work without a serving endpoint.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -50,7 +49,7 @@ def batch_infer(spark: SparkSession, root: str, model=None, out: str | None = No
     log = distinct_requests(_read(spark, root, "gateway_requests").select("request_id", "request"))
     prompt = F.concat(F.lit("Question: "), trace_question("request"))
     return inf.store_responses(log, "request_id", prompt, out or scratch_path(spark, "batch_infer"),
-                               model=model or models.LeadModel())
+                               model=model or models.ContextModel())
 
 
 #: Fields extracted from an evaluation question, with a pattern each for the local extractor.
@@ -133,7 +132,7 @@ def tag_entities(spark: SparkSession, root: str, tagger_factory=None) -> DataFra
 
 def summarize_long(spark: SparkSession, root: str, model=None, budget: int = 256) -> DataFrame:
     """Summarize each knowledge-base document chunk by chunk, then summarize the joined summaries."""
-    model = model or models.LeadModel(words=25)
+    model = model or models.SummaryModel()
     docs = _kb_now(spark, root).where(F.col("content").isNotNull()).select("doc_uri", "content")
     counted = docs.withColumn("tokens", token_count("content"))
     sliced = counted.select("doc_uri", F.posexplode(equal_slices(F.col("content"), F.col("tokens"), budget))
@@ -183,8 +182,8 @@ def rag_answer(spark: SparkSession, root: str, model=None, k: int = 3) -> DataFr
                                                                       "chunk").alias("b")))),
                lambda x: x["b"]), "\n\n").alias("context")))
     q = records.join(ctx, records.item_id == ctx.query_id, "left")
-    prompt = render_template("Answer from the context.\nContext:\n{c}\nQuestion: {q}", c="context", q="text")
-    answers = inf.batch_infer(q, "record_id", prompt, model=model or models.LeadModel())
+    prompt = render_template("Answer from the context.\nQuestion: {q}\nContext:\n{c}", c="context", q="text")
+    answers = inf.batch_infer(q, "record_id", prompt, model=model or models.ContextModel())
     return q.select("record_id", F.col("text").alias("question"), "context").join(
         answers.select(F.col("key").alias("record_id"), F.col("response").alias("answer"), "error"), "record_id")
 
@@ -307,11 +306,14 @@ RUBRICS = {
 
 
 def _judge(rows: DataFrame, answer: Column, refs: dict[str, Column], model) -> DataFrame:
-    """Long (record_id, scorer, value, score, rationale, error) rows from the judge model."""
+    """Long (record_id, scorer, value, score, rationale, error) rows from the judge model.
+
+    Without an answer, or a text to judge it against, the score is null and the error says so.
+    """
     prompts = []
     for name, (ref, scale) in RUBRICS.items():
-        prompt = F.concat(F.lit(f"Rubric: {name} ({scale})\nReference: "), F.coalesce(refs[ref], F.lit("")),
-                          F.lit("\nAnswer: "), F.coalesce(answer, F.lit("")))
+        prompt = F.concat(F.lit(f"Rubric: {name} ({scale})\nReference: "), refs[ref],
+                          F.lit("\nAnswer: "), answer)
         prompts.append(F.struct(F.lit(name).alias("scorer"), F.lit(scale).alias("scale"), prompt.alias("prompt")))
     pairs = rows.select("record_id", F.explode(F.array(*prompts)).alias("p")).select(
         "record_id", "p.scorer", "p.scale", "p.prompt", F.concat_ws("|", "record_id", "p.scorer").alias("pair"))
@@ -324,7 +326,8 @@ def _judge(rows: DataFrame, answer: Column, refs: dict[str, Column], model) -> D
         (F.col("v.rating") - 1) / 4.0)
     return j.select("record_id", "scorer", value.alias("value"), score.cast("double").alias("score"),
                     F.col("v.rationale").alias("rationale"),
-                    F.when(~F.col("valid"), F.coalesce("error", F.lit("invalid judge output"))).alias("error"))
+                    F.when(F.col("prompt").isNull(), "nothing to judge")
+                    .when(~F.col("valid"), F.coalesce("error", F.lit("invalid judge output"))).alias("error"))
 
 
 def judge_records(spark: SparkSession, root: str, model=None) -> DataFrame:
@@ -333,7 +336,7 @@ def judge_records(spark: SparkSession, root: str, model=None) -> DataFrame:
     traces = distinct_traces(_read(spark, root, "agent_traces")).select(
         F.col("trace_id").alias("source_id"), "response")
     rows = records.join(traces, "source_id")
-    refs = {"expected": F.coalesce(F.col("expected_response"), F.array_join("expected_facts", " ")),
+    refs = {"expected": F.coalesce(F.col("expected_response"), F.nullif(F.array_join("expected_facts", " "), F.lit(""))),
             "question": F.col("question"), "guidelines": F.col("guidelines")}
     return _judge(rows, F.col("response"), refs, model or models.OverlapJudge())
 
@@ -360,7 +363,7 @@ def evaluate(spark: SparkSession, root: str, predict=None, judge=None) -> DataFr
             F.col("trace_id").alias("source_id"), F.col("response").alias("answer"))
         answers = records.join(traces, "source_id").select("record_id", "answer")
     rows = records.join(answers, "record_id", "left")
-    refs = {"expected": F.coalesce(F.col("expected_response"), F.array_join("expected_facts", " ")),
+    refs = {"expected": F.coalesce(F.col("expected_response"), F.nullif(F.array_join("expected_facts", " "), F.lit(""))),
             "question": F.col("question"), "guidelines": F.col("guidelines")}
     judged = _judge(rows, F.col("answer"), refs, judge or models.OverlapJudge())
     words = word_count("answer")
@@ -384,9 +387,7 @@ def synthesize_eval_set(spark: SparkSession, root: str, model=None, n: int | Non
     chunks = knowledge.chunk_documents(_kb_now(spark, root)).withColumn(
         "_h", F.md5(F.concat_ws("#", "doc_uri", F.col("chunk_index").cast("string"))))
     picked = (chunks if n is None else chunks.orderBy("_h").limit(n)).withColumn("chunk_key", F.col("_h"))
-    model = model or (lambda p: json.dumps({
-        "question": "What does this say about " + " ".join(p.rsplit("Text:", 1)[-1].split()[:6]) + "?",
-        "answer": " ".join(p.rsplit("Text:", 1)[-1].split()[:30])}))
+    model = model or models.QuestionWriter()
     out = inf.batch_infer(picked, "chunk_key", F.concat(F.lit("Write a question and its answer as JSON.\nText: "),
                                                          F.col("chunk")), model=model)
     parsed, valid = inf.parse_structured(F.col("response"), "struct<question:string,answer:string>",
