@@ -89,6 +89,18 @@ def merge_records(dataset: DataFrame, new: DataFrame) -> DataFrame:
     return merge_flat_records(dataset.unionByName(new))
 
 
+def merge_by_inputs(dataset: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert flat records into a flat dataset by their inputs, question and customer.
+
+    A stored record keeps its id and creation time, and takes every non-null field of the new
+    record with the same inputs, whatever their times. Records without a match stay or are added.
+    """
+    same = (F.col("d.question").eqNullSafe(F.col("n.question")) & F.col("d.customer_name").eqNullSafe(F.col("n.customer_name")))
+    stored_first = {"record_id", "created_time"}
+    merged = [F.coalesce(*(F.col(f"{side}.{c}") for side in ("dn" if c in stored_first else "nd"))).alias(c) for c in dataset.columns]
+    return dataset.alias("d").join(new.alias("n"), same, "full").select(*merged)
+
+
 #: Expectation fields of an evaluation record and their types.
 EXPECTATION_FIELDS = {"expected_response": "string", "expected_facts": "array<string>", "guidelines": "string"}
 

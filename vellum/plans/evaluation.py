@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vellum.operators import evaluation as ev
 from vellum.operators.chat import first_seen_messages
 from vellum.plans.traces import TRACE_QUESTION_EXPR
-from vellum.session import ensure_utc, scratch_path
+from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
 
 
@@ -93,7 +93,7 @@ def traces_to_eval_set(spark: SparkSession, root: str, app_name: str = "support-
     new = ev.traces_to_eval_records(traces, app_name, since)
     dataset = scratch_path(spark, "eval_dataset")
     existing = _merged(spark, root)
-    merged = ev.merge_records(existing, ev.eval_records_as_flat(new, f"traces.{app_name}"))
+    merged = ev.merge_by_inputs(existing, ev.eval_records_as_flat(new, f"traces.{app_name}"))
     merged.write.mode("errorifexists").parquet(dataset)
     return new
 
@@ -188,11 +188,14 @@ def compare_runs(spark: SparkSession, root: str, run_a: str | None = None, run_b
     return ev.compare_runs(_read(spark, root, "eval_assessments"), run_a, run_b)
 
 
-def find_regressions(spark: SparkSession, root: str, run_a: str | None = None, run_b: str | None = None) -> DataFrame:
-    """Records that went from yes to no between two runs."""
+def find_regressions(spark: SparkSession, root: str, run_a: str | None = None, run_b: str | None = None,
+                     report_dir: str | None = None) -> DataFrame:
+    """Records that went from yes to no between two runs; their number per scorer is written to ``report_dir/counts``."""
     if run_a is None or run_b is None:
         run_a, run_b = compared_runs(spark, root)
-    return ev.find_regressions(_read(spark, root, "eval_assessments"), run_a, run_b)
+    found = cut_lineage(ev.find_regressions(_read(spark, root, "eval_assessments"), run_a, run_b))
+    ev.regression_counts(found).write.mode("errorifexists").parquet(f"{report_dir or scratch_path(spark, 'regressions')}/counts")
+    return found
 
 
 def pair_runs(spark: SparkSession, root: str, run_v1: str | None = None, run_v2: str | None = None) -> DataFrame:
