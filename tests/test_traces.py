@@ -105,3 +105,13 @@ def test_search_filters_match_python(spark):
     assert ids(tag=("user", "ann"), state="OK") == ["t4", "t1"]
     assert ids(since=t0 + dt.timedelta(hours=1), until=t0 + dt.timedelta(hours=3)) == ["t3", "t2"]
     assert ids(app_name="app", limit=2) == ["t4", "t2"]
+
+
+def test_rollups_read_only_their_columns(spark, small):
+    from vellum.operators import traces as ops
+    from vellum.sources.tables import read_table
+
+    spans = read_table(spark, small, "trace_spans")
+    for job in (ops.trace_rollup, ops.tool_usage, ops.score_span_coverage):
+        plan = job(spans)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "hits" not in plan

@@ -369,7 +369,7 @@ def score_retrieval(merged: DataFrame, spans: DataFrame) -> DataFrame:
         "record_id", "source_id", "expected_retrieved_doc_uris")
     expected = recs.select("record_id", "source_id", F.explode("expected_retrieved_doc_uris").alias("uri")) \
         .where(F.col("uri").isNotNull()).distinct()
-    retrieved = (distinct_spans(spans).where(F.col("span_type") == "RETRIEVER")
+    retrieved = (distinct_spans(spans, "span_type", "hits").where(F.col("span_type") == "RETRIEVER")
                  .select(F.col("trace_id").alias("source_id"), F.explode("hits").alias("h"))
                  .select("source_id", F.col("h.doc_uri").alias("uri")).where(F.col("uri").isNotNull()).distinct())
     n_expected = expected.groupBy("record_id").agg(F.count(F.lit(1)).alias("expected"))

@@ -26,9 +26,12 @@ def distinct_traces(traces: DataFrame) -> DataFrame:
     return once_per(traces, "trace_id")
 
 
-def distinct_spans(spans: DataFrame) -> DataFrame:
-    """One row per span_id (rows equal in span_id are copies)."""
-    return once_per(spans, "span_id")
+def distinct_spans(spans: DataFrame, *columns: str) -> DataFrame:
+    """One row per span_id (rows equal in span_id are copies), with trace_id and ``columns``, or all.
+
+    Naming the columns keeps the others out of the scan and the copy-removing shuffle.
+    """
+    return once_per(spans.select("trace_id", "span_id", *columns) if columns else spans, "span_id")
 
 
 def trace_question(request: str | Column = "request") -> Column:
@@ -70,7 +73,7 @@ def curate_traces(traces: DataFrame, checked_spans: DataFrame) -> DataFrame:
 
 def trace_rollup(spans: DataFrame) -> DataFrame:
     """Per trace: wall-clock duration, model tokens, and counts of spans, model calls and tool calls."""
-    s = distinct_spans(spans)
+    s = distinct_spans(spans, "span_type", "start_time_ms", "end_time_ms", "input_tokens", "output_tokens")
     model = F.col("span_type") == "CHAT_MODEL"
     return s.groupBy("trace_id").agg(
         F.when(F.count_if(F.col("end_time_ms").isNull()) == 0,
@@ -134,7 +137,7 @@ def trace_token_cost(traces: DataFrame, in_rate: float = 0.0001, out_rate: float
 
 def tool_usage(spans: DataFrame) -> DataFrame:
     """TOOL spans per tool name and the traces using it, most used first."""
-    tools = distinct_spans(spans).where(F.col("span_type") == "TOOL")
+    tools = distinct_spans(spans, "span_type", "name").where(F.col("span_type") == "TOOL")
     return (tools.groupBy("name")
             .agg(F.count(F.lit(1)).alias("calls"), F.count_distinct("trace_id").alias("traces"))
             .orderBy(F.col("calls").desc(), F.col("name")))
@@ -142,7 +145,7 @@ def tool_usage(spans: DataFrame) -> DataFrame:
 
 def tool_calls_per_trace(spans: DataFrame) -> DataFrame:
     """Number of distinct TOOL spans per trace that has any."""
-    return (distinct_spans(spans).where(F.col("span_type") == "TOOL")
+    return (distinct_spans(spans, "span_type").where(F.col("span_type") == "TOOL")
             .groupBy("trace_id").agg(F.count(F.lit(1)).alias("_tools")))
 
 
@@ -169,7 +172,7 @@ def leaf_spans(spans: DataFrame) -> DataFrame:
 
 def slowest_span(spans: DataFrame, leaves_only: bool = True) -> DataFrame:
     """Per trace, the longest finished span (a leaf by default); ties to earlier start, then span_id."""
-    s = distinct_spans(spans)
+    s = distinct_spans(spans, "parent_span_id", "name", "span_type", "start_time_ms", "end_time_ms")
     cand = leaf_spans(s) if leaves_only else s
     cand = cand.where(F.col("end_time_ms").isNotNull()).withColumn(
         "duration_ms", F.col("end_time_ms") - F.col("start_time_ms"))
@@ -188,8 +191,7 @@ def span_tree(spans: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     folder as it is found (every ``checkpoint_every`` levels), so a step reads the previous
     level instead of recomputing every level before it.
     """
-    s = distinct_spans(spans).select("trace_id", "span_id", "parent_span_id", "name", "start_time_ms",
-                                     "end_time_ms")
+    s = distinct_spans(spans, "parent_span_id", "name", "start_time_ms", "end_time_ms")
     sib = Window.partitionBy("trace_id", "parent_span_id").orderBy("start_time_ms", "span_id")
     s = cut_lineage(s.withColumn("sibling_order", F.row_number().over(sib).cast("int")))
     level = s.where(F.col("parent_span_id").isNull()).select(
@@ -250,7 +252,7 @@ def retrieval_quality(spans: DataFrame, slow_ms: int = 500, weak: float = 0.3, r
     The recent spans are a bounded top-k (``orderBy().limit()``); they are unioned with the
     counted rows and reduced by one global aggregate.
     """
-    r = distinct_spans(spans).where((F.col("span_type") == "RETRIEVER") & F.col("end_time_ms").isNotNull()) \
+    r = distinct_spans(spans, "span_type", "start_time_ms", "end_time_ms", "status", "hits").where((F.col("span_type") == "RETRIEVER") & F.col("end_time_ms").isNotNull()) \
         .select("span_id", "start_time_ms", "end_time_ms", "status", "hits", best_score().alias("best"))
     has_score = F.coalesce(F.exists("hits", lambda x: x["score"].isNotNull()), F.lit(False))
     latest = (r.where((F.col("status") == "OK") & has_score)
@@ -309,7 +311,7 @@ def top_slowest_traces(traces: DataFrame, n: int = 5) -> DataFrame:
 
 def score_span_coverage(spans: DataFrame, tool: str = "search_docs") -> DataFrame:
     """Per trace: whether a RETRIEVER span and a TOOL span named ``tool`` both ran."""
-    s = distinct_spans(spans)
+    s = distinct_spans(spans, "span_type", "name")
     out = s.groupBy("trace_id").agg(
         F.bool_or(F.col("span_type") == "RETRIEVER").alias("has_retriever"),
         F.bool_or((F.col("span_type") == "TOOL") & (F.col("name") == tool)).alias("has_tool"),

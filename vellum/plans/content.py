@@ -354,7 +354,7 @@ def build_context(spark: SparkSession, root: str) -> DataFrame:
     """Context text of each retrieval from the newest knowledge-base snapshot."""
     kb = _kb(spark, root)
     snap = knowledge.snapshot(kb, knowledge.latest_version(kb))
-    return retrieval.build_context(distinct_spans(_read(spark, root, "trace_spans")), snap)
+    return retrieval.build_context(distinct_spans(_read(spark, root, "trace_spans"), "span_type", "hits"), snap)
 
 
 BUILD_CONTEXT_SQL = "WITH " + _SNAP.format(n="n", v="(SELECT max(version) FROM kb_revisions)") + """,
