@@ -14,7 +14,7 @@ TABLES = [
     "serving_endpoints", "gateway_requests", "agent_traces", "trace_spans", "eval_records", "eval_runs",
     "eval_assessments", "chat_messages", "response_deltas", "kb_revisions", "load_samples", "region", "nation",
     "customer", "supplier", "part", "orders", "lineitem", "events", "documents", "embeddings", "pages",
-    "benchmark", "labels", "conversations",
+    "benchmark", "labels", "conversations", "reasoning_responses", "text_vectors",
 ]
 
 

@@ -71,4 +71,4 @@ def test_classifiers_on_odd_tables(spark, data_dir, tmp_path):
 def read_embeddings(spark, root):
     from vellum.sources.tables import read_table
 
-    return read_table(spark, root, "embeddings").collect()
+    return read_table(spark, root, "text_vectors").collect()

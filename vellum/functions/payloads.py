@@ -68,8 +68,8 @@ def build_request(messages: Column, system: str | Column | None = None,
                   params: dict[str, object] | None = None) -> Column:
     """Chat request JSON: the system message first (when given), then ``messages``, then settings.
 
-    ``messages`` is an array of (role, content) structs with string contents (use
-    :func:`image_part` for an image-URL part). ``params`` are literal settings such as
+    ``messages`` is an array of (role, content) structs. Contents are texts, or arrays of
+    :func:`text_part` and :func:`image_part`. ``params`` are literal settings such as
     max_tokens and temperature.
     """
     msgs = messages
@@ -81,7 +81,16 @@ def build_request(messages: Column, system: str | Column | None = None,
     return F.to_json(F.struct(*fields))
 
 
+def _part(kind: str, text: Column, url: Column) -> Column:
+    image = F.when(url.isNotNull(), F.struct(url.alias("url")))
+    return F.struct(F.lit(kind).alias("type"), text.alias("text"), image.alias("image_url"))
+
+
+def text_part(text: str | Column) -> Column:
+    """A text part of a chat message that mixes texts and images."""
+    return _part("text", F.lit(text) if isinstance(text, str) else text, F.lit(None).cast("string"))
+
+
 def image_part(url: str | Column) -> Column:
-    """An image-URL content part of a chat message."""
-    u = F.lit(url) if isinstance(url, str) else url
-    return F.to_json(F.struct(F.lit("image_url").alias("type"), F.struct(u.alias("url")).alias("image_url")))
+    """An image-URL part of a chat message that mixes texts and images."""
+    return _part("image_url", F.lit(None).cast("string"), F.lit(url) if isinstance(url, str) else url)

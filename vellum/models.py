@@ -177,3 +177,10 @@ class ToolPlanner:
             return json.dumps({"content": f"Based on the {self.tool} result: {last.get('content') or ''}"})
         question = next((m.get("content") for m in reversed(messages) if m.get("role") == "user"), "") or ""
         return json.dumps({"tool_call": {"name": self.tool, "arguments": json.dumps({"q": question})}})
+
+
+def describe_address(request: str) -> str:
+    """Describe the images of a chat request by the words in their addresses; it never opens them."""
+    parts = json.loads(request)["messages"][-1]["content"]
+    words = [w for p in parts if p["type"] == "image_url" for w in re.findall(r"[^\W_]+", p["image_url"]["url"])]
+    return "An image about " + " ".join(words)

@@ -163,7 +163,8 @@ def split_reasoning(log: DataFrame) -> DataFrame:
     A reasoning model answers with ``content`` as a list of blocks: ``reasoning`` blocks
     carry a ``summary`` list of ``summary_text`` parts and ``text`` blocks carry the answer.
     Plain string content is all answer. ``reasoning`` joins the summary texts with a
-    newline (null when there are none); ``answer`` joins the text blocks.
+    newline (null when there are none); ``answer`` joins the text blocks (null when the
+    model stopped before its answer).
     """
     ok = log.where(F.col("status_code") == 200)
     v = F.try_parse_json("response")
@@ -172,12 +173,12 @@ def split_reasoning(log: DataFrame) -> DataFrame:
     blocks = F.try_variant_get(
         content, "$", "array<struct<type:string,text:string,summary:array<struct<type:string,text:string>>>>")
     summaries = F.flatten(F.transform(F.filter(blocks, lambda b: b["type"] == "reasoning"),
-                                      lambda b: F.transform(b["summary"], lambda s: s["text"])))
+                                      lambda b: F.coalesce(F.transform(b["summary"], lambda s: s["text"]), F.array().cast("array<string>"))))
     answers = F.transform(F.filter(blocks, lambda b: b["type"] == "text"), lambda b: b["text"])
     return distinct_requests(ok.where(v.isNotNull()).select(
         "request_id",
         F.when(blocks.isNotNull() & (F.size(summaries) > 0), F.array_join(summaries, "\n")).alias("reasoning"),
-        F.when(blocks.isNotNull(), F.array_join(answers, "")).otherwise(as_text).alias("answer"),
+        F.when(blocks.isNull(), as_text).when(F.size(answers) > 0, F.array_join(answers, "")).alias("answer"),
         F.coalesce(F.size(summaries), F.lit(0)).cast("int").alias("reasoning_blocks"),
     ))
 

@@ -81,11 +81,12 @@ def logistic_pipeline(features: Sequence[str] = TEXT_FEATURES, label: str = "lab
 
 
 def tree_pipeline(features: Sequence[str] = TEXT_FEATURES, label: str = "label", depth: int = 5,
-                  bins: int = 32, seed: int = 42) -> Pipeline:
-    """Assemble and fit a decision tree."""
+                  bins: int = 32, seed: int = 42, leaf: float = 0.0) -> Pipeline:
+    """Assemble and fit a decision tree whose leaves hold at least the share ``leaf`` of the training rows."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
-        DecisionTreeClassifier(featuresCol="features", labelCol=label, maxDepth=depth, maxBins=bins, seed=seed),
+        DecisionTreeClassifier(featuresCol="features", labelCol=label, maxDepth=depth, maxBins=bins, seed=seed,
+                               minWeightFractionPerNode=leaf),
     ])
 
 

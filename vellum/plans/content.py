@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vellum.operators import chat, knowledge, load_tests, responses, retrieval
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.traces import distinct_spans
-from vellum.session import ensure_utc, scratch_path
+from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
 
 
@@ -281,6 +281,20 @@ def tfidf_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return retrieval.tfidf_search(_read(spark, root, "documents"), _read(spark, root, "benchmark"), k)
 
 
+def benchmark_retriever(spark: SparkSession, root: str, v: int | None = None, k: int = 5, report_dir: str | None = None) -> DataFrame:
+    """Recall of the keyword retriever for every evaluation record that expects help-center documents.
+
+    Mean recall and mean reciprocal rank over all records are written to ``report_dir/metrics``.
+    """
+    kb = _kb(spark, root)
+    snap = knowledge.snapshot(kb, knowledge.latest_version(kb) if v is None else v)
+    found = cut_lineage(retrieval.retriever_recall(merge_eval_records(_read(spark, root, "eval_records")), snap, k))
+    report = found.agg(F.avg("recall").alias("mean_recall"),
+                       F.avg(F.coalesce(1 / F.col("first_rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+    report.write.parquet(f"{report_dir or scratch_path(spark, 'retriever-benchmark')}/metrics")
+    return found
+
+
 TFIDF_SEARCH_SQL = "WITH " + _TFIDF + """,
 cand AS (SELECT item_id, doc_id, score FROM sc WHERE score > 0
          UNION ALL
@@ -350,6 +364,21 @@ def vector_search(spark: SparkSession, root: str, k: int = 10, same_label: bool
     return retrieval.vector_search(_read(spark, root, "embeddings"), k, same_label)
 
 
+def retrieve_passages(spark: SparkSession, root: str, k: int = 5, where: str | None = None, columns: tuple[str, ...] = ("text",)) -> DataFrame:
+    """The ``k`` passages nearest to every question, with ``columns`` of the passage.
+
+    ``where`` is a condition on the passages' columns; it is applied before the search.
+    """
+    vectors = _read(spark, root, "text_vectors")
+    passages = vectors.where("kind = 'passage'").where(where or "true")
+    found = retrieval.nearest_vectors(
+        vectors.where("kind = 'question'").select(F.col("vec_id").alias("query_id"), "embedding"),
+        passages.select(F.col("vec_id").alias("candidate_id"), "embedding"), k)
+    details = passages.select(F.col("vec_id").alias("candidate_id"), F.struct(*columns).alias("passage"))
+    return found.join(details, "candidate_id").select(
+        F.col("query_id").alias("question_id"), "rank", F.col("candidate_id").alias("passage_id"), "score", "passage.*")
+
+
 def build_context(spark: SparkSession, root: str) -> DataFrame:
     """Context text of each retrieval from the newest knowledge-base snapshot."""
     kb = _kb(spark, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import gateway
+from vellum.operators.json_fields import field_inventory
 from vellum.session import ensure_utc, scratch_path
 from vellum.sources.sinks import append_new
 from vellum.sources.tables import read_table
@@ -231,8 +232,15 @@ FROM c
 
 
 def split_reasoning(spark: SparkSession, root: str) -> DataFrame:
-    """Reasoning summary and final answer of each successful call."""
-    return gateway.split_reasoning(_log(spark, root))
+    """Reasoning summary and final answer of each successful call of a reasoning model."""
+    return gateway.split_reasoning(read_table(spark, root, "reasoning_responses"))
+
+
+def response_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the logged responses of all models hold, of which types, and in how many responses."""
+    tables = [gateway.distinct_requests(read_table(spark, root, name).select("request_id", "response"))
+              for name in ("gateway_requests", "reasoning_responses")]
+    return field_inventory(tables[0].unionAll(tables[1]), "response")
 
 
 #: Words that could mark a technical question when choosing generation settings; pass as ``terms``.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from vellum import models
-from vellum.functions.payloads import is_json
+from vellum.functions.payloads import build_request, image_part, is_json, text_part
 from vellum.functions.text import render_template
 from vellum.functions.tokens import equal_slices, fixed_length, token_count, token_ids
 from vellum.operators import inference as inf
@@ -456,3 +456,19 @@ def concat_pages(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("page", "page_id", "text"))),
                                  lambda x: x["text"]), "\n").alias("text"))
+
+
+def describe_images(spark: SparkSession, root: str, model=None, prompt: str = "Describe this image.", out: str | None = None) -> DataFrame:
+    """A vision model's description, or the error, of the image at every page's address.
+
+    Answers are stored under ``out`` once per page; reading them again calls no model. A page
+    without an address gets an error and no call.
+    """
+    content = F.array(text_part(prompt), image_part(F.col("url")))
+    request = build_request(F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))))
+    pages = _read(spark, root, "pages").select("page_id", F.when(F.col("url").isNotNull(), request).alias("request"))
+    answers = inf.store_responses(pages, "page_id", F.col("request"), out or scratch_path(spark, "image-descriptions"),
+                                  model=model or models.describe_address)
+    answers = answers.select(F.col("key").cast("long").alias("page_id"), F.col("response").alias("description"),
+                             F.when(F.col("response").isNull(), F.coalesce("error", F.lit("no description"))).alias("error"))
+    return pages.join(answers, "page_id").select("page_id", "request", "description", "error")

@@ -25,20 +25,27 @@ def _known(df: DataFrame, label: str = "label") -> DataFrame:
 def report_metrics(predictions: DataFrame, label: str, report_dir: str) -> DataFrame:
     """Write accuracy and per-class and weighted precision, recall and F1 to ``report_dir/metrics``.
 
+    Cross-entropy is added where ``predictions`` has the true class's probability in ``p_true``.
+
     The predictions are first written to the shared checkpoint folder, so the metrics and
     the caller read the same scored rows instead of scoring the test set twice.
     """
     scored = cut_lineage(predictions)
-    ml.classification_metrics(scored, label).write.mode("errorifexists").parquet(f"{report_dir}/metrics")
-    return scored
+    metrics = ml.classification_metrics(scored, label)
+    if "p_true" in scored.columns:
+        losses = ml.loss_metrics(_known(scored, label).withColumn("correct", F.col("prediction") == F.col(label)))
+        metrics = metrics.unionByName(losses.select(
+            F.lit("cross_entropy").alias("metric"), F.lit(None).cast("string").alias("class"), F.col("cross_entropy").alias("value")))
+    metrics.write.mode("errorifexists").parquet(f"{report_dir}/metrics")
+    return scored.drop("p_true")
 
 
 def labelled_documents(spark: SparkSession, root: str, ratio: float = 0.7) -> DataFrame:
-    """Documents joined to their labels, with text features and the train/test split."""
+    """Text features, labels and train/test split of the labelled documents, computed once and stored."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels")
     joined = docs.join(labels, "doc_id", "inner")
-    return ml.text_features(ml.train_test_split(joined, "doc_id", ratio))
+    return cut_lineage(ml.text_features(ml.train_test_split(joined, "doc_id", ratio)).drop("text"))
 
 
 def train_test_split(spark: SparkSession, root: str, ratio: float = 0.7, salt: str = "") -> DataFrame:
@@ -82,14 +89,28 @@ def document_quality_classifier(spark: SparkSession, root: str, model_dir: str |
     return report_metrics(scored, "quality", model_dir)
 
 
+#: Smallest shares of the training rows in a leaf that the toxicity tree tries.
+LEAF_SHARES = (0.005, 0.02, 0.05, 0.2)
+
+
 def toxicity_tree_classifier(spark: SparkSession, root: str, depth: int = 5, bins: int = 32,
                              report_dir: str | None = None) -> DataFrame:
     """Toxicity predictions of a decision tree for the test split; metrics under ``report_dir/metrics``.
 
-    Toxic documents are rare, so the report's per-class recall matters more than accuracy.
+    Toxic documents are rare, so small leaves mostly learn noise: the smallest share of the
+    training rows that a leaf may hold is the one most accurate on a second split of them.
     """
     data = labelled_documents(spark, root).withColumn("label", F.col("toxic").cast("double"))
-    model = ml.tree_pipeline(label="label", depth=depth, bins=bins).fit(_known(data.where(F.col("split") == "train")))
+    train = _known(data.where(F.col("split") == "train"))
+    inner = ml.train_test_split(train, "doc_id", 0.7, "leaf")
+    fit, valid = inner.where(F.col("split") == "train"), inner.where(F.col("split") == "test")
+
+    def accuracy(leaf: float) -> float:
+        model = ml.tree_pipeline(label="label", depth=depth, bins=bins, leaf=leaf).fit(fit)
+        return model.transform(valid).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+
+    leaf = max(LEAF_SHARES, key=lambda share: (accuracy(share), share))
+    model = ml.tree_pipeline(label="label", depth=depth, bins=bins, leaf=leaf).fit(train)
     scored = _binary(model.transform(data.where(F.col("split") == "test")), inclusive=False)
     scored = scored.select("doc_id", F.col("toxic").cast("int"), "prediction", "probability")
     return report_metrics(scored, "toxic", report_dir or scratch_path(spark, "toxicity_tree"))
@@ -97,7 +118,7 @@ def toxicity_tree_classifier(spark: SparkSession, root: str, depth: int = 5, bin
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings with their split; a vector that is missing has no features and takes no part."""
-    vecs = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
+    vecs = read_table(spark, root, "text_vectors").where(F.col("embedding").isNotNull())
     return ml.train_test_split(ml.vector_frame(vecs), "vec_id")
 
 
@@ -114,13 +135,20 @@ def _score_vectors(model, data: DataFrame) -> DataFrame:
     return model.stages[-1].transform(data.where(F.col("split") == "test"))
 
 
+def _true_probability(labels: list[str]):
+    """The scored probability of each row's own label: 0 for labels that training never saw, null without one."""
+    at = F.array_position(F.array(*[F.lit(int(v)) for v in labels]), F.col("label")).cast("int")
+    return F.when(at > 0, F.get(vector_to_array(F.col("probability")), at - 1)).when(at == 0, 0.0)
+
+
 def _vector_classifier(spark: SparkSession, root: str, kind: str, report_dir: str | None) -> DataFrame:
     data = _vectors(spark, root)
     model = _fit_vectors(data, kind)
-    scored = ml.decode_prediction(_score_vectors(model, data), ml.indexed_labels(model))
+    labels = ml.indexed_labels(model)
+    scored = ml.decode_prediction(_score_vectors(model, data).withColumn("p_true", _true_probability(labels)), labels)
     scored = scored.select("vec_id", F.col("label").cast("int"),
                            F.col("prediction_label").cast("int").alias("prediction"),
-                           F.col("prediction_probability").alias("probability"))
+                           F.col("prediction_probability").alias("probability"), "p_true")
     return report_metrics(scored, "label", report_dir or scratch_path(spark, f"embedding_{kind}"))
 
 
@@ -173,12 +201,8 @@ def loss_metrics(spark: SparkSession, root: str) -> DataFrame:
     model = _fit_vectors(data, "forest")
     labels = ml.indexed_labels(model)
     scored = _known(_score_vectors(model, data))
-    index = {int(v): i for i, v in enumerate(labels)}
-    pos = F.element_at(F.create_map(*[x for k, i in index.items() for x in (F.lit(k), F.lit(i))]), F.col("label"))
-    probs = vector_to_array(F.col("probability"))
-    examples = scored.select(
-        "label", F.coalesce(F.element_at(probs, pos + 1), F.lit(0.0)).alias("p_true"),
-        (F.col("prediction") == F.coalesce(pos, F.lit(-1)).cast("double")).alias("correct"))
+    examples = ml.decode_prediction(scored, labels).select(
+        "label", _true_probability(labels).alias("p_true"), (F.col("prediction_label") == F.col("label")).alias("correct"))
     overall = ml.loss_metrics(examples).withColumn("label", F.lit(None).cast("int"))
     per = ml.loss_metrics(examples, by=["label"])
     cols = ["label", "examples", "cross_entropy", "perplexity", "accuracy"]

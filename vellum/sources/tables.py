@@ -63,6 +63,11 @@ SCHEMAS: dict[str, str] = {
         "sample_id bigint, endpoint_name string, concurrency int, target_output_tokens int, worker int, "
         "started_at timestamp, prompt_tokens int, completion_tokens int, latency_s double, status_code int"
     ),
+    "reasoning_responses": (
+        "request_id string, request_time timestamp, served_entity_id string, status_code int, question string, "
+        "response string"
+    ),
+    "text_vectors": "vec_id bigint, kind string, label int, lang string, text string, embedding array<float>",
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
