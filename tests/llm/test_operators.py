@@ -8,7 +8,6 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from vellum.llm import decontamination, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, tool_calls, toxicity
 from vellum.session import scratch_path
@@ -192,25 +191,32 @@ def test_empty_tables(spark, docs):
     assert line_copies.line_report(none).count() == pseudonyms.pseudonymize(none, "k").count() == sharding.to_slots(none).count() == 0
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_groups_of_near_lines_match_all_pairs(spark):
     pick = np.random.RandomState(9)
     texts, group = [], []
-    for g in range(6):
-        base = sentence(50 + g, 60).split()
+    for g, n in enumerate((8, 10, 14, 20, 30, 40)):
+        base = sentence(50 + g, n).split()
         for _ in range(12):
             line = list(base)
-            line[pick.randint(60)] += "x"
+            for at in pick.choice(n, max(1, n // 10), replace=False):
+                line[at] = f"w{pick.randint(5000)}"
             texts.append(" ".join(line))
             group.append(g)
     order = pick.permutation(len(texts))
-    docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order.tolist())], "doc_id long, text string")
+    lines = [texts[k] for k in order]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     dropped = {r.doc_id for r in line_copies.repeated_lines(docs).collect()}
-    hashes = []
-    for k in order:
-        words = [xxhash.xxh64(w, seed=42).intdigest() for w in set(texts[k].split())]
-        hashes.append(sum(1 << b for b in range(64) if 2 * sum(w >> b & 1 for w in words) > len(words)))
-    low = list(range(len(texts)))
-    for i, j in itertools.combinations(range(len(texts)), 2):
-        if (hashes[i] ^ hashes[j]).bit_count() <= line_copies.NEAR_BITS and group[order[i]] == group[order[j]]:
+    low = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        if group[order[i]] == group[order[j]] and 10 * edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j])):
             low = [min(low[i], low[j]) if x in (low[i], low[j]) else x for x in low]
     assert dropped == {i for i, x in enumerate(low) if x != i} and len(dropped) > len(texts) // 2

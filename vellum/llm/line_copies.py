@@ -1,11 +1,12 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared in lower case with single spaces. Equal lines are one line from the start.
-Longer ones get a 64-bit SimHash of their distinct words. Two hashes at most three bits apart
-agree on at least two of five blocks, so joining on pairs of blocks finds every such pair, and an
-edit distance within a tenth of the longer line confirms it. Lines are first compared with one
-line of each pair of blocks, which connects most of a large group; after that, lines outside the
-largest group of their blocks are compared with all lines there that they are not connected to.
+Lines are compared in lower case with single spaces. Equal lines are one line from the start. Two
+others are near if their edit distance is within a tenth of the longer line. Lines meet by their
+longest runs of two words: an edit spoils few runs, and long ones are rare in other lines.
+A shared run also tells the fewest edits around it, by what the characters before and after
+it differ in number; only pairs that pass are compared as texts. Each line is first compared with one
+line of each of its runs, which connects most of a large group; after that, lines outside the
+largest group of their run are compared with all lines there that they are not connected to.
 Only the first occurrence in each connected group stays, by document id and position.
 
 Lines of fewer than five distinct words are only compared exactly. Empty lines and lines of white space
@@ -15,87 +16,89 @@ result; null ids come first.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.tables import broadcast_if_small, components, stored
 
-#: Most differing bits of two lines' hashes, the fewest distinct words of a line that is compared by them,
-#: and the share of a line's characters that may differ.
-NEAR_BITS, NEAR_WORDS, NEAR_SHARE = 3, 5, 0.1
-#: Where the blocks of a hash begin and end; two more than the bits that may differ.
-BLOCKS = (0, 13, 26, 39, 52, 64)
-#: The lowest bit of each half of a long.
-_HALVES = 0x0000000100000001
-
-
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >> 63 else bits
+#: The fewest distinct words of a line that is compared nearly, and the share of a line's characters that may differ.
+NEAR_WORDS, NEAR_SHARE = 5, 0.1
+#: Runs of two words by which a line meets others.
+RUNS = 6
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, place, line, print_a, print_b`` of each line with a word."""
+    """``doc_id, text_hash, place, line, print_a, print_b, spot`` of each line with a word; ``spot`` hashes its place."""
     line = F.trim(F.regexp_replace(F.lower("raw"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-            .select("doc_id", "text_hash", "place", line.alias("line")).where("line <> ''")
-            .withColumn("print_a", F.xxhash64("line")).withColumn("print_b", F.xxhash64(F.lit(1), "line")))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("raws"))
+            .select("doc_id", "text_hash", F.posexplode("raws").alias("place", "raw")).where(F.btrim("raw", F.lit(" \t\n\v\f\r")) != "")
+            .select("doc_id", "text_hash", "place", line.alias("line"))
+            .withColumn("print_a", F.xxhash64("line")).withColumn("print_b", F.xxhash64(F.lit(1), "line"))
+            .withColumn("spot", F.xxhash64("doc_id", "text_hash", "place")))
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """``print_a, print_b, copies, words, simhash`` of each distinct line.
+    """``print_a, print_b, copies, spot, n_chars, key0, before0, ...`` of each distinct line.
 
-    Bit ``i`` of a SimHash is set if it is set in most hashes of the line's distinct words. The
-    ``i``-th of 32 sums counts bits ``i`` and ``i + 32`` of all hashes, each in half of a long.
-    Texts are shuffled once: the words of a line are counted where its copies were brought together.
+    ``key`` is the hash of a run and ``before`` the number of characters before it. Both are null for lines of
+    few words. ``spot`` is one place of the line. Texts are not shuffled.
     """
-    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_HALVES))).alias(f"s{i}") for i in range(32)]
-    once = lines.groupBy("print_a", "print_b").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    counted = (once.select("print_a", "print_b", "copies", F.explode(hashes).alias("hash"))
-               .groupBy("print_a", "print_b").agg(F.max("copies").alias("copies"), F.count("*").alias("words"), *sums))
-
-    def value(bit: int) -> Column:
-        count = F.shiftrightunsigned(f"s{bit % 32}", bit // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF))
-        return F.when(count * 2 > F.col("words"), F.lit(_signed(1 << bit)).cast("long")).otherwise(F.lit(0).cast("long"))
-
-    return counted.select("print_a", "print_b", "copies", "words", reduce(Column.bitwiseOR, map(value, range(64))).alias("simhash"))
-
-
-def _block_keys(simhash: str) -> Column:
-    """One key for each choice of two blocks: the number of the choice and the bits of both."""
-    blocks = [F.shiftrightunsigned(simhash, low).bitwiseAND(F.lit((1 << high - low) - 1)) for low, high in zip(BLOCKS[:-1], BLOCKS[1:])]
-    return F.array(*(F.lit(nth << 26).cast("long").bitwiseOR(F.shiftleft(a, 13)).bitwiseOR(b) for nth, (a, b) in enumerate(combinations(blocks, 2))))
+    def rank(word: Column, at: Column) -> Column:
+        # From the top: how short the run is, a part of its hash, its place.
+        following = F.get("words", at + 1)
+        short = F.lit(127) - F.least(F.length(word) + F.coalesce(F.length(following), F.lit(0)), F.lit(127))
+        return F.coalesce(F.shiftleft(short.cast("long"), 56).bitwiseOR(F.shiftleft(F.xxhash64(word, following).bitwiseAND(F.lit(0xFFFFFFFF)), 24))
+                          .bitwiseOR(at.cast("long")), F.lit(0).cast("long"))
+
+    ranked = (lines.select("print_a", "print_b", "spot", "line", F.split("line", " ").alias("words"))
+              .withColumn("picks", F.when(F.size(F.array_distinct("words")) >= NEAR_WORDS, F.slice(F.sort_array(F.transform("words", rank)), 1, RUNS))))
+    at = [F.get("picks", F.lit(i)).bitwiseAND(F.lit(0xFFFFFF)).cast("int") for i in range(RUNS)]
+    placed = ranked.select("print_a", "print_b", "spot", "line", "words", *(a.alias(f"at{i}") for i, a in enumerate(at)))
+    runs = [c for i in range(RUNS) for c in (
+        F.when(F.col(f"at{i}").isNotNull(), F.xxhash64(F.get("words", f"at{i}"), F.get("words", F.col(f"at{i}") + 1))).alias(f"key{i}"),
+        F.expr(f"length(substring_index(line, ' ', at{i}))").alias(f"before{i}"))]
+    return (placed.select("print_a", "print_b", "spot", F.length("line").alias("n_chars"), *runs).groupBy("print_a", "print_b")
+            .agg(F.count("*").alias("copies"), F.min("spot").alias("spot"), F.max("n_chars").alias("n_chars"),
+                 *(F.max(f"{c}{i}").alias(f"{c}{i}") for i in range(RUNS) for c in ("key", "before"))))
+
+
+def _may_be_near(x: str, y: str) -> Column:
+    """Whether the characters before and after a shared run leave two lines within the edit distance."""
+    return F.expr(f"abs({x}before - {y}before) + abs({x}n_chars - {x}before - {y}n_chars + {y}before)"
+                  f" <= cast({NEAR_SHARE} * greatest({x}n_chars, {y}n_chars) as int)")
+
+
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """``key, node, copies, n_chars, before`` of the lines that share a run with one they may be near to."""
+    runs = F.array(*(F.struct(F.col(f"key{i}").alias("key"), F.col(f"before{i}").alias("before")) for i in range(RUNS)))
+    by_length = Window.partitionBy("key").orderBy("n_chars")
+    keys = (distinct.where("key0 is not null").select("node", "copies", "n_chars", F.inline(runs)).where("key is not null")
+            .withColumn("shorter", F.lag("n_chars").over(by_length)).withColumn("longer", F.lead("n_chars").over(by_length))
+            .where(f"n_chars - shorter <= {NEAR_SHARE} * n_chars or longer - n_chars <= {NEAR_SHARE} * longer").drop("shorter", "longer"))
+    keys = stored(keys, "line-runs")
+    return stored(keys.alias("x").join(keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_be_near("x.", "y."),
+                                       "left_semi"), "line-meetings")
 
 
 def _near_links(meetings: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect every group of near lines.
-
-    ``meetings(key, node, copies, simhash)`` has the lines that share a key, ``texts(node, line)`` their texts.
-    """
-    def near(x: str, y: str) -> Column:
-        return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= NEAR_BITS
-
+    """Links ``a, b`` that connect every group of near lines; ``texts(node, line)`` has the lines of ``meetings``."""
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the edit distance."""
         text = lambda k: texts.select(F.col("node").alias(k), F.col("line").alias(f"line_{k}"))
         most = f"cast({NEAR_SHARE} * greatest(length(line_a), length(line_b)) as int)"
-        both = stored(pairs.distinct(), "line-pairs").join(text("a"), "a").join(text("b"), "b")
-        return stored(both.where(f"abs(length(line_a) - length(line_b)) <= {most}")
-                      .where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b"), "line-links")
-
-    leads = meetings.groupBy("key").agg(F.max(F.struct("copies", "node", "simhash")).alias("lead"))
-    links = confirmed(meetings.join(leads, "key").where((F.col("node") != F.col("lead.node")) & near("simhash", "lead.simhash"))
-                      .select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")))
-    grouped = stored(meetings.join(components(links), "node", "left")
-                     .select("key", "node", "simhash", F.coalesce("component", "node").alias("component")), "line-groups")
+        both = text("a").join(broadcast_if_small(stored(pairs.distinct(), "line-pairs")), "a").join(text("b"), "b")
+        return stored(both.where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b"), "line-links")
+
+    leads = meetings.groupBy("key").agg(F.max(F.struct("copies", "node", "n_chars", "before")).alias("lead"))
+    led = stored(meetings.join(leads, "key").where("node <> lead.node"), "led-lines")
+    links = confirmed(led.where(_may_be_near("", "lead.")).select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")))
+    grouped = stored(led.join(components(links), "node", "left")
+                     .select("key", "node", "n_chars", "before", F.coalesce("component", "node").alias("component")), "line-groups")
     largest = (grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    open_keys = grouped.join(stored(largest, "line-open-blocks"), "key")
+    open_keys = stored(grouped.join(largest, "key"), "line-open-runs")
     apart = (open_keys.where("component <> largest").alias("x").join(open_keys.alias("y"), "key")
-             .where((F.col("x.component") != F.col("y.component")) & near("x.simhash", "y.simhash"))
+             .where((F.col("x.component") != F.col("y.component")) & _may_be_near("x.", "y."))
              .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")))
     return links.unionAll(confirmed(apart))
 
@@ -104,15 +107,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, place`` of every line that repeats an earlier one."""
     lines = _lines(docs)
     distinct = stored(_distinct_lines(lines).withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    keys = distinct.where(F.col("words") >= NEAR_WORDS).select("node", "copies", "simhash", F.explode(_block_keys("simhash")).alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "line-blocks")
-    meetings = stored(keys.join(broadcast_if_small(shared), "key"), "line-meetings")
+    meetings = _meetings(distinct)
 
     met = meetings.select("node").distinct().withColumn("met", F.lit(True))
-    wanted = stored(distinct.join(met, "node", "left").where("copies > 1 or met").select("print_a", "print_b", "node", "met"), "wanted-lines")
+    wanted = stored(distinct.join(met, "node", "left").where("copies > 1 or met")
+                    .select("print_a", "print_b", "node", F.when(F.col("met"), F.col("spot")).alias("text_spot")), "wanted-lines")
     found = stored(lines.join(broadcast_if_small(wanted), ["print_a", "print_b"])
-                   .select("node", F.struct("doc_id", "text_hash", "place").alias("at"), F.when(F.col("met"), F.col("line")).alias("line")), "found-lines")
-    texts = stored(found.where("line is not null").groupBy("node").agg(F.first("line").alias("line")), "line-texts")
+                   .select("node", F.struct("doc_id", "text_hash", "place").alias("at"), F.when(F.col("spot") == F.col("text_spot"), F.col("line")).alias("line")),
+                   "found-lines")
+    texts = found.where("line is not null").select("node", "line")
 
     placed = (found.select("node", "at").join(components(_near_links(meetings, texts)), "node", "left")
               .select("at", F.coalesce("component", "node").alias("component")))
