@@ -59,6 +59,22 @@ def test_near_copies_match_all_pairs(docs, rows):
     assert kept.where("text rlike '[a-z]'").count() == len({g for g, s in zip(group, sets) if s})
 
 
+def test_crowded_routes_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 12)
+    pick = np.random.RandomState(4)
+    sets = [set(pick.choice(60, pick.randint(20, 50), replace=False).tolist()) for _ in range(100)]
+    bits = np.zeros((100, near_copies.BITS), bool)
+    for i, s in enumerate(sets):
+        bits[i, list(s)] = True
+    rows = spark.createDataFrame([(7, i, len(s), i // 2) for i, s in enumerate(sets)], "route long, node long, n_shingles long, component long")
+    marks = spark.createDataFrame([(i, bytearray(np.packbits(b).tobytes())) for i, b in enumerate(bits)], "node long, bitmap binary")
+    held = [r["count"] for r in near_copies._block_pairs(rows, 60).groupBy("route", "low", "high").count().collect()]
+    assert max(held) <= 24 and len(held) > 9
+    found = {(r.b, r.a) for r in near_copies._tree_pairs(rows, marks, 60).collect()}
+    assert found == {(i, j) for i, j in itertools.combinations(range(100), 2)
+                     if i // 2 != j // 2 and 100 * len(sets[i] & sets[j]) >= 60 * len(sets[i] | sets[j])}
+
+
 def test_quality_measurements_and_policies(docs, rows):
     ledger = {(r.doc_id, r.n_words): r for r in quality.rule_ledger(docs).collect()}
     for doc_id, text, *_ in rows:

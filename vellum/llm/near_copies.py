@@ -14,7 +14,9 @@ similarity reaches the threshold; the join returns the groups that links connect
 4. On routes where several groups still meet, a signature tree is built over the classes: its
    nodes hold the OR of token bitmaps, the range of set sizes and whether all classes are in one
    group. Walking the tree against itself drops pairs of nodes that cannot overlap enough or are
-   in the same group; the remaining pairs of classes are verified.
+   in the same group; the remaining pairs of classes are verified. A crowded route is cut
+   into blocks of bounded length, by size, and each pair of blocks has a tree of its own, so no
+   task holds a whole route.
 
 Words are maximal runs of characters other than ASCII white space, with A-Z in lower case. A
 text of fewer words than a shingle has is one shingle; a null text, or one without words, is empty
@@ -35,6 +37,8 @@ from vellum.llm.words import mix, shingle_sets, slices
 SKETCH = 48
 #: Bits of a bitmap, and children per node of a signature tree.
 BITS, FANOUT = 4096, 8
+#: Most classes of a route in one block, and pairs found before they are passed on.
+BLOCK, PASS_ON = 1024, 1 << 20
 
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
@@ -123,15 +127,17 @@ def _may_reach(x: np.ndarray, y: np.ndarray, spare: np.ndarray, sizes: np.ndarra
     return (100 + percent) * (room + spare) >= percent * sizes
 
 
-def signature_tree_pairs(size: np.ndarray, group: np.ndarray, bitmap: np.ndarray, percent: int) -> np.ndarray:
+def signature_tree_pairs(size: np.ndarray, group: np.ndarray, bitmap: np.ndarray, percent: int, side: np.ndarray | None = None) -> np.ndarray:
     """Pairs of rows, as an array of shape (n, 2), that may be similar and are in different groups.
 
     Rows are the leaves of a tree, ordered by size and group. A node keeps the OR of its
     bitmaps, its range of sizes and its group if it has only one. The tree is walked against
     itself level by level; a pair of nodes goes on only while some pair of leaves below could pass.
+    With ``side``, 0 or 1 for each row, only pairs of rows on different sides count.
     """
-    order = np.lexsort((group, size))
+    order = np.lexsort((group, size) if side is None else (group, size, side))
     bitmap, size, group = bitmap[order], size[order], group[order]
+    left = len(size) if side is None else int(np.count_nonzero(side == 0))
     spare = size - np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64)
     levels = [(bitmap, size, size, spare, group, group)]
     while len(levels[-1][1]) > FANOUT:
@@ -144,6 +150,9 @@ def signature_tree_pairs(size: np.ndarray, group: np.ndarray, bitmap: np.ndarray
         bits, low, high, spare, first, last = levels[depth]
         fits = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
         fits &= ~((first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b]))
+        if side is not None:
+            # Rows below node i are i * FANOUT ** depth and those after it; a is never after b.
+            fits &= (a * FANOUT ** depth < left) & ((b + 1) * FANOUT ** depth > left)
         a, b = a[fits], b[fits]
         kept = [np.zeros(0, bool)]
         for i in range(0, len(a), 1 << 16):
@@ -160,33 +169,64 @@ def signature_tree_pairs(size: np.ndarray, group: np.ndarray, bitmap: np.ndarray
     return np.stack([order[a], order[b]], axis=1)[a != b]
 
 
-def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of classes in different groups found by the signature tree of each route."""
-    def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        route, node = table["route"].to_numpy(), table["node"].to_numpy()
-        size, group, bitmap = table["n_shingles"].to_numpy(), table["component"].to_numpy(), _words_of(table["bitmap"])
-        cut = np.concatenate([[0], np.flatnonzero(route[1:] != route[:-1]) + 1, [len(route)]])
-        found = [np.empty((0, 2), np.int64)]
-        for i, j in zip(cut[:-1], cut[1:]):
-            found.append(node[i:j][signature_tree_pairs(size[i:j], group[i:j], bitmap[i:j], percent)])
+def _block_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """``route, low, high, side, node, n_shingles, component``: the classes of each pair of blocks that may hold similar ones.
+
+    ``rows`` has ``route, node, n_shingles, component``. Blocks of a route are numbered by size; ``side`` is 0 in block
+    ``low`` and 1 in another block ``high``.
+    """
+    along = Window.partitionBy("route").orderBy("n_shingles", "component", "node")
+    blocks = stored(rows.select("route", "node", "n_shingles", "component", F.floor((F.row_number().over(along) - 1) / BLOCK).alias("block")), "route-blocks")
+    spans = blocks.groupBy("route", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+                                                 F.min("component").alias("first"), F.max("component").alias("last"))
+    pairs = (spans.alias("x").join(spans.alias("y"), (F.col("x.route") == F.col("y.route")) & (F.col("x.block") <= F.col("y.block")))
+             .where(f"100 * x.most >= {percent} * y.least and not (x.first = x.last and y.first = y.last and x.first = y.first)")
+             .select("x.route", F.col("x.block").alias("low"), F.col("y.block").alias("high")))
+    sides = F.when(F.col("low") == F.col("high"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    sided = pairs.withColumn("side", F.explode(sides)).withColumn("block", F.when(F.col("side") == 0, F.col("low")).otherwise(F.col("high")))
+    return blocks.join(sided, ["route", "block"]).select("route", "low", "high", "side", "node", "n_shingles", "component")
+
+
+def _tree_pairs(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of classes in different groups found by the signature tree of each pair of blocks of a route."""
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = np.stack([table[c].to_numpy() for c in ("route", "low", "high")])
+        return np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+
+    def passed(found: list[np.ndarray]) -> pa.RecordBatch:
         both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 1]), pa.array(both[:, 0])], names=["a", "b"])
 
+    def pairs_of(table: pa.Table):
+        node, side = table["node"].to_numpy(), table["side"].to_numpy()
+        across = table["low"].to_numpy() != table["high"].to_numpy()
+        size, group, bitmap = table["n_shingles"].to_numpy(), table["component"].to_numpy(), _words_of(table["bitmap"])
+        cut = [*starts(table).tolist(), len(node)]
+        found, n = [np.empty((0, 2), np.int64)], 0
+        for i, j in zip(cut[:-1], cut[1:]):
+            found.append(node[i:j][signature_tree_pairs(size[i:j], group[i:j], bitmap[i:j], percent, side[i:j] if across[i] else None)])
+            n += len(found[-1])
+            if n > PASS_ON:
+                yield passed(found)
+                found, n = found[:1], 0
+        yield passed(found)
+
     def run(batches):
-        # A batch's last route may go on in the next one and waits for it.
+        # A batch's last pair of blocks may go on in the next one and waits for it.
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            route = table["route"].to_numpy()
-            last = int(np.searchsorted(route, route[-1])) if len(route) else 0
+            last = int(starts(table)[-1])
             if last:
-                yield pairs_of(table.slice(0, last))
+                yield from pairs_of(table.slice(0, last))
             held = table.slice(last)
         if held is not None and held.num_rows:
-            yield pairs_of(held)
+            yield from pairs_of(held)
 
-    return rows.repartition("route").sortWithinPartitions("route").mapInArrow(run, "a long, b long").distinct()
+    key = ["route", "low", "high"]
+    return (_block_pairs(rows, percent).join(marks.select("node", "bitmap"), "node").repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(run, "a long, b long").distinct())
 
 
 def _possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -253,8 +293,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     grouped = meetings.join(components(links), "node", "left").select("route", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("route").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = (grouped.join(mixed.select("route"), "route", "left_semi")
-            .join(marks, "node"))
-    more = _verified(_tree_pairs(rest, percent).join(led, ["a", "b"], "left_anti"), texts, width, percent)
+            .join(marks.select("node", "n_shingles"), "node"))
+    more = _verified(_tree_pairs(rest, marks, percent).join(led, ["a", "b"], "left_anti"), texts, width, percent)
     found = components(links.unionAll(more))
 
     placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
