@@ -3,6 +3,7 @@
 Lines are compared in lower case with single spaces. Equal lines are one line from the start. Two
 others are near if their edit distance is within a tenth of the longer line. Lines meet by their
 longest runs of two words: an edit spoils few runs, and long ones are rare in other lines.
+Lines that share none of these, as with a typo in every other word, are not found.
 A shared run also tells the fewest edits around it, by what the characters before and after
 it differ in number; only pairs that pass are compared as texts. Each line is first compared with one
 line of each of its runs, which connects most of a large group; after that, lines outside the
