@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import decontamination, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity
+from vellum.llm import (
+    decontamination, fill_middle, licences, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity,
+)
 from vellum.llm.tables import broadcast_if_small, stored
 from vellum.session import scratch_path
 from vellum.sources.tables import read_table
@@ -81,3 +83,14 @@ def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change m
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     """The lines of every document that repeat, exactly or nearly, an earlier line of the corpus."""
     return line_copies.line_report(read_table(spark, root, "documents"))
+
+
+def licence_report(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or copies a notice of."""
+    docs = read_table(spark, root, "documents")
+    return licences.label_documents(licences.find_licences(docs, licences.word_weights(docs)))
+
+
+def fill_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Cuts of every document's fill-in-the-middle text, with digests of it and of the text put back from it."""
+    return fill_middle.digest_round_trip(fill_middle.restore_pieces(fill_middle.assemble_pieces(read_table(spark, root, "documents"))))
