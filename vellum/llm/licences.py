@@ -97,7 +97,8 @@ def find_licences(docs: DataFrame, weights: dict[str, float], notices: tuple[Not
     for every place where a notice's key phrases stand.
     """
     leads = sorted({index_word(notice, weights) for notice in notices})
-    words = docs.select("doc_id", split_words(F.col("text")).alias("words"))
+    # Through explode, no later filter can move the split into the lambdas below, where it would run once per word.
+    words = docs.select("doc_id", F.explode(F.array(split_words(F.col("text")))).alias("words"))
     places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(leads), at)))
     hits = words.select("doc_id", "words", F.when(F.arrays_overlap("words", F.array(*map(F.lit, leads))), places).otherwise(F.array().cast("array<int>")).alias("hits"))
     found = F.flatten(F.transform("hits", lambda at: F.array_compact(F.array(*(
