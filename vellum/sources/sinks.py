@@ -55,19 +55,25 @@ def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/version={int(version)}")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose key is not yet stored under ``path``.
 
     Nothing stored is rewritten or removed: a rerun over the same input, or a restart after a
     stop, appends only the rows still missing, so no row is ever repeated.
     """
-    spark = df.sparkSession
-    try:
-        stored = spark.read.parquet(path).select(*key)
-        df = df.join(stored, key, "left_anti")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    stored = read_if_written(df.sparkSession, path)
+    if stored is not None:
+        df = df.join(stored.select(*key), key, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vellum.operators.evaluation import sample_pairs
-from vellum.operators.responses import DONE, assemble
+from vellum.functions.rows import once_per
+from vellum.sources.sinks import read_if_written
+from vellum.streaming.items import ITEM_SCHEMA, ItemAssembler
 from vellum.operators.traces import keyword_score, latency_score, trace_alerts, trace_question
 from vellum.functions.text import word_count
 
@@ -106,45 +108,31 @@ def read_alerts(spark, sink: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- response assembly
 
-def assemble_stream(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Assemble items from out-of-order delta events, ignoring events received over ``delay`` late.
+def assemble_stream(events: DataFrame, delay: str = "10 minutes", patience: str = "1 hour", slack: str = "1 minute") -> DataFrame:
+    """Assemble items from delta events in any order, leaving out events received over ``delay`` late.
 
-    Events of one item are grouped in a session window on ts with a gap of ``delay``: the
-    item is emitted once, when no event of it has come for ``delay`` past the watermark.
+    An item comes out once: as soon as its done event and every piece before it are there, or
+    unfinished after no event of it has come for ``patience``. ``slack`` is how far the order in
+    which events are read may differ from the order in which they were received. A row without an
+    item only moves the time on.
     """
     on_time = events.where(F.col("received_at") <= F.col("ts") + _interval(delay))
-    deduped = on_time.withWatermark("ts", delay).dropDuplicates(["item_id", "seq", "ts"])
-    grouped = deduped.groupBy("item_id", F.session_window("ts", delay)).agg(
-        F.sort_array(F.collect_list(F.when(F.col("event_type") != DONE, F.struct("seq", "delta")))).alias("_p"),
-        F.count_if(F.col("event_type") != DONE).alias("pieces"),
-        F.bool_or(F.col("event_type") == DONE).alias("_done"),
-        F.bool_or(F.col("event_type") == "response.function_call_arguments.delta").alias("_fn"),
-        F.min(F.when(F.col("event_type") != DONE, F.col("seq"))).alias("_lo"),
-        F.max(F.when(F.col("event_type") != DONE, F.col("seq"))).alias("_hi"))
-    no_gap = (F.col("pieces") == 0) | ((F.col("_lo") == 0) & (F.col("_hi") == F.col("pieces") - 1))
-    return grouped.select(
-        "item_id", F.when(F.col("_fn"), "function_call").otherwise("text").alias("kind"),
-        F.col("pieces").cast("int").alias("pieces"), (F.col("_done") & no_gap).alias("complete"),
-        F.array_join(F.transform(F.filter("_p", lambda p: p["delta"].isNotNull()), lambda p: p["delta"]), "")
-        .alias("text"))
-
-
-def start_assemble(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", **trigger):
-    """Write assembled items to Parquet at ``out`` as their sessions close."""
-    return (assemble_stream(events, delay).writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
-
+    wait = int(on_time.sparkSession.range(1).select(F.unix_millis(F.timestamp_seconds(F.lit(0)) + _interval(patience))).first()[0])
+    return (on_time.withWatermark("received_at", slack).select("item_id", "seq", "event_type", "delta", "received_at")
+            .groupBy("item_id").transformWithStateInPandas(ItemAssembler(wait), ITEM_SCHEMA, "Append", "EventTime"))
 
-def assembled_so_far(spark, out: str, events: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Items emitted by the stream, plus items still open at the end of the input.
 
-    Open items are closed as at end of input: assembled from their on-time events.
-    """
-    emitted = spark.read.parquet(out)
-    on_time = events.where(F.col("received_at") <= F.col("ts") + _interval(delay)).dropDuplicates(["item_id", "seq"])
-    rest = assemble(on_time.join(emitted.select("item_id"), "item_id", "left_anti"))
-    return emitted.unionByName(rest)
+def start_assemble(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", patience: str = "1 hour", **trigger) -> StreamingQuery:
+    """Write assembled items to Parquet at ``out`` as they finish."""
+    spark, setting = events.sparkSession, "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    # A query keeps the settings that it started with; this store has the timers that the assembly needs.
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return (assemble_stream(events, delay, patience).writeStream.format("parquet").option("path", out)
+                .option("checkpointLocation", checkpoint).outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    finally:
+        spark.conf.set(setting, before)
 
 
 # --------------------------------------------------------------------------- online scoring
@@ -153,11 +141,9 @@ def assembled_so_far(spark, out: str, events: DataFrame, delay: str = "10 minute
 ONLINE_RATES = {"latency_score": 1.0, "response_length": 0.2, "keyword_coverage": 0.1}
 
 
-def score_traces_stream(traces: DataFrame, rules: Sequence, rates: Mapping[str, float] = ONLINE_RATES,
-                        dedup_window: str = "1 day") -> DataFrame:
-    """Sample traces per scorer and score them with the code scorers, as a long assessment table."""
-    t = traces.withWatermark("exported_at", dedup_window).dropDuplicatesWithinWatermark(["trace_id"])
-    scored = sample_pairs(t, list(rates), rates, default_rate=0.0)
+def online_scores(traces: DataFrame, rules: Sequence, rates: Mapping[str, float] = ONLINE_RATES) -> DataFrame:
+    """Sample distinct ``traces`` per scorer and score them with the code scorers, as a long assessment table."""
+    scored = sample_pairs(traces, list(rates), rates, default_rate=0.0)
     topic, share = keyword_score(trace_question(), F.col("response"), rules)
     words = word_count("response")
     score = (F.when(F.col("scorer") == "latency_score", latency_score(F.col("execution_duration_ms")))
@@ -167,11 +153,28 @@ def score_traces_stream(traces: DataFrame, rules: Sequence, rates: Mapping[str,
     return scored.select(
         F.sha2(F.concat_ws(":", "scorer", "trace_id"), 256).alias("assessment_id"), "trace_id", "scorer",
         score.cast("double").alias("score"), F.lit("CODE").alias("source_type"),
-        F.col("exported_at").alias("created_at"))
+        F.col("exported_at").alias("created_at"), F.to_date("request_time").alias("day"))
+
+
+def score_writer(out: str, rules: Sequence, rates: Mapping[str, float] = ONLINE_RATES):
+    """``foreachBatch`` function that appends the scores not stored yet under ``out``, by day of the request.
+
+    A trace keeps its request time when it is exported again, however much later, so only the days
+    in the batch are searched for its scores. Running a batch again after a stop adds what is missing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scores = online_scores(once_per(batch, ["trace_id"]), rules, rates)
+        stored = read_if_written(batch.sparkSession, out)
+        if stored is not None:
+            days = [r[0] for r in batch.select(F.to_date("request_time")).distinct().collect()]
+            scores = scores.join(stored.where(F.col("day").isin(days)).select("assessment_id"), "assessment_id", "left_anti")
+        scores.write.mode("append").partitionBy("day").parquet(out)
+
+    return write
 
 
 def start_score_traces(traces: DataFrame, out: str, checkpoint: str, rules: Sequence, **trigger) -> StreamingQuery:
-    """Write online assessments to Parquet at ``out``."""
-    return (score_traces_stream(traces, rules).writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append")
+    """Write online assessments to Parquet at ``out``; each trace is scored once by each of its scorers."""
+    return (traces.writeStream.foreachBatch(score_writer(out, rules)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
