@@ -31,6 +31,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="vellum-warehouse-", dir="/tmp"))
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vellum-ckpt-", dir="/tmp"))
     )
     session = builder.getOrCreate()

@@ -1,13 +1,16 @@
 """Knowledge base, chat, streamed responses and load tests against brute-force Python versions."""
 
 import datetime as dt
+import hashlib
 import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vellum.operators import chat, knowledge, load_tests, responses
+from vellum.models import HashingEmbedder
+from vellum.operators import chat, knowledge, load_tests, responses, vector_index
 from vellum.sources.tables import SCHEMAS, read_table
 
 
@@ -57,21 +60,31 @@ def test_history_matches_snapshots(spark, data_dir):
         prev = v
 
 
-def test_sync_actions_rebuild_the_index(spark, data_dir):
-    kb = read_table(spark, data_dir + "/sf0.01", "kb_revisions")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_synced_index_equals_a_new_one(spark, data_dir, folder, tmp_path):
+    kb = read_table(spark, f"{data_dir}/{folder}", "kb_revisions")
     versions = sorted(r[0] for r in kb.select("version").distinct().collect())
-    old_v, new_v = versions[0], versions[-1]
-    old, new = knowledge.snapshot(kb, old_v), knowledge.snapshot(kb, new_v)
-    index = {r["doc_uri"]: r["content"] for r in old.where("content IS NOT NULL").collect()}
-    for r in knowledge.sync_actions(old, new).collect():
-        if r["action"] == "delete":
-            index.pop(r["doc_uri"], None)
-        else:
-            index[r["doc_uri"]] = None
-    fresh = {r["doc_uri"]: r["content"] for r in new.where("content IS NOT NULL").collect()}
-    upserts = {k for k, v in index.items() if v is None}
-    assert set(index) == set(fresh)
-    assert all(index[k] == fresh[k] for k in set(index) - upserts)
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingEmbedder(HashingEmbedder):
+        def __call__(self, text):
+            calls.add(1)
+            return super().__call__(text)
+
+    path = str(tmp_path / "index")
+    vectors = lambda index: {r.doc_uri: (r.text_sha256, tuple(r.embedding)) for r in index.collect()}
+    kept = []
+    for v in (versions[0], versions[-1], versions[-1], versions[1]):
+        snapshot = knowledge.snapshot(kb, v)
+        texts = {r.doc_uri: r.content for r in snapshot.collect() if r.content is not None}
+        before, called = kept[-1] if kept else {}, calls.value
+        actions = {r.doc_uri: r.action for r in vector_index.sync_index(snapshot, path, CountingEmbedder).collect()}
+        fresh = {uri: (hashlib.sha256(t.encode()).hexdigest(), tuple(np.float32(HashingEmbedder()(t)).tolist())) for uri, t in texts.items()}
+        kept.append(vectors(vector_index.read_index(spark, path)))
+        assert kept[-1] == fresh
+        assert actions == {u: "upsert" for u in fresh if fresh[u] != before.get(u)} | {u: "delete" for u in before if u not in fresh}
+        assert calls.value - called == sum(a == "upsert" for a in actions.values())
+    assert vectors(vector_index.read_index(spark, path, step=0)) == kept[0]
 
 
 def test_transcript_rendering(spark):

@@ -1,4 +1,4 @@
-"""Versioned help-center knowledge base: snapshots, changes, history, index sync and chunking.
+"""Versioned help-center knowledge base: snapshots, changes, history and chunking.
 
 ``kb_revisions`` is a change log: the snapshot at version v holds each document's row with
 the highest version not above v, unless that row is a deletion. A snapshot is one
@@ -80,22 +80,6 @@ def snapshot_history(kb: DataFrame, n: int | None = None) -> DataFrame:
                        F.col("updated").cast("bigint"))
 
 
-def sync_actions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Index work to move from snapshot ``old`` to ``new``: 'upsert' or 'delete' per document.
-
-    Upsert: in the new snapshot with content, and absent before or with other content.
-    Delete: indexed before (content present), and now gone or without content.
-    """
-    o = old.select("doc_uri", F.col("content").alias("_oc"), F.lit(True).alias("_o"))
-    n = new.select("doc_uri", F.col("content").alias("_nc"), F.lit(True).alias("_n"))
-    j = o.join(n, "doc_uri", "full")
-    in_old, in_new = F.col("_o").isNotNull(), F.col("_n").isNotNull()
-    upsert = in_new & F.col("_nc").isNotNull() & (~in_old | ~F.col("_oc").eqNullSafe(F.col("_nc")))
-    delete = in_old & F.col("_oc").isNotNull() & F.col("_nc").isNull()
-    return j.select("doc_uri", F.when(upsert, F.lit("upsert")).when(delete, F.lit("delete")).alias("action")) \
-        .where(F.col("action").isNotNull())
-
-
 def pack_pieces(pieces: Column, sep: str, size: int) -> Column:
     """Greedy packing of ordered pieces into chunks of at most ``size`` characters joined by ``sep``.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.operators import chat, knowledge, load_tests, responses, retrieval
+from vellum import models
+from vellum.operators import chat, knowledge, load_tests, responses, retrieval, vector_index
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.traces import distinct_spans
 from vellum.session import cut_lineage, ensure_utc, scratch_path
@@ -219,12 +220,19 @@ FROM vs LEFT JOIN c ON c.v = vs.v LEFT JOIN d ON d.v = vs.v
 """
 
 
-def sync_vector_index(spark: SparkSession, root: str, v_old: int | None = None, v_new: int | None = None) -> DataFrame:
-    """Documents an embedding index must re-embed or drop between two versions (default: the two newest)."""
+def sync_vector_index(spark: SparkSession, root: str, v_old: int | None = None, v_new: int | None = None, index: str | None = None,
+                      embedder_factory=models.HashingEmbedder) -> DataFrame:
+    """Move an embedding index from one version to another (default: the two newest); returns what changed.
+
+    Only new and changed documents are embedded, and deleted ones are dropped. ``index`` is the
+    index's folder; without one, or if it stands at another version, it is first brought to ``v_old``.
+    """
     kb = _kb(spark, root)
     if v_old is None or v_new is None:
         v_old, v_new = _two_versions(kb)
-    return knowledge.sync_actions(knowledge.snapshot(kb, v_old), knowledge.snapshot(kb, v_new))
+    index = index or scratch_path(spark, "vector-index")
+    vector_index.sync_index(knowledge.snapshot(kb, v_old), index, embedder_factory)
+    return vector_index.sync_index(knowledge.snapshot(kb, v_new), index, embedder_factory)
 
 
 SYNC_VECTOR_INDEX_SQL = "WITH " + _SNAP.format(

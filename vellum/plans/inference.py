@@ -7,12 +7,8 @@ jobs work without a serving endpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from vellum import models
 from vellum.functions.payloads import build_request, image_part, is_json, text_part
@@ -24,6 +20,7 @@ from vellum.operators.chat import first_seen_messages
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.gateway import distinct_requests
 from vellum.operators.traces import distinct_traces, trace_question
+from vellum.operators.vector_index import embed
 from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
 
@@ -154,14 +151,7 @@ def embed_text(spark: SparkSession, root: str, embedder_factory=None, dim: int =
     """One embedding vector per knowledge-base chunk, from an embedding model built once per task."""
     factory = embedder_factory or (lambda: models.HashingEmbedder(dim))
     chunks = knowledge.chunk_documents(_kb_now(spark, root))
-
-    @pandas_udf("array<float>")
-    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = factory()
-        for texts in batches:
-            yield pd.Series([model(t) for t in texts])
-
-    return chunks.select("doc_uri", "chunk_index", embed(F.col("chunk")).alias("embedding"))
+    return chunks.select("doc_uri", "chunk_index", embed(F.col("chunk"), factory).alias("embedding"))
 
 
 def _chunk_table(spark: SparkSession, root: str) -> DataFrame:

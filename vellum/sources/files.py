@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+#: How text is written to CSV so that it can be read back unchanged: quotes are doubled, backslashes
+#: mean nothing, and white space and line breaks belong to the value.
+CSV_TEXT = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or glob. Without a schema every column is a string, to be cast later.
+    """Read a CSV file, folder or glob. Without a schema every column is a string, to be cast later.
 
-    Quoted fields may hold commas; a declared schema avoids a second pass for inference.
+    Quoted fields may hold quotes (doubled), commas and line breaks. ``""`` is an empty text, and
+    nothing between two commas is null.
     """
-    reader = spark.read.option("header", header).option("quote", '"').option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    # The reader can tell the two apart only if an empty text is not what it takes for null.
+    empty = uuid.uuid4().hex
+    reader = spark.read.options(header=header, multiLine=True, emptyValue=empty, **CSV_TEXT)
+    table = (reader.schema(schema) if schema is not None else reader).csv(path)
+    return table.select(*(F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name) if f.dataType == StringType() else f.name
+                          for f in table.schema))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header that :func:`scan_csv` reads back unchanged."""
+    df.write.options(header=True, **CSV_TEXT).csv(path)
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:

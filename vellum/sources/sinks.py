@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +19,12 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def catalog_table(df: DataFrame, name: str, mode: str = "reuse") -> DataFrame:
-    """Create or reuse a named catalog table, or append to it, and return it.
+    """Create, reuse, extend or replace a named catalog table, and return it.
 
-    ``mode`` is ``reuse`` (create only when missing) or ``append``. Existing tables are never
-    replaced; write a new table name or version instead.
+    ``mode`` is ``reuse`` (create only when missing), ``append`` or ``replace``. A replacement may have
+    other columns. Its files are complete in a new folder of the warehouse before the name is moved to
+    them, and the files of the table before it stay where they are: readers that started earlier can
+    finish, and ``df`` may read the table that it replaces.
     """
     spark = df.sparkSession
     if mode == "reuse":
@@ -28,8 +32,19 @@ def catalog_table(df: DataFrame, name: str, mode: str = "reuse") -> DataFrame:
             df.write.saveAsTable(name)
     elif mode == "append":
         df.write.mode("append").saveAsTable(name)
+    elif mode == "replace":
+        run = uuid.uuid4().hex
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('.', '/')}-{run}"
+        df.write.parquet(path)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE {name}")
+            else:
+                # Dropping a managed table would delete its files.
+                spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{run}")
+        spark.catalog.createTable(name, path, "parquet")
     else:
-        raise ValueError(f"mode must be 'reuse' or 'append', not {mode!r}")
+        raise ValueError(f"mode must be 'reuse', 'append' or 'replace', not {mode!r}")
     return spark.table(name)
 
 
