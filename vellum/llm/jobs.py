@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import (
-    decontamination, fill_middle, licences, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, toxicity,
+    decontamination, fill_middle, licences, line_copies, mixing, near_copies, pseudonyms, quality, sharding, token_files, tool_calls,
+    toxicity,
 )
 from vellum.llm.tables import broadcast_if_small, stored
+from vellum.operators.chat import first_seen_messages
 from vellum.session import scratch_path
 from vellum.sources.tables import read_table
 
@@ -94,3 +96,13 @@ def licence_report(spark: SparkSession, root: str) -> DataFrame:
 def fill_middle_digests(spark: SparkSession, root: str) -> DataFrame:
     """Cuts of every document's fill-in-the-middle text, with digests of it and of the text put back from it."""
     return fill_middle.digest_round_trip(fill_middle.restore_pieces(fill_middle.assemble_pieces(read_table(spark, root, "documents"))))
+
+
+#: What the chat tools take: required arguments and their types.
+CHAT_TOOLS = dict.fromkeys(("calculator", "create_ticket", "get_account", "lookup_product", "search_docs", "web_search"), {"q": "STRING"})
+
+
+def linked_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the stored chats, with tool calls and results linked and checked; messages sent again count once."""
+    messages = first_seen_messages(read_table(spark, root, "chat_messages"))
+    return tool_calls.link_tool_calls(messages.withColumnRenamed("content", "text"), CHAT_TOOLS)
