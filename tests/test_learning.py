@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import ml
 from vellum.plans import learning
+from vellum.sources.tables import read_table
 
 
 def test_split_is_repeatable_and_matches_md5(spark, small):
@@ -27,6 +28,25 @@ def test_quality_classifier_beats_majority(spark, data_dir):
     assert acc >= base
 
 
+def test_toxicity_tree_finds_toxic_documents(spark, data_dir, tmp_path):
+    root = data_dir + "/sf0.01"
+    pred = learning.toxicity_tree_classifier(spark, root, report_dir=str(tmp_path))
+    toxic = {(r["metric"], r["class"]): r["value"] for r in spark.read.parquet(str(tmp_path / "metrics")).collect()}
+    labels = read_table(spark, root, "labels")
+    split = learning.train_test_split(spark, root).join(labels, "doc_id")
+    assert toxic["accuracy", None] > ml.majority_accuracy(split.where("split = 'train'"), split.where("split = 'test'"), "toxic")
+    assert toxic["recall", "1"] > 0.5 and pred.where("(prediction = 1) <> (probability > 0.5)").count() == 0
+
+
+def test_markers_are_terms_of_one_class(spark):
+    # Made-up texts: "bad" marks class 1, and so does a beginning whose words never repeat.
+    rows = [(f"word{i % 7} same " + (f"bad Prefix{i}" if i % 3 == 0 else "good"), float(i % 3 == 0)) for i in range(90)] + [(None, 0.0), ("", None)]
+    df = spark.createDataFrame(rows, "text string, label double")
+    markers = ml.marker_terms(df.where("label is not null"), "text", "label")
+    assert sorted(markers) == ["bad", "pref*"]
+    assert [r.markers for r in ml.count_markers(df.limit(2), "text", markers).collect()] == [2.0, 0.0]
+
+
 def test_saved_model_scores_like_fitted(spark, small):
     model, _ = learning.fit_quality_model(spark, small)
     from vellum.operators.ml import text_features

@@ -63,6 +63,36 @@ def text_features(df: DataFrame, text: str = "text") -> DataFrame:
     })
 
 
+#: Letters of a word's beginning that count as a term of their own, so that languages with long words have terms that repeat.
+BEGINNING = 4
+
+
+def distinct_terms(text: Column) -> Column:
+    """The distinct lower-case words of a text and, with a star, the beginnings of its longer words."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\W+"))
+    starts = F.transform(F.filter(words, lambda w: F.length(w) > BEGINNING), lambda w: F.concat(F.substring(w, 1, BEGINNING), F.lit("*")))
+    return F.array_remove(F.concat(words, F.array_distinct(starts)), "")
+
+
+def marker_terms(train: DataFrame, text: str, label: str, least_z: float = 4.0, most: int = 1000) -> list[str]:
+    """Terms that more texts of class 1 hold than of class 0, by a two-proportion z-test; the clearest ``most`` of them."""
+    n1, n = train.agg(F.sum(label), F.count(label)).first()
+    if not n1 or n1 == n:
+        return []
+    terms = train.select(F.explode(distinct_terms(F.col(text))).alias("term"), F.col(label).alias("y"))
+    held = terms.groupBy("term").agg(F.sum("y").alias("a"), F.count("*").alias("all")).where("a > 2")
+    share = F.col("all") / n
+    z = (F.col("a") / n1 - (F.col("all") - F.col("a")) / (n - n1)) / F.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1)) + 1e-12)
+    return [r[0] for r in held.withColumn("z", z).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(most).collect()]
+
+
+def count_markers(df: DataFrame, text: str, markers: Sequence[str]) -> DataFrame:
+    """Add ``markers``, the number of marker terms in a text, and ``marker_share``, relative to the terms of the text."""
+    terms = distinct_terms(F.col(text))
+    found = F.size(F.array_intersect(terms, F.array(*map(F.lit, markers)).cast("array<string>"))).cast("double")
+    return df.withColumns({"markers": found, "marker_share": found / F.sqrt(F.size(terms) + F.lit(1.0))})
+
+
 def class_one_probability(col: str = "probability") -> Column:
     """Probability of class 1 from a probability vector."""
     return vector_to_array(F.col(col))[1]
@@ -81,12 +111,15 @@ def logistic_pipeline(features: Sequence[str] = TEXT_FEATURES, label: str = "lab
 
 
 def tree_pipeline(features: Sequence[str] = TEXT_FEATURES, label: str = "label", depth: int = 5,
-                  bins: int = 32, seed: int = 42, leaf: float = 0.0) -> Pipeline:
-    """Assemble and fit a decision tree whose leaves hold at least the share ``leaf`` of the training rows."""
+                  bins: int = 32, seed: int = 42, leaf: float = 0.0, weight: str | None = None) -> Pipeline:
+    """Assemble and fit a decision tree whose leaves hold at least the share ``leaf`` of the training rows.
+
+    ``weight`` names a column that says how much each row counts.
+    """
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
         DecisionTreeClassifier(featuresCol="features", labelCol=label, maxDepth=depth, maxBins=bins, seed=seed,
-                               minWeightFractionPerNode=leaf),
+                               minWeightFractionPerNode=leaf, **({"weightCol": weight} if weight else {})),
     ])
 
 

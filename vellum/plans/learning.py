@@ -89,29 +89,42 @@ def document_quality_classifier(spark: SparkSession, root: str, model_dir: str |
     return report_metrics(scored, "quality", model_dir)
 
 
-#: Smallest shares of the training rows in a leaf that the toxicity tree tries.
-LEAF_SHARES = (0.005, 0.02, 0.05, 0.2)
+#: What the toxicity tree tries: how much a toxic document counts, and the smallest share of the training rows in a leaf.
+#: With nearly half of them in every leaf, it always gives the same answer.
+TREE_CHOICES = [(1.0, 0.49)] + [(weight, leaf) for weight in (1.0, 2.0, 4.0) for leaf in (0.005, 0.02)]
 
 
 def toxicity_tree_classifier(spark: SparkSession, root: str, depth: int = 5, bins: int = 32,
                              report_dir: str | None = None) -> DataFrame:
     """Toxicity predictions of a decision tree for the test split; metrics under ``report_dir/metrics``.
 
-    Toxic documents are rare, so small leaves mostly learn noise: the smallest share of the
-    training rows that a leaf may hold is the one most accurate on a second split of them.
+    Besides the properties of a text, the tree sees how many terms it has that mark toxic documents.
+    These are found in one half of the training rows and counted in the other, which the tree learns
+    from, so that it doesn't trust terms that stood out by chance. Toxic documents are rare; of the
+    choices that are more accurate than always answering "clean" on a part left out, the one with the
+    best F1 for toxic documents is taken.
     """
-    data = labelled_documents(spark, root).withColumn("label", F.col("toxic").cast("double"))
-    train = _known(data.where(F.col("split") == "train"))
-    inner = ml.train_test_split(train, "doc_id", 0.7, "leaf")
-    fit, valid = inner.where(F.col("split") == "train"), inner.where(F.col("split") == "test")
-
-    def accuracy(leaf: float) -> float:
-        model = ml.tree_pipeline(label="label", depth=depth, bins=bins, leaf=leaf).fit(fit)
-        return model.transform(valid).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
-
-    leaf = max(LEAF_SHARES, key=lambda share: (accuracy(share), share))
-    model = ml.tree_pipeline(label="label", depth=depth, bins=bins, leaf=leaf).fit(train)
-    scored = _binary(model.transform(data.where(F.col("split") == "test")), inclusive=False)
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic", F.col("toxic").cast("double").alias("label"))
+    data = ml.train_test_split(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"), "doc_id")
+    train = _known(data.where("split = 'train'"))
+    halves = ml.split_bucket(F.col("doc_id"), "markers") < 5000
+    markers = ml.marker_terms(train.where(halves), "text", "label")
+    features = cut_lineage(ml.count_markers(ml.text_features(data), "text", markers).withColumn("half", halves).drop("text"))
+    learn = ml.train_test_split(_known(features.where("split = 'train' and not half")), "doc_id", 0.7, "valid")
+    columns = [*ml.TEXT_FEATURES, "markers", "marker_share"]
+
+    def fitted(rows: DataFrame, weight: float, leaf: float) -> PipelineModel:
+        weighted = rows.withColumn("weight", F.when(F.col("label") == 1, weight).otherwise(1.0))
+        return ml.tree_pipeline(columns, depth=depth, bins=bins, leaf=leaf, weight="weight").fit(weighted)
+
+    def quality(weight: float, leaf: float) -> tuple[float, float]:
+        scored = fitted(learn.where("split = 'train'"), weight, leaf).transform(learn.where("split = 'test'"))
+        hit, false, missed, n = scored.agg(*(F.count_if(F.expr(c)) for c in (
+            "label = 1 and prediction = 1", "label = 0 and prediction = 1", "label = 1 and prediction = 0", "true"))).first()
+        return (2 * hit / (2 * hit + false + missed) if hit > false else -float(false > 0)), -weight
+
+    model = fitted(learn, *max(TREE_CHOICES, key=lambda choice: quality(*choice)))
+    scored = _binary(model.transform(features.where("split = 'test'")), inclusive=False)
     scored = scored.select("doc_id", F.col("toxic").cast("int"), "prediction", "probability")
     return report_metrics(scored, "toxic", report_dir or scratch_path(spark, "toxicity_tree"))
 
