@@ -116,7 +116,7 @@ def test_ingests_repeat_no_rows_when_rerun(spark, small, tmp_path):
     first = tplans.ingest_traces(spark, small, out).count()
     again = tplans.ingest_traces(spark, small, out)
     assert again.count() == first == again.select("trace_id").distinct().count()
-    spans = spark.read.parquet(out + "/spans")
+    spans = tplans.curated_spans(spark, out)
     assert spans.count() == spans.select("span_id").distinct().count()
 
 

@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vellum.operators import traces as tr
-from vellum.sources.tables import SCHEMAS
+from vellum.plans import traces as plans
+from vellum.sources.tables import SCHEMAS, read_table
 
 T0 = dt.datetime(2026, 4, 1, 8, 0, 0)
 
@@ -115,3 +117,22 @@ def test_rollups_read_only_their_columns(spark, small):
     for job in (ops.trace_rollup, ops.tool_usage, ops.score_span_coverage):
         plan = job(spans)._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema" in plan and "hits" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_exports_change_stored_traces(spark, data_dir, folder, tmp_path):
+    """Loading the exports in three parts, with parents, spans and traces apart, equals one load."""
+    whole = {t: read_table(spark, f"{data_dir}/{folder}", t) for t in ("agent_traces", "trace_spans")}
+    part = lambda key, salt: F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(3))
+    out = str(tmp_path / "curated")
+    for i in (0, 1, 2, 2):
+        root = str(tmp_path / f"part{i}")
+        for table, key in (("agent_traces", "trace_id"), ("trace_spans", "span_id")):
+            # Each part repeats some rows of the one before it.
+            whole[table].where((part(key, 1) == i) | ((part(key, 1) == i - 1) & (part(key, 2) == 0))).write.mode("ignore").parquet(f"{root}/{table}.parquet")
+        plans.ingest_traces(spark, root, out)
+    rows = lambda df: sorted(repr(r.asDict()) for r in df.collect())
+    once = str(tmp_path / "once")
+    assert rows(plans.ingest_traces(spark, f"{data_dir}/{folder}", once)) == rows(plans.curated_traces(spark, out))
+    for spans in (plans.curated_spans, plans.quarantined_spans):
+        assert rows(spans(spark, once)) == rows(spans(spark, out))

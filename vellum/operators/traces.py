@@ -54,6 +54,10 @@ def check_spans(traces: DataFrame, spans: DataFrame) -> DataFrame:
     return checked.withColumn("quarantine_reason", reason).drop("_has_trace", "_has_parent")
 
 
+#: What a curated trace keeps of an exported one.
+TRACE_COLUMNS = ("trace_id", "app_name", "request_time", "state", "execution_duration_ms")
+
+
 def curate_traces(traces: DataFrame, checked_spans: DataFrame) -> DataFrame:
     """Distinct traces with counts of good spans and roots, and a broken-span flag."""
     per_trace = checked_spans.groupBy("trace_id").agg(
@@ -62,7 +66,7 @@ def curate_traces(traces: DataFrame, checked_spans: DataFrame) -> DataFrame:
         F.bool_or(F.col("quarantine_reason").isNotNull()).alias("has_broken_spans"),
     )
     return distinct_traces(traces).join(per_trace, "trace_id", "left").select(
-        "trace_id", "app_name", "request_time", "state", "execution_duration_ms",
+        *TRACE_COLUMNS,
         F.coalesce("span_count", F.lit(0)).cast("bigint").alias("span_count"),
         F.coalesce("root_count", F.lit(0)).cast("bigint").alias("root_count"),
         F.coalesce("has_broken_spans", F.lit(False)).alias("has_broken_spans"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import traces as tr
-from vellum.session import ensure_utc, scratch_path
-from vellum.sources.sinks import append_new
+from vellum.session import cut_lineage, ensure_utc, scratch_path
+from vellum.sources.sinks import read_if_written
 from vellum.sources.tables import read_table
 
 
@@ -21,22 +21,57 @@ def _spans(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trace_spans")
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of each trace's latest load; None before the first load."""
+    stored = read_if_written(spark, path)
+    if stored is None:
+        return None
+    loads = stored.groupBy("trace_id").agg(F.max("load").alias("load"))
+    return stored.join(loads, ["trace_id", "load"], "left_semi")
+
+
+def curated_traces(spark: SparkSession, out: str) -> DataFrame:
+    """The traces loaded under ``out``, with counts over all their spans so far."""
+    return _latest(spark, f"{out}/traces").drop("load")
+
+
+def curated_spans(spark: SparkSession, out: str) -> DataFrame:
+    """The good spans loaded under ``out``."""
+    return _latest(spark, f"{out}/spans").where("quarantine_reason is null").drop("load", "quarantine_reason")
+
+
+def quarantined_spans(spark: SparkSession, out: str) -> DataFrame:
+    """The spans loaded under ``out`` that still miss their trace or parent, with the reason."""
+    return _latest(spark, f"{out}/spans").where("quarantine_reason is not null").drop("load")
+
+
 def ingest_traces(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write curated traces, good spans and quarantined spans under ``out``; return the trace table.
+    """Add the exported traces and spans to those under ``out``; returns all curated traces.
 
-    Each table gets only the rows whose key it does not hold yet, so a rerun, or a restart
-    after a stop, repeats no row and rewrites nothing. The span check result is written once
-    and read back for the rest.
+    A late span can change the counts of a stored trace, and a late parent or trace can mend spans
+    that were broken without it. So every trace that gets something new is checked again as a whole,
+    and written as part of this load; a trace's latest load holds. The spans are written last: after a
+    stop, the next run finds those still missing and checks their traces again.
     """
-    traces = _traces(spark, root)
-    checked_path = f"{out}/checked_spans"
-    append_new(tr.check_spans(traces, _spans(spark, root)), checked_path, ["span_id"])
-    checked = spark.read.parquet(checked_path)
-    append_new(checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"), f"{out}/spans",
-               ["span_id"])
-    append_new(checked.where(F.col("quarantine_reason").isNotNull()), f"{out}/quarantine", ["span_id"])
-    append_new(tr.curate_traces(traces, checked), f"{out}/traces", ["trace_id"])
-    return spark.read.parquet(f"{out}/traces")
+    traces = tr.distinct_traces(_traces(spark, root).select(*tr.TRACE_COLUMNS))
+    spans = tr.distinct_spans(_spans(spark, root))
+    known_traces, known_spans = read_if_written(spark, f"{out}/traces"), read_if_written(spark, f"{out}/spans")
+    load = 0
+    if known_traces is not None:
+        load = (known_traces.agg(F.max("load")).first()[0] or 0) + 1
+        traces = traces.join(known_traces, "trace_id", "left_anti")
+        if known_spans is not None:
+            spans = spans.join(known_spans, "span_id", "left_anti")
+        touched = cut_lineage(traces.select("trace_id").union(spans.select("trace_id")).distinct())
+        stored = _latest(spark, f"{out}/traces").join(touched, "trace_id", "left_semi")
+        traces = traces.unionByName(stored.select(*tr.TRACE_COLUMNS))
+        if known_spans is not None:
+            earlier = known_spans.join(touched, "trace_id", "left_semi").drop("quarantine_reason", "load").distinct()
+            spans = spans.unionByName(earlier)
+    checked = cut_lineage(tr.check_spans(traces, spans))
+    for table, rows in (("traces", tr.curate_traces(traces, checked)), ("spans", checked)):
+        rows.withColumn("load", F.lit(load)).write.mode("append").parquet(f"{out}/{table}")
+    return curated_traces(spark, out)
 
 
 def trace_ingest(spark: SparkSession, root: str) -> DataFrame:
