@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.hashing import md5_prefix_int
@@ -107,19 +107,18 @@ def filter_requests(log: DataFrame, as_of=None, status: int | None = None, lookb
 def rate_limit_flags(log: DataFrame, by: str = "served_entity_id", calls: int = 10) -> DataFrame:
     """Number each key's requests within a UTC minute; flag those beyond ``calls``.
 
-    The window is partitioned by key *and* minute, so a hot requester is spread over
-    as many tasks as it has active minutes.
+    Requests are numbered within their second, after those of the minute's earlier seconds, which are
+    only counted. So a busy key's minute is spread over up to sixty tasks.
     """
-    from pyspark.sql import Window
-
     rows = distinct_requests(log.select("request_id", "request_time", "served_entity_id", "requester"))
     key = requester_key() if by == "requester" else F.col(by).cast("string")
-    keyed = rows.select("request_id", "request_time", key.alias("key"),
-                        F.date_trunc("minute", "request_time").alias("minute")).where(F.col("key").isNotNull())
-    w = Window.partitionBy("key", "minute").orderBy("request_time", "request_id")
-    position = F.row_number().over(w)
-    return keyed.select("request_id", "key", "minute", position.cast("int").alias("position"),
-                        (position > F.lit(calls)).alias("over_limit"))
+    keyed = rows.select("request_id", "request_time", key.alias("key"), F.date_trunc("second", "request_time").alias("second")).where("key is not null")
+    minute = F.date_trunc("minute", "second")
+    before = Window.partitionBy("key", minute).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = keyed.groupBy("key", "second").agg(F.count("*").alias("n")).select("key", "second", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("key", "second").orderBy("request_time", "request_id"))
+    placed = keyed.withColumn("within", within).join(earlier, ["key", "second"]).withColumn("position", (F.col("earlier") + F.col("within")).cast("int"))
+    return placed.select("request_id", "key", minute.alias("minute"), "position", (F.col("position") > calls).alias("over_limit"))
 
 
 # --------------------------------------------------------------------------- payloads
