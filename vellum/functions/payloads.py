@@ -35,6 +35,24 @@ def is_json(col: str | Column) -> Column:
     return c.isNotNull() & F.try_parse_json(c).isNotNull()
 
 
+def one_json_value(text: str | Column) -> Column:
+    """The one JSON value that a text consists of, as a variant; null if it has anything else or repeats a key.
+
+    The parser stops after the first value. What follows can't be closed by two different brackets.
+    """
+    c = _c(text)
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+    return F.when(inside.isNotNull() & alone, F.try_variant_get(inside, "$.value", "variant"))
+
+
+def variant_type(value: Column) -> Column:
+    """object, array, string, number, boolean or null."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when(kind.isNotNull(), "number"))
+
+
 def has_message_array(col: str | Column) -> Column:
     """True when the string is a JSON object whose ``messages`` field is an array."""
     v = F.try_parse_json(_c(col))

@@ -149,6 +149,36 @@ class OverlapJudge:
                            "rationale": f"{len(ref_terms & ans_terms)} of {len(ref_terms)} reference terms present"})
 
 
+class PassageJudge:
+    """Names the sentence of the documents that has most terms of a claim, if it has at least the share ``threshold`` of them.
+
+    The prompt is JSON with ``claim`` and ``documents``; so is the answer, with ``passage``.
+    """
+
+    def __init__(self, threshold: float = 0.6):
+        self.threshold = threshold
+
+    def __call__(self, prompt: str) -> str:
+        asked = json.loads(prompt)
+        terms = set(_terms(asked["claim"]))
+        share = {s: len(terms.intersection(_terms(s))) / len(terms) for text in asked["documents"] for s in _sentences(text)} if terms else {}
+        best = max(share, key=share.get, default=None)
+        return json.dumps({"passage": best if best and share[best] >= self.threshold else None})
+
+
+class AttributeLister:
+    """Turns a description of 'name: value;' pairs into a JSON object; numbers are numbers and several words a list."""
+
+    def __call__(self, prompt: str) -> str:
+        found = {}
+        for name, value in re.findall(r"([^:;]+): ([^;]*);", _text(prompt)):
+            try:
+                found[name.strip()] = float(value)
+            except ValueError:
+                found[name.strip()] = value.split() if " " in value else value
+        return json.dumps(found)
+
+
 class SeverityModel:
     """Severity 0-6 per moderation category from counts of listed words; answers JSON."""
 

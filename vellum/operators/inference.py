@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.functions.payloads import one_json_value, variant_type
+
 Model = Callable[[str], str]
 
 RESULT_SCHEMA = "key string, response string, error string, attempts int"
@@ -97,6 +99,26 @@ def parse_structured(text: Column, schema: str, required: Sequence[str] = (),
     return parsed, F.coalesce(valid, F.lit(False))
 
 
+def reply_fields(replies: DataFrame, reply: str = "reply", error: str = "error") -> DataFrame:
+    """One row per member of each JSON reply, whatever its fields: the columns of ``replies``, ``field``, ``type`` and its value.
+
+    ``text`` has a string, or the JSON of an object or array, ``number`` a number and ``flag`` a boolean.
+    A reply that isn't a JSON object with at least one field, or repeats a key, keeps one row without a
+    field; its ``error`` says why.
+    """
+    parsed = replies.withColumn("_value", one_json_value(reply))
+    parsed = parsed.withColumn("_object", F.when(variant_type(F.col("_value")) == "object", F.col("_value")))
+    members = parsed.lateralJoin(replies.sparkSession.tvf.variant_explode_outer(F.col("_object").outer()))
+    value = F.col("value")
+    kind = variant_type(value)
+    why = F.when(F.col(error).isNotNull(), F.col(error)).when(F.col("_object").isNull(), "no JSON object").when(F.col("key").isNull(), "no fields")
+    return members.select(
+        *(c for c in replies.columns if c != error), F.col("key").alias("field"), kind.alias("type"),
+        F.when(kind == "string", F.try_variant_get(value, "$", "string")).when(kind.isin("object", "array"), F.to_json(value)).alias("text"),
+        F.when(kind == "number", F.try_variant_get(value, "$", "double")).alias("number"),
+        F.when(kind == "boolean", F.try_variant_get(value, "$", "boolean")).alias("flag"), why.alias(error))
+
+
 def explode_entities(df: DataFrame, col: str, schema: str, keep: Sequence[str]) -> DataFrame:
     """One row per object of a JSON list column, with its position; absent keys are null."""
     items = F.from_json(F.col(col), f"array<{schema}>")

@@ -14,12 +14,12 @@ from vellum import models
 from vellum.functions.payloads import build_request, image_part, is_json, text_part
 from vellum.functions.text import render_template
 from vellum.functions.tokens import equal_slices, fixed_length, token_count, token_ids
+from vellum.operators import claims, knowledge, retrieval
 from vellum.operators import inference as inf
-from vellum.operators import knowledge, retrieval
 from vellum.operators.chat import first_seen_messages
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.gateway import distinct_requests
-from vellum.operators.traces import distinct_traces, trace_question
+from vellum.operators.traces import distinct_spans, distinct_traces, trace_question
 from vellum.operators.vector_index import embed
 from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
@@ -101,6 +101,19 @@ def score_extraction(spark: SparkSession, root: str, model=None) -> DataFrame:
                       F.try_divide(F.col("correct").cast("double"), F.col("expected")).alias("recall"))
 
 
+def extract_product_fields(spark: SparkSession, root: str, model=None, out: str | None = None) -> DataFrame:
+    """Whatever fields a model finds in each product's description, with their types.
+
+    The model gets no schema. Its replies are stored under ``out`` once per product; reading them again
+    calls no model.
+    """
+    names = {"p_name": "name", "p_brand": "brand", "p_type": "type", "p_size": "size", "p_retailprice": "price"}
+    pairs = (F.concat(F.lit(f" {name}: "), F.col(c).cast("string"), F.lit(";")) for c, name in names.items())
+    described = _read(spark, root, "part").select("p_partkey", F.concat_ws("", F.lit("List the product's attributes as a JSON object.\nText:"), *pairs).alias("prompt"))
+    replies = inf.store_responses(described, "p_partkey", F.col("prompt"), out or scratch_path(spark, "product-fields"), model=model or models.AttributeLister())
+    return inf.reply_fields(replies.select(F.col("key").cast("long").alias("p_partkey"), F.col("response").alias("reply"), "error"))
+
+
 #: Labels of the document classifier and the words the local labeler counts for each.
 DOCUMENT_LABELS = {
     "support": ["login", "password", "error", "ticket", "reset", "help"],
@@ -331,6 +344,25 @@ def judge_records(spark: SparkSession, root: str, model=None) -> DataFrame:
     return _judge(rows, F.col("response"), refs, model or models.OverlapJudge())
 
 
+def check_answer_claims(spark: SparkSession, root: str, judge=None, out: str | None = None) -> DataFrame:
+    """Every claim of every agent answer, and the passage of the documents retrieved for it that supports it.
+
+    A claim that a document quotes needs no judge. Verdicts are stored under ``out/verdicts`` once per
+    claim and documents, and the share of supported claims per application under ``out/report``.
+    """
+    out = out or scratch_path(spark, "answer-claims")
+    traces = distinct_traces(_read(spark, root, "agent_traces").select("trace_id", "app_name", "response")).where("response is not null")
+    documents = claims.retrieved_documents(distinct_spans(_read(spark, root, "trace_spans"), "span_type", "hits"), _kb_now(spark, root))
+    found = cut_lineage(claims.claims_to_check(traces.select("trace_id", "response"), documents))
+    prompts = found.where("prompt is not null").groupBy("prompt_id").agg(F.first("prompt").alias("prompt"))
+    verdicts = inf.store_responses(prompts, "prompt_id", F.col("prompt"), f"{out}/verdicts", model=judge or models.PassageJudge())
+    judged = cut_lineage(claims.judged_claims(found, verdicts))
+    report = judged.join(traces.select("trace_id", "app_name"), "trace_id").groupBy("app_name").agg(
+        F.count("*").alias("claims"), F.count_if("supported").alias("supported"), F.avg(F.col("supported").cast("int")).alias("share"))
+    report.write.mode("append").parquet(f"{out}/report")
+    return judged
+
+
 def evaluate(spark: SparkSession, root: str, predict=None, judge=None) -> DataFrame:
     """Predict an answer for every record (when a predictor is given, else use the traced answer), then score it.
 
