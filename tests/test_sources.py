@@ -1,8 +1,9 @@
 """Files and catalog tables survive what real exports hold."""
 
 import datetime as dt
+import hashlib
 
-from vellum.plans import sales
+from vellum.plans import inference, sales
 from vellum.sources.files import scan_csv, write_csv
 from vellum.sources.sinks import catalog_table
 
@@ -31,3 +32,37 @@ def test_sales_table_is_replaced(spark, tmp_path):
     # A table may be replaced by something read from it.
     assert catalog_table(spark.table(name).limit(2), name, "replace").count() == 2
     assert spark.table(name).count() == 2
+
+
+def test_every_file_is_transcribed_once(spark, tmp_path):
+    # Made-up recordings: one is empty, two are equal, one is no text, one can't be heard and one can't be answered.
+    files = {"a.bin": b"hello there", "b c.bin": b"", "d.bin": b"hello there", "e.bin": bytes(range(256)), "f.bin": b"noise", "g.bin": b"riddle"}
+    folder = tmp_path / "recordings"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    calls = spark.sparkContext.accumulator(0)
+
+    def speech(name, content):
+        calls.add(1)
+        if content == b"noise":
+            raise ValueError("nothing to hear")
+        return f"{name} {len(content)} {hashlib.sha256(content).hexdigest()}"
+
+    def chat(text):
+        calls.add(1)
+        if text.startswith("g.bin"):
+            raise ValueError("no idea")
+        return text.upper()
+
+    digest = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    for _ in range(2):
+        rows = {r.file_name: r for r in inference.transcribe_files(spark, str(folder), speech, chat, str(tmp_path / "out")).collect()}
+        assert {name: (r.size, r.sha256) for name, r in rows.items()} == {name: (len(c), digest[name]) for name, c in files.items()}
+        for name, r in rows.items():
+            heard = f"{name} {len(files[name])} {digest[name]}"
+            assert r.transcript == (None if name == "f.bin" else heard)
+            assert r.answer == (None if name in ("f.bin", "g.bin") else heard.upper())
+            assert {"f.bin": "nothing to hear", "g.bin": "no idea"}.get(name, "None") in str(r.error)
+    # Failed calls are tried three times; nothing is called again for the second result.
+    assert calls.value == 5 + 3 + 4 + 3

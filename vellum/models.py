@@ -129,24 +129,32 @@ class HashingEmbedder:
 
 
 class OverlapJudge:
-    """Says 'yes' when the share of reference terms found in the answer reaches ``threshold``.
+    """Judges an answer by the terms that it shares with a reference text.
 
-    The prompt holds 'Reference:' and 'Answer:' sections; answers JSON with a verdict,
-    a 1-5 rating and a rationale.
+    The prompt holds a 'Rubric:' line and 'Reference:' and 'Answer:' sections; the answer is JSON with a
+    verdict, a 1-5 rating and a rationale. Most rubrics want the reference's terms in the answer.
+    Groundedness and context use want the answer's terms in the reference. Where a reference ends
+    with words to avoid, each one in the answer counts against it.
     """
 
     def __init__(self, threshold: float = 0.3):
         self.threshold = threshold
 
     def __call__(self, prompt: str) -> str:
-        ref = prompt.split("Reference:", 1)[-1].split("Answer:", 1)[0].lower()
-        ans = prompt.split("Answer:", 1)[-1].lower()
-        ref_terms, ans_terms = set(_TERM.findall(ref)), set(_TERM.findall(ans))
-        share = len(ref_terms & ans_terms) / len(ref_terms) if ref_terms else 0.0
-        verdict = "yes" if share >= self.threshold else "no"
-        rating = 1 + min(4, int(share * 5))
-        return json.dumps({"verdict": verdict, "rating": rating,
-                           "rationale": f"{len(ref_terms & ans_terms)} of {len(ref_terms)} reference terms present"})
+        rubric, _, rest = prompt.partition("Reference:")
+        reference, _, answer = rest.partition("\nAnswer:")
+        _, avoiding, avoided = reference.partition("Avoid:")
+        wanted, given = set(_terms(reference)), set(_terms(answer))
+        if avoiding:
+            found = given.intersection(_terms(avoided))
+            share, why = 1 - min(4, len(found)) / 4, f"{len(found)} terms to avoid"
+            passed = not found
+        else:
+            if "groundedness" in rubric or "context_use" in rubric:
+                wanted, given = given, wanted
+            share = len(wanted & given) / len(wanted) if wanted else 0.0
+            passed, why = share >= self.threshold, f"{len(wanted & given)} of {len(wanted)} terms present"
+        return json.dumps({"verdict": "yes" if passed else "no", "rating": 1 + min(4, int(share * 5)), "rationale": why})
 
 
 class PassageJudge:
@@ -214,3 +222,8 @@ def describe_address(request: str) -> str:
     parts = json.loads(request)["messages"][-1]["content"]
     words = [w for p in parts if p["type"] == "image_url" for w in re.findall(r"[^\W_]+", p["image_url"]["url"])]
     return "An image about " + " ".join(words)
+
+
+def read_recording(name: str, content: bytes) -> str:
+    """The words of a "recording" that is a text file."""
+    return content.decode("utf-8", "replace")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,17 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_binary(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Read files as ``(path, length, content)`` for models that take raw bytes."""
+    """Read files as ``(path, length, content)`` for models that take raw bytes; empty files too.
+
+    Spark's reader skips empty files, so they are added from the list of files that it keeps anyway.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select("path", "length", "content")
+    files = reader.load(path).select("path", "length", "content")
+    listed = [(re.sub("^file:/+", "file:/", unquote(name)),) for name in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty.select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")))
 
 
 def from_records(spark: SparkSession, rows: Any, schema: str | None = None) -> DataFrame:
