@@ -136,3 +136,15 @@ def test_late_exports_change_stored_traces(spark, data_dir, folder, tmp_path):
     assert rows(plans.ingest_traces(spark, f"{data_dir}/{folder}", once)) == rows(plans.curated_traces(spark, out))
     for spans in (plans.curated_spans, plans.quarantined_spans):
         assert rows(spans(spark, once)) == rows(spans(spark, out))
+
+
+def test_failures_are_followed_to_their_cause(spark):
+    """Made-up traces: a chain of 40 failed spans, a later failed sibling, a span that hides a failure, and no failed root."""
+    rows = [(f"s{i:02}", "deep", f"s{i - 1:02}" if i else None, "ERROR", i) for i in range(40)]
+    rows += [("r", "twins", None, "ERROR", 0), ("a", "twins", "r", "ERROR", 5), ("b", "twins", "r", "ERROR", 5), ("c", "twins", "a", "ERROR", 9), ("d", "twins", "r", "OK", 9)]
+    rows += [("r2", "hidden", None, "ERROR", 0), ("ok", "hidden", "r2", "OK", 1), ("under", "hidden", "ok", "ERROR", 2), ("r3", "fine", None, "OK", 0), ("x", "fine", "r3", "ERROR", 1)]
+    rows += [("loop1", "hidden", "loop2", "ERROR", 0), ("loop2", "hidden", "loop1", "ERROR", 0)]
+    spans = spark.createDataFrame([(s, t, p, s, "TOOL", status, at, at, None, None, None, None) for s, t, p, status, at in rows], SCHEMAS["trace_spans"])
+    traces = trace_rows(spark, [(t, "app", 1, "ERROR", None, None, None) for t in ("deep", "twins", "hidden", "fine", "empty")])
+    out = {r.trace_id: (r.span_id, r.depth) for r in tr.failure_causes(traces, spans).collect()}
+    assert out == {"deep": ("s39", 39), "twins": ("b", 1), "hidden": ("r2", 0), "fine": (None, None), "empty": (None, None)}

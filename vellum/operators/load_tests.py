@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def throughput_profile(samples: DataFrame) -> DataFrame:
     """Per endpoint and concurrency: samples, median latency, tokens/s, first-token time, ms per token.
 
-    Medians are exact (``percentile`` at 0.5 averages the two middle values of an even count).
+    Medians are exact: the mean of the two middle latencies, found by running counts over the distinct
+    ones, so no task holds all latencies of a group at once.
     """
+    group = ["endpoint_name", "concurrency", "target_output_tokens"]
     ok = samples.where((F.col("status_code") == 200) & F.col("latency_s").isNotNull())
-    t = F.col("target_output_tokens")
-
-    def median_at(target: int):
-        return F.percentile(F.when(t == target, F.col("latency_s")), 0.5)
-
-    per = ok.groupBy("endpoint_name", "concurrency").agg(
-        F.count(F.lit(1)).alias("samples"),
-        median_at(256).alias("median_latency_s"),
-        F.avg(F.when(t == 256, F.col("prompt_tokens"))).alias("_pin"),
-        F.avg(F.when(t == 256, F.col("completion_tokens"))).alias("_pout"),
-        median_at(1).alias("first_token_s"),
-        median_at(128).alias("_m128"),
-    )
-    tps = F.try_divide((F.col("_pin") + F.col("_pout")) * F.col("concurrency"), F.col("median_latency_s"))
+    counts = ok.groupBy(*group, "latency_s").agg(
+        F.count("*").alias("n"), *(f(c).alias(f"{name}_{c}") for c in ("prompt_tokens", "completion_tokens") for f, name in ((F.sum, "sum"), (F.count, "count"))))
+    ordered = Window.partitionBy(*group).orderBy("latency_s")
+    placed = counts.withColumns({"upto": F.sum("n").over(ordered), "all": F.sum("n").over(Window.partitionBy(*group))})
+
+    def median_at(target: int) -> Column:
+        at = F.col("target_output_tokens") == target
+        low = F.min(F.when(at & (2 * F.col("upto") >= F.col("all")), F.col("latency_s")))
+        return (low + F.min(F.when(at & (2 * F.col("upto") > F.col("all")), F.col("latency_s")))) / 2
+
+    def mean_at_256(column: str) -> Column:
+        at = F.col("target_output_tokens") == 256
+        return F.try_divide(F.sum(F.when(at, F.col(f"sum_{column}"))), F.sum(F.when(at, F.col(f"count_{column}"))))
+
+    per = placed.groupBy("endpoint_name", "concurrency").agg(
+        F.sum("n").alias("samples"), median_at(256).alias("median_latency_s"), (mean_at_256("prompt_tokens") + mean_at_256("completion_tokens")).alias("tokens"),
+        median_at(1).alias("first_token_s"), median_at(128).alias("half_length_s"))
     return per.select(
-        "endpoint_name", "concurrency", "samples", F.col("median_latency_s").cast("double"),
-        tps.cast("double").alias("tokens_per_s"),
-        F.col("first_token_s").cast("double"),
-        ((F.col("median_latency_s") - F.col("_m128")) / (256 - 128) * 1000).cast("double").alias("ms_per_token"))
+        "endpoint_name", "concurrency", "samples", "median_latency_s",
+        F.try_divide(F.col("tokens") * F.col("concurrency"), F.col("median_latency_s")).alias("tokens_per_s"), "first_token_s",
+        ((F.col("median_latency_s") - F.col("half_length_s")) / (256 - 128) * 1000).alias("ms_per_token"))
 
 
 def saturation_point(profile: DataFrame, gain: float = 0.1) -> DataFrame:

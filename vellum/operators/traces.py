@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vellum.functions.money import tokens_cost
 from vellum.functions.payloads import last_user_content, parse_request
 from vellum.functions.rows import once_per
-from vellum.functions.text import word_count
+from vellum.functions.text import terms, word_count
 from vellum.session import cut_lineage
 
 
@@ -228,6 +228,48 @@ def span_tree(spans: DataFrame, checkpoint_every: int = 1) -> DataFrame:
 
 # --------------------------------------------------------------------------- monitoring
 
+def failure_causes(traces: DataFrame, spans: DataFrame) -> DataFrame:
+    """The span where each failed trace broke: ``trace_id, app_name, span_id, name, span_type, depth``.
+
+    From the last failed span without a parent, the way leads to its last failed child, and so on. All
+    failed spans know their next one; every round doubles how far they see, so the number of rounds grows
+    with the logarithm of the depth.
+    """
+    broken = distinct_traces(traces.select("trace_id", "app_name", "state")).where("state = 'ERROR'").drop("state")
+    columns = ("parent_span_id", "name", "span_type", "status", "start_time_ms")
+    failed = cut_lineage(distinct_spans(spans, *columns).where("status = 'ERROR'").join(broken.select("trace_id"), "trace_id", "left_semi"))
+    last = F.max(F.struct("start_time_ms", "span_id"))["span_id"]
+    start = cut_lineage(failed.where("parent_span_id is null").groupBy("trace_id").agg(last.alias("span_id")))
+    hops = failed.where("parent_span_id is not null").groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(last.alias("to")).withColumn("steps", F.lit(1))
+    while True:
+        hops = cut_lineage(hops)
+        further = hops.select("trace_id", F.col("span_id").alias("to"), F.col("to").alias("beyond"), F.col("steps").alias("more"))
+        if start.join(hops, ["trace_id", "span_id"]).join(further, ["trace_id", "to"], "left_semi").isEmpty():
+            break
+        hops = hops.join(further, ["trace_id", "to"], "left").select(
+            "trace_id", "span_id", F.coalesce("beyond", "to").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
+    causes = start.join(hops, ["trace_id", "span_id"], "left").select(
+        "trace_id", F.coalesce("to", "span_id").alias("span_id"), F.coalesce("steps", F.lit(0)).alias("depth"))
+    named = causes.join(failed.select("trace_id", "span_id", "name", "span_type"), ["trace_id", "span_id"])
+    return broken.join(named, "trace_id", "left").select("trace_id", "app_name", "span_id", "name", "span_type", "depth")
+
+
+def missing_topics(traces: DataFrame, spans: DataFrame, docs: DataFrame, weak: float = 0.3, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Words of questions with a weak document search that no document of ``docs(title, content)`` has.
+
+    ``traces`` counts the traces that searched for a question with the word, ``weak_traces`` those of them
+    with a search whose best score is below ``weak``.
+    """
+    found = distinct_spans(spans, "span_type", "status", "hits").where("span_type = 'RETRIEVER' and status = 'OK'")
+    best = F.coalesce(F.array_max(F.transform("hits", lambda hit: hit["score"])), F.lit(0.0))
+    searched = found.groupBy("trace_id").agg(F.bool_or(best < weak).alias("is_weak"))
+    asked = distinct_traces(traces.select("trace_id", "request")).select("trace_id", trace_question().alias("question"))
+    words = asked.join(searched, "trace_id").select("is_weak", F.explode(F.array_distinct(terms("question"))).alias("term"))
+    counts = words.groupBy("term").agg(F.count("*").alias("traces"), F.count_if("is_weak").alias("weak_traces")).where("weak_traces > 0")
+    known = docs.select(F.explode(F.concat(*(terms(F.coalesce(c, F.lit(""))) for c in ("title", "content")))).alias("term"))
+    return counts.where(~F.col("term").isin(*stop_words)).join(known, "term", "left_anti")
+
+
 def trace_alerts(traces: DataFrame, max_ms: int = 10000, max_tokens: int = 2000) -> DataFrame:
     """One row per trace and alert: 'latency', 'tokens' or 'error', with the offending value."""
     t = traces.select("trace_id", "execution_duration_ms", "input_tokens", "output_tokens", "state")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.operators import knowledge
 from vellum.operators import traces as tr
 from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.sinks import read_if_written
@@ -230,6 +231,31 @@ UNION ALL SELECT trace_id, 'error', CAST(NULL AS BIGINT) FROM t WHERE state = 'E
 """
 
 
+def failure_causes(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """The span where each failed request broke; failed traces per application and cause go to ``report_dir/causes``."""
+    causes = cut_lineage(tr.failure_causes(_traces(spark, root), _spans(spark, root)))
+    report = causes.groupBy("app_name", "span_type", "name").agg(F.count("*").alias("failed_traces"))
+    report.write.parquet(f"{report_dir or scratch_path(spark, 'failure-causes')}/causes")
+    return causes
+
+
+FAILURE_CAUSES_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT trace_id, app_name FROM agent_traces WHERE state = 'ERROR'),
+f AS (SELECT DISTINCT trace_id, span_id, parent_span_id, name, span_type, start_time_ms FROM trace_spans WHERE status = 'ERROR'),
+b AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY trace_id, parent_span_id ORDER BY start_time_ms DESC, span_id DESC) = 1),
+w AS (SELECT *, 0 AS depth FROM b WHERE parent_span_id IS NULL
+      UNION ALL SELECT b.*, w.depth + 1 FROM b JOIN w ON b.trace_id = w.trace_id AND b.parent_span_id = w.span_id),
+c AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY depth DESC) = 1)
+SELECT t.trace_id, t.app_name, c.span_id, c.name, c.span_type, CAST(c.depth AS INTEGER) AS depth FROM t LEFT JOIN c ON t.trace_id = c.trace_id
+"""
+
+
+def missing_topics(spark: SparkSession, root: str, weak: float = 0.3, stop_words: tuple[str, ...] = ()) -> DataFrame:
+    """Words that users asked about, that searches found little for, and that the help center doesn't have."""
+    kb = read_table(spark, root, "kb_revisions")
+    return tr.missing_topics(_traces(spark, root), _spans(spark, root), knowledge.snapshot(kb, knowledge.latest_version(kb)), weak, stop_words)
+
+
 def retrieval_quality(spark: SparkSession, root: str) -> DataFrame:
     """Slow and weak retrieval counts and a recent-quality alert."""
     return tr.retrieval_quality(_spans(spark, root))
@@ -316,6 +342,18 @@ TRACE_QUESTION_EXPR = """json_extract_string(list_filter(
     lambda m: json_extract_string(m, '$.role') = 'user')[-1], '$.content')"""
 
 
+MISSING_TOPICS_SQL = r"""
+WITH s AS (SELECT DISTINCT span_id, trace_id, hits FROM trace_spans WHERE span_type = 'RETRIEVER' AND status = 'OK'),
+b AS (SELECT trace_id, bool_or(coalesce(list_max(list_transform(hits, lambda x: x.score)), 0.0) < 0.3) AS weak FROM s GROUP BY trace_id),
+q AS (SELECT trace_id, """ + TRACE_QUESTION_EXPR + r""" AS question FROM (SELECT DISTINCT trace_id, request FROM agent_traces)),
+w AS (SELECT DISTINCT trace_id, weak, unnest(regexp_extract_all(lower(question), '[\p{L}\p{N}_]{2,}')) AS term FROM q JOIN b USING (trace_id)),
+d AS (SELECT title, content FROM (SELECT *, row_number() OVER (PARTITION BY doc_uri ORDER BY version DESC) AS rn FROM kb_revisions) WHERE rn = 1 AND NOT is_deleted),
+k AS (SELECT unnest(regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(content, '')), '[\p{L}\p{N}_]{2,}')) AS term FROM d)
+SELECT term, count(*) AS traces, count(*) FILTER (WHERE weak) AS weak_traces FROM w WHERE term NOT IN (SELECT term FROM k)
+GROUP BY term HAVING count(*) FILTER (WHERE weak) > 0
+"""
+
+
 #: Default keyword rules: (question triggers, expected answer keywords) per topic, first match wins.
 KEYWORD_RULES = (
     (("refund", "price"), ("refund", "order", "customer")),
