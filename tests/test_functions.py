@@ -87,3 +87,14 @@ def test_top_n(spark):
 
     df = spark.range(1000).withColumn("v", (F.col("id") * 7919) % 1000)
     assert [r["v"] for r in top_n(df, [F.col("v").desc()], 3).collect()] == [999, 998, 997]
+
+
+def test_small_table_steps(spark, tmp_path):
+    from vellum.operators.sales import drop_nulls_and_cast
+    from vellum.sources.files import from_records, scan_text
+
+    df = from_records(spark, [{"a": "1", "b": "x"}, {"a": "no", "b": "y"}, {"a": None, "b": "z"}], "a string, b string")
+    assert [tuple(r) for r in drop_nulls_and_cast(df, {"a": "int"}).collect()] == [(1, "x"), (None, "y")]
+    (tmp_path / "one.txt").write_text("first\nsecond\n")
+    row = scan_text(spark, str(tmp_path)).first()
+    assert row.doc_uri.endswith("one.txt") and row.content == "first\nsecond\n"

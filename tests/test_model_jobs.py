@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from vellum import models
-from vellum.operators import ml
+from vellum.operators import knowledge, ml
 from vellum.plans import content, inference, learning
 from vellum.plans.traces import KEYWORD_RULES
 from vellum.sources.tables import read_table
@@ -121,3 +121,19 @@ def test_label_scores_by_hand(spark):
     assert (plain[1].score_x, plain[1].score_y, plain[1].predicted_class, plain[2].predicted_class) == (0.0, 2.0, "y", "x")
     squashed = ml.label_scores(df, "raw", ["x", "y", "z"], sigmoid=True).where("id = 1").first()
     assert squashed.score_y == pytest.approx(1 / (1 + math.exp(-2))) and squashed.predicted_class == "y"
+
+
+def test_answers_become_evaluation_records(spark, root):
+    from vellum.plans import evaluation, gateway
+
+    answers = {r.request_id: r.answer for r in gateway.split_reasoning(spark, root).collect() if r.answer is not None}
+    questions = {r.request_id: r.question for r in read_table(spark, root, "reasoning_responses").collect()}
+    rows = evaluation.reasoning_eval_set(spark, root).collect()
+    assert sorted((r.inputs["question"], r.outputs) for r in rows) == sorted((questions[i], a) for i, a in answers.items())
+
+
+def test_sql_calls_the_model(spark, root):
+    kb = read_table(spark, root, "kb_revisions")
+    texts = {r.doc_uri: r.content for r in knowledge.snapshot(kb, knowledge.latest_version(kb)).collect()}
+    found = {r.doc_uri: r.summary for r in content.summarize_in_sql(spark, root).collect()}
+    assert found == {uri: None if text is None else models.SummaryModel()(text) for uri, text in texts.items()}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.rows import pick_per
+from vellum.sources.files import scan_jsonl
 
 _ROW = ["conv_id", "turn", "message_id", "role", "content", "tool_calls", "tool_call_id", "received_at"]
 
@@ -98,4 +99,4 @@ def write_training_jsonl(examples: DataFrame, path: str) -> None:
 
 def read_training_jsonl(spark, path: str) -> DataFrame:
     """Read examples written by :func:`write_training_jsonl` back with their declared schema."""
-    return spark.read.schema("conv_id bigint, messages array<struct<role:string,content:string>>").json(path)
+    return scan_jsonl(spark, path, "conv_id bigint, messages array<struct<role:string,content:string>>")

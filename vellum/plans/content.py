@@ -9,7 +9,9 @@ from vellum import models
 from vellum.operators import chat, knowledge, load_tests, responses, retrieval, vector_index
 from vellum.operators.evaluation import merge_eval_records
 from vellum.operators.traces import distinct_spans
+from vellum.functions.registry import python_function
 from vellum.session import cut_lineage, ensure_utc, scratch_path
+from vellum.sources.sinks import sql_view
 from vellum.sources.tables import read_table
 
 
@@ -387,6 +389,27 @@ def retrieve_passages(spark: SparkSession, root: str, k: int = 5, where: str | N
         F.col("query_id").alias("question_id"), "rank", F.col("candidate_id").alias("passage_id"), "score", "passage.*")
 
 
+def retrieval_keyphrases(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """What each document search was about: the ``k`` most frequent words of its best hit; null without a hit above 0."""
+    kb = _kb(spark, root)
+    docs = knowledge.snapshot(kb, knowledge.latest_version(kb)).where("content is not null")
+    words = retrieval.top_keywords(docs.select(F.col("doc_uri").alias("doc_id"), F.col("content").alias("text")), k)
+    phrases = words.groupBy(F.col("doc_id").alias("doc_uri")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda w: w["term"]).alias("keyphrases"))
+    spans = distinct_spans(_read(spark, root, "trace_spans"), "span_type", "hits").where("span_type = 'RETRIEVER'")
+    hits = spans.select("span_id", F.posexplode("hits").alias("place", "hit")).select("span_id", "place", "hit.doc_uri", "hit.score").join(phrases, "doc_uri", "left")
+    listed = hits.groupBy("span_id").agg(F.sort_array(F.collect_list(F.struct("place", "score", "keyphrases"))).alias("hits"))
+    return spans.select("span_id", "trace_id").join(listed, "span_id", "left").select(
+        "span_id", "trace_id", retrieval.best_hit_keyphrases(F.col("hits")).alias("keyphrases"))
+
+
+def summarize_in_sql(spark: SparkSession, root: str, model=None) -> DataFrame:
+    """A summary of every help-center document by a model that SQL calls like any function."""
+    kb = _kb(spark, root)
+    python_function(spark, "summarize", model or models.SummaryModel(), "string")
+    return sql_view(knowledge.snapshot(kb, knowledge.latest_version(kb)), "help_center", "SELECT doc_uri, summarize(content) AS summary FROM help_center")
+
+
 def build_context(spark: SparkSession, root: str) -> DataFrame:
     """Context text of each retrieval from the newest knowledge-base snapshot."""
     kb = _kb(spark, root)
@@ -394,6 +417,17 @@ def build_context(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.build_context(distinct_spans(_read(spark, root, "trace_spans"), "span_type", "hits"), snap)
 
 
+RETRIEVAL_KEYPHRASES_SQL = "WITH " + _SNAP.format(n="n", v="(SELECT max(version) FROM kb_revisions)") + r""",
+t AS (SELECT doc_uri, unnest(regexp_extract_all(lower(content), '[\p{L}\p{N}_]{2,}')) AS term FROM snap_n),
+r AS (SELECT doc_uri, term, row_number() OVER (PARTITION BY doc_uri ORDER BY count(*) DESC, term) AS rank FROM t GROUP BY 1, 2),
+p AS (SELECT doc_uri, string_agg(term, ' ' ORDER BY rank) AS keyphrases FROM r WHERE rank <= 5 GROUP BY doc_uri),
+s AS (SELECT DISTINCT span_id, trace_id, hits FROM trace_spans WHERE span_type = 'RETRIEVER'),
+h AS (SELECT span_id, unnest(hits) AS h, generate_subscripts(hits, 1) AS place FROM s),
+b AS (SELECT span_id, h.doc_uri AS doc_uri FROM h WHERE h.score > 0 QUALIFY row_number() OVER (PARTITION BY span_id ORDER BY h.score DESC, place) = 1)
+SELECT s.span_id, s.trace_id, p.keyphrases FROM s LEFT JOIN b ON s.span_id = b.span_id LEFT JOIN p ON b.doc_uri = p.doc_uri
+"""
+
+
 BUILD_CONTEXT_SQL = "WITH " + _SNAP.format(n="n", v="(SELECT max(version) FROM kb_revisions)") + """,
 s AS (SELECT DISTINCT span_id, trace_id, hits FROM trace_spans WHERE span_type = 'RETRIEVER'),
 h AS (SELECT span_id, unnest(hits) AS h, generate_subscripts(hits, 1) AS pos FROM s),

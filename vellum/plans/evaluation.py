@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import evaluation as ev
 from vellum.operators.chat import first_seen_messages
+from vellum.operators.gateway import distinct_requests, split_reasoning
 from vellum.plans.traces import TRACE_QUESTION_EXPR
 from vellum.session import cut_lineage, ensure_utc, scratch_path
 from vellum.sources.tables import read_table
@@ -364,3 +365,10 @@ SELECT a.record_id, a.scorer, a.value AS value_v1, b.value AS value_v2, a.score
 FROM runs, s a JOIN s b ON a.record_id = b.record_id AND a.scorer = b.scorer
 WHERE a.run_id = runs.run_a AND b.run_id = runs.run_b
 """
+
+
+def reasoning_eval_set(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluation records from a reasoning model's calls: its questions as inputs and its final answers as outputs."""
+    log = distinct_requests(read_table(spark, root, "reasoning_responses"))
+    answered = split_reasoning(log).join(log.select("request_id", "question"), "request_id").where("answer is not null")
+    return ev.build_eval_set(answered, ["question"], outputs="answer")

@@ -44,7 +44,7 @@ def scan_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read one document per text file: ``doc_uri`` (the file path) and ``content``."""
     return (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("doc_uri"), F.col("value").alias("content"))
     )
 
