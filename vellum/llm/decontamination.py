@@ -9,9 +9,10 @@ taken wherever a document shares three successive words with the item, which hol
 match within the edit limit. Each window with an equal key is then aligned word by word.
 
 Words are runs of letters and digits, with A-Z in lower case; other ASCII characters only separate
-them. Items of fewer than eight words, and null ones, are left out. Documents without text match
-nothing. Repeated documents and items are matched like any other. The benchmark is read in blocks
-of bounded size, each compared with all documents.
+them. Items of fewer than eight words must stand in a document unchanged, and those of one or two words
+must be all that it has. Null items and those without words match nothing, like documents without text.
+Repeated documents and items are matched like any other. The benchmark is read in blocks of bounded
+size, each compared with all documents. Without items or documents there are no matches.
 """
 
 from __future__ import annotations
@@ -25,19 +26,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vellum.llm.words import hash_words, mix, slices, windows
+from vellum.llm.words import Words, hash_words, mix, slices, windows
 
 #: Items compared at once; bounds what is sent to every task.
 BLOCK_ITEMS = 20_000
 #: Independent random walks, keys drawn from each, and places sampled for a key.
 WALKS, KEYS, PLACES = 4, 12, 2
-SHORTEST_ITEM = 8
+#: The fewest words of an item that may be edited.
+SHORTEST_EDITED = 8
 _ANCHOR = 3
 
 
 def edits_allowed(n_words: np.ndarray) -> np.ndarray:
-    """A quarter of the item's words, and few enough to leave three successive words unchanged."""
-    return np.minimum(n_words // 4, (n_words - _ANCHOR) // _ANCHOR)
+    """A quarter of the item's words, and few enough to leave three successive words unchanged; none for short items."""
+    return np.where(n_words < SHORTEST_EDITED, 0, np.minimum(n_words // 4, (n_words - _ANCHOR) // _ANCHOR))
+
+
+def brief_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of one or two words, and a hash of each."""
+    found = []
+    for width in range(1, _ANCHOR):
+        hashes, first = windows(words, width)
+        texts = np.flatnonzero(np.diff(words.first) == width)
+        found.append((texts, mix(hashes[first[texts]] + np.uint64(width))))
+    return np.concatenate([t for t, _ in found]), np.concatenate([h for _, h in found])
 
 
 def embed(words: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int) -> np.ndarray:
@@ -105,9 +117,11 @@ class Items:
         grams, at = windows(found, _ANCHOR)
         owner = np.repeat(np.arange(len(ids)), np.diff(at))
         place = np.arange(len(grams)) - at[owner]
-        use = self.length[owner] >= SHORTEST_ITEM
-        order = np.argsort(grams[use], kind="stable")
-        self.grams, self.owner, self.place = grams[use][order], owner[use][order], place[use][order]
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner, self.place = grams[order], owner[order], place[order]
+        brief, hashes = brief_texts(found)
+        order = np.argsort(hashes, kind="stable")
+        self.brief, self.brief_hashes = brief[order], hashes[order]
         self.keys = sampled_keys(self.words, self.first, self.length)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.grams >> np.uint64(42)).astype(np.int64)] = True
@@ -125,7 +139,10 @@ class Items:
         item = self.owner[entry]
         start = hits[each] - at[text] + found.first[text] - self.place[entry]
         seen = np.unique(np.stack([text, item, start], axis=1), axis=0) if len(text) else np.zeros((0, 3), np.int64)
-        out = [np.zeros((0, 4), np.int64)]
+        text, hashes = brief_texts(found)
+        low, high = (np.searchsorted(self.brief_hashes, hashes, side=side) for side in ("left", "right"))
+        entry = np.arange((high - low).sum()) + np.repeat(high - np.cumsum(high - low), high - low)
+        out = [np.stack([np.repeat(text, high - low), self.brief[entry], np.zeros_like(entry), np.zeros_like(entry)], axis=1).astype(np.int64)]
         for i in range(0, len(seen), 4096):
             text, item, start = seen[i: i + 4096].T
             # A window that would begin before its text starts with it.
