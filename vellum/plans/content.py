@@ -264,7 +264,7 @@ def chunk_kb_documents(spark: SparkSession, root: str, v: int | None = None, sep
 def tfidf_index(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length TF-IDF weight of every term of every document."""
     index, _ = retrieval.tfidf_index(_read(spark, root, "documents"))
-    return index
+    return index.drop("term_id")
 
 
 #: Unit-length TF-IDF vectors of the documents (d) and benchmark texts (q), and the document count (nd).
