@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vellum.operators.responses import DONE, FUNCTION_DELTA
@@ -25,19 +25,18 @@ class ItemAssembler(StatefulProcessor):
         self.handle = handle
         self.item = handle.getValueState("item", "places array<int>, deltas array<string>, is_call boolean, end int, is_out boolean, timer long")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         if key[0] is None:
             return
         places, deltas, is_call, end, is_out, timer = self.item.get() if self.item.exists() else ([], [], False, None, False, None)
         pieces, last = dict(zip(places, deltas)), 0
-        for batch in rows:
-            last = max(last, int(batch["received_at"].max().timestamp() * 1000))
-            for place, kind, delta in zip(batch["seq"].tolist(), batch["event_type"], batch["delta"]):
-                if kind == DONE:
-                    end = place
-                else:
-                    pieces[place] = delta if isinstance(delta, str) else None
-                    is_call = is_call or kind == FUNCTION_DELTA
+        for event in rows:
+            last = max(last, int(event.received_at.timestamp() * 1000))
+            if event.event_type == DONE:
+                end = event.seq
+            else:
+                pieces[event.seq] = event.delta
+                is_call = is_call or event.event_type == FUNCTION_DELTA
         if timer is not None:
             self.handle.deleteTimer(timer)
         timer = max(last + self.patience, timer or 0)
@@ -49,7 +48,7 @@ class ItemAssembler(StatefulProcessor):
             pieces = {}
         self.item.update((list(pieces), list(pieces.values()), is_call, end, is_out, timer))
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         places, deltas, is_call, end, is_out, _ = self.item.get()
         if not is_out:
             yield self._finished(key, dict(zip(places, deltas)), is_call, end)
@@ -59,8 +58,7 @@ class ItemAssembler(StatefulProcessor):
         pass
 
     @staticmethod
-    def _finished(key: tuple, pieces: dict[int, str | None], is_call: bool, end: int | None) -> pd.DataFrame:
+    def _finished(key: tuple, pieces: dict[int, str | None], is_call: bool, end: int | None) -> Row:
         whole = end is not None and all(i in pieces for i in range(len(pieces)))
         text = "".join(pieces[i] or "" for i in sorted(pieces))
-        return pd.DataFrame({"item_id": [key[0]], "kind": ["function_call" if is_call else "text"], "pieces": pd.array([len(pieces)], "int32"),
-                             "complete": [whole], "text": [text]})
+        return Row(item_id=key[0], kind="function_call" if is_call else "text", pieces=len(pieces), complete=whole, text=text)

@@ -119,7 +119,7 @@ def assemble_stream(events: DataFrame, delay: str = "10 minutes", patience: str
     on_time = events.where(F.col("received_at") <= F.col("ts") + _interval(delay))
     wait = int(on_time.sparkSession.range(1).select(F.unix_millis(F.timestamp_seconds(F.lit(0)) + _interval(patience))).first()[0])
     return (on_time.withWatermark("received_at", slack).select("item_id", "seq", "event_type", "delta", "received_at")
-            .groupBy("item_id").transformWithStateInPandas(ItemAssembler(wait), ITEM_SCHEMA, "Append", "EventTime"))
+            .groupBy("item_id").transformWithState(ItemAssembler(wait), ITEM_SCHEMA, "Append", "EventTime"))
 
 
 def start_assemble(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", patience: str = "1 hour", **trigger) -> StreamingQuery:
