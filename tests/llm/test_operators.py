@@ -4,6 +4,7 @@ import itertools
 import os
 import re
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,15 @@ def test_pieces_are_cut_only_where_tokens_end():
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == plain
 
 
+def test_new_pieces_reach_the_tokenizer_together():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain, encoder.tokenizer = encoder.tokenizer, mock.Mock(wraps=encoder.tokenizer)
+    text = " ".join(f"word{i}" for i in range(1000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) < 10
+
+
 def test_edited_benchmark_items_are_found(spark, docs):
     items = {i: sentence(100 + i, 40).split() for i in range(30)}
     pick = np.random.RandomState(3)

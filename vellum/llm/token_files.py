@@ -35,6 +35,8 @@ from vellum.llm.words import hash_spans, mix, slices, text_bytes
 #: Keys per block of the index.
 BLOCK_KEYS = 50_000
 _SLOTS, _KEPT_IDS = 1 << 22, 1 << 23
+#: New pieces that the tokenizer gets as one text.
+_JOINED = 500
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
 
@@ -55,6 +57,11 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
         self.dtype = np.dtype("<u4" if self.wide else "<u2")
+        # Byte-level tokens have a character for each byte; added tokens are plain text.
+        added = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()} | added
+        self.token_bytes = np.zeros(max(sizes, default=0) + 1, np.int64)
+        self.token_bytes[list(sizes)] = list(sizes.values())
         self._clear()
 
     def _clear(self) -> None:
@@ -86,6 +93,37 @@ class PieceEncoder:
         cut[at[at < len(data)]] = True
         return np.flatnonzero(cut)
 
+    def _encode_pieces(self, raw: bytes, start: np.ndarray, end: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the pieces ``raw[start:end]`` in one array, and how many each piece has.
+
+        Inner pieces are joined to long texts, which takes the tokenizer far less time than each on its own; the
+        bytes that every token stands for tell where a piece ends.
+        """
+        order = np.argsort(~edge, kind="stable")
+        size = (end - start)[order]
+        pieces = [raw[i:j] for i, j in zip(start[order].tolist(), end[order].tolist())]
+        alone = int(edge.sum())
+        joined = [b"".join(pieces[i:i + _JOINED]) for i in range(alone, len(pieces), _JOINED)]
+        ids, counts = self._ids([*pieces[:alone], *joined])
+        ends = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(ends, np.cumsum(size))
+        if len(ids) and ends[-1] == size.sum() and (ends[np.minimum(last, len(ends) - 1)] == np.cumsum(size)).all():
+            counts = np.diff(last + 1, prepend=0)
+        else:
+            # The tokenizer changes texts or knows tokens across pieces.
+            ids, counts = self._ids(pieces)
+        # Back into the order of the pieces.
+        sizes = np.empty_like(counts)
+        sizes[order] = counts
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(counts) - counts
+        return ids[np.arange(len(ids)) + np.repeat(place - np.cumsum(sizes) + sizes, sizes)], sizes
+
+    def _ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode("utf-8") for t in texts], add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.dtype, int(counts.sum())), counts
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the n + 1 offsets between texts."""
         data, at = text_bytes(texts)
@@ -100,11 +138,9 @@ class PieceEncoder:
         ids = self.ids
         if len(missing):
             new, first, again = np.unique(keys[missing], return_index=True, return_inverse=True)
-            raw = data.tobytes()
-            pieces = [raw[i:j].decode("utf-8") for i, j in zip(start[missing[first]].tolist(), end[missing[first]].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            extra = np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))
+            # Pieces inside a text begin with a single space; those at its edges may not be joined to others.
+            edge = np.isin(start, at) | np.isin(end, at)
+            extra, sizes = self._encode_pieces(data.tobytes(), start[missing[first]], end[missing[first]], edge[missing[first]])
             begins = self.used + np.cumsum(sizes) - sizes
             where[missing], length[missing] = begins[again], sizes[again]
             if self.used + len(extra) > len(ids):
