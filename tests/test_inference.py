@@ -169,3 +169,9 @@ def test_slices_are_even_and_whole(spark):
     text = "abcdefghijk"
     parts = spark.range(1).select(equal_slices(F.lit(text), F.lit(33), 8).alias("s")).first()["s"]
     assert "".join(parts) == text and {len(p) for p in parts} == {2, 3}
+
+
+def test_kept_columns_pass_through_the_model(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, None, "y"), (3, "c", None)], "id int, text string, note string")
+    out = inf.batch_infer(rows, "id", F.col("text"), model=str.upper, keep=["text", "note"]).collect()
+    assert sorted((r.key, r.response, r.text, r.note) for r in out) == [("1", "A", "a", "x"), ("2", None, None, "y"), ("3", "C", "c", None)]
